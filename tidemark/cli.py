@@ -1,0 +1,215 @@
+"""Event-time analytics for sensor readings. Paths may be on any file system that Spark reads."""
+
+import argparse
+import inspect
+import re
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tidemark import schemas
+from tidemark.functions.time import DAY_MS, HOUR_MS, MINUTE_MS, SECOND_MS, Windows
+from tidemark.jobs.backfill import Backfill
+from tidemark.jobs.decode import decode
+from tidemark.jobs.incremental import IncrementalMerge
+from tidemark.jobs.migrate import migrate_late
+from tidemark.jobs.publish import publish
+from tidemark.jobs.retention import Retention
+from tidemark.operators.latest import stored_late, stored_statistics
+from tidemark.operators.replay import DELAYED_ONE_IN
+from tidemark.operators.statistics import DEFAULT_SENSOR_ID
+from tidemark.plans import catalogue
+from tidemark.session import session_builder
+from tidemark.sinks.tables import late_table, statistics_table
+from tidemark.sources.kafka import stream_kafka
+from tidemark.sources.tables import read_path, stream_folder
+from tidemark.streaming.archive import MessageArchive
+from tidemark.streaming.job import StreamJob
+from tidemark.streaming.messages import DailyJob, FleetJob, QueueJob
+
+_UNITS_MS = {"ms": 1, "s": SECOND_MS, "m": MINUTE_MS, "h": HOUR_MS, "d": DAY_MS}
+_KEYED_TABLES = {"statistics": statistics_table, "late": late_table}
+
+
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run one command, in the given session or in a new one."""
+    args = _parser().parse_args(argv)
+    if args.command == "list":
+        for name, query in sorted(catalogue().items()):
+            print(f"{name:28}{inspect.getdoc(query).splitlines()[0]}")
+        return
+    args.run(spark or session_builder(f"tidemark {args.command}").getOrCreate(), args)
+
+
+def duration_ms(text: str) -> int:
+    """Milliseconds in a duration such as ``6h``, ``15m`` or ``1d``."""
+    parsed = re.fullmatch(rf"([0-9]+)({'|'.join(_UNITS_MS)})", text)
+    if parsed is None:
+        raise argparse.ArgumentTypeError(f"{text!r} is not a duration such as 6h, 15m or 1d")
+    return int(parsed[1]) * _UNITS_MS[parsed[2]]
+
+
+def _queue(spark: SparkSession, args: Namespace) -> None:
+    """Stream one queue into statistics and late tables and two logs."""
+    _follow(QueueJob(spark, args.output, _windows(args), args.sensor_id, args.quarantine), args)
+
+
+def _fleet(spark: SparkSession, args: Namespace) -> None:
+    """Stream the queue into statistics and late tables, with a watermark per sensor."""
+    _follow(FleetJob(spark, args.output, _windows(args), args.quarantine), args)
+
+
+def _daily(spark: SparkSession, args: Namespace) -> None:
+    """Stream the queue into a table of daily statistics."""
+    _follow(DailyJob(spark, args.output, args.quarantine), args)
+
+
+def _ingest(spark: SparkSession, args: Namespace) -> None:
+    """Stream the queue into a raw archive by arrival day."""
+    _follow(MessageArchive(spark, args.output), args)
+
+
+def _backfill(spark: SparkSession, args: Namespace) -> None:
+    """Rebuild the statistics and late tables from stored messages."""
+    stored = _stored(spark, args.input, "messages")
+    Backfill(spark, args.output).run(stored, _windows(args), args.include_open, args.sensor_id)
+
+
+def _merge(spark: SparkSession, args: Namespace) -> None:
+    """Merge the readings that are new since the last run into statistics and late tables."""
+    job = IncrementalMerge(spark, args.output, _windows(args))
+    if args.start_from:
+        statistics_writes, late_writes = args.start_from
+        job.start_from(
+            stored_statistics(_stored(spark, statistics_writes, "statistics_writes")),
+            stored_late(_stored(spark, late_writes, "late_writes")),
+        )
+    job.run(_stored(spark, args.input, "readings"), args.up_to_seq)
+
+
+def _publish(spark: SparkSession, args: Namespace) -> None:
+    """Publish recorded readings to a queue folder, holding some back."""
+    publish(_stored(spark, args.input, "readings"), args.output, args.delayed_one_in, args.delay)
+
+
+def _decode(spark: SparkSession, args: Namespace) -> None:
+    """Decode stored messages into a table of readings."""
+    decode(_stored(spark, args.input, "messages"), args.output, args.rejects)
+
+
+def _retention(spark: SparkSession, args: Namespace) -> None:
+    """Split an archive into accumulators of its old readings and the readings to keep."""
+    Retention(spark, args.output).run(_stored(spark, args.input, "readings"), args.keep_days)
+
+
+def _migrate(spark: SparkSession, args: Namespace) -> None:
+    """Merge late records of the older layout into a late table."""
+    old = _stored(spark, args.input, "late_epoch")
+    migrate_late(old, late_table(spark, args.output), args.sensor_id)
+
+
+def _export(spark: SparkSession, args: Namespace) -> None:
+    """Write the current rows of a statistics or late table as plain Parquet."""
+    _KEYED_TABLES[args.kind](spark, args.input).read().write.parquet(args.output)
+
+
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    """Fold the commits of a statistics or late table into one."""
+    _KEYED_TABLES[args.kind](spark, args.table).compact()
+
+
+def _query(spark: SparkSession, args: Namespace) -> None:
+    """Run a ready-made query over a folder of tables."""
+    result = catalogue()[args.name](spark, args.data_dir)
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show(truncate=False)
+
+
+def _windows(args: Namespace) -> Windows:
+    return Windows(args.window, args.grace)
+
+
+def _stored(spark: SparkSession, path: str, layout: str) -> DataFrame:
+    return read_path(spark, path, schemas.INPUT_TABLES[layout])
+
+
+def _follow(job: StreamJob, args: Namespace) -> None:
+    if args.kafka:
+        messages = stream_kafka(job.spark, args.kafka, args.source)
+    else:
+        messages = stream_folder(job.spark, args.source, schemas.MESSAGES, args.files_per_batch)
+    job.start(messages, args.every).awaitTermination()
+
+
+def _parser() -> ArgumentParser:
+    stream = ArgumentParser(add_help=False)
+    stream.add_argument("source", help="folder in which messages land, or a topic with --kafka")
+    stream.add_argument("output", help="folder for the job's tables and checkpoint")
+    stream.add_argument("--kafka", metavar="SERVERS", help="read partition 0 of a Kafka topic")
+    stream.add_argument("--every", help="keep running at this interval, such as '1 minute'")
+    stream.add_argument("--files-per-batch", type=int, help="take at most so many files at a time")
+
+    batch = ArgumentParser(add_help=False)
+    batch.add_argument("input", help="Parquet file or folder, or a table of another job")
+    batch.add_argument("output", help="folder to write to")
+
+    lenient = ArgumentParser(add_help=False)
+    lenient.add_argument(
+        "--quarantine", action="store_true", help="set malformed messages aside instead of failing"
+    )
+
+    windowed = ArgumentParser(add_help=False)
+    windowed.add_argument("--window", type=duration_ms, default="6h", help="length (default 6h)")
+    windowed.add_argument("--grace", type=duration_ms, default="0s", help="time to stay open")
+
+    one_sensor = ArgumentParser(add_help=False)
+    one_sensor.add_argument("--sensor-id", type=int, default=DEFAULT_SENSOR_ID, help="id to store")
+
+    keyed = ArgumentParser(add_help=False)
+    keyed.add_argument("kind", choices=_KEYED_TABLES)
+
+    parser = ArgumentParser(prog="tidemark", description=__doc__)
+    commands = parser.add_subparsers(dest="command", required=True)
+
+    def command(name: str, run: Callable, *shared: ArgumentParser) -> ArgumentParser:
+        added = commands.add_parser(name, parents=shared, help=run.__doc__, description=run.__doc__)
+        added.set_defaults(run=run)
+        return added
+
+    command("queue", _queue, stream, windowed, one_sensor, lenient)
+    command("fleet", _fleet, stream, windowed, lenient)
+    command("daily", _daily, stream, lenient)
+    command("ingest", _ingest, stream)
+
+    options = command("backfill", _backfill, batch, windowed, one_sensor)
+    options.add_argument("--include-open", action="store_true", help="also the newest window")
+
+    options = command("merge", _merge, batch, windowed)
+    options.add_argument("--up-to-seq", type=int, help="leave later arrivals for the next run")
+    options.add_argument(
+        "--start-from", nargs=2, metavar=("STATISTICS", "LATE"), help="insert logs to import once"
+    )
+
+    options = command("publish", _publish, batch)
+    options.add_argument("--delayed-one-in", type=int, default=DELAYED_ONE_IN, metavar="N")
+    options.add_argument("--delay", type=duration_ms, default="6h", help="default 6h")
+
+    options = command("decode", _decode, batch)
+    options.add_argument("--rejects", help="table for malformed messages; without it they fail")
+
+    options = command("retention", _retention, batch)
+    options.add_argument("--keep-days", type=int, default=7)
+
+    command("migrate", _migrate, batch, one_sensor)
+    command("export", _export, keyed, batch)
+    command("compact", _compact, keyed).add_argument("table", help="the table's folder")
+
+    options = command("query", _query)
+    options.add_argument("name", choices=sorted(catalogue()), metavar="name", help="see 'list'")
+    options.add_argument("data_dir", help="folder with one <table>.parquet per input table")
+    options.add_argument("--output", help="write Parquet here instead of showing the first rows")
+    commands.add_parser("list", help="List the ready-made queries.")
+    return parser

@@ -1,6 +1,6 @@
 """Grouping sensors by the shape of their daily cycle."""
 
-from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,36 +28,28 @@ def daily_profiles(readings: DataFrame) -> DataFrame:
 
 def cluster_profiles(readings: DataFrame, clusters: int = 4) -> DataFrame:
     """Each sensor's daily ``swing``, its k-means ``cluster`` and its ``distance`` to the centre."""
-    profiles = pin(daily_profiles(readings)).withColumn("features", array_to_vector("profile"))
-    if profiles.isEmpty():
-        assigned = profiles.selectExpr("*", "0 AS cluster", "profile AS centre")
-    else:
-        model = _fit(profiles, clusters)
-        centres = [centre.tolist() for centre in model.clusterCenters()]
-        assigned = model.transform(profiles).selectExpr(
-            "*", f"from_json('{centres}', 'ARRAY<ARRAY<DOUBLE>>')[cluster] AS centre"
-        )
+    profiles = pin(daily_profiles(readings))
+    centres = f"from_json('{_centres(profiles, clusters)}', 'ARRAY<ARRAY<DOUBLE>>')"
     squares = "zip_with(profile, centre, (own, shared) -> pow(own - shared, 2))"
-    return assigned.selectExpr(
+    distance = f"sqrt(aggregate({squares}, 0D, (total, square) -> total + square))"
+    measured = profiles.selectExpr("*", f"transform({centres}, centre -> {distance}) AS distances")
+    return measured.selectExpr(
         "sensor_id",
         "array_max(profile) - array_min(profile) AS swing",
-        "cluster",
-        f"sqrt(aggregate({squares}, 0D, (total, square) -> total + square)) AS distance",
+        "int(array_position(distances, array_min(distances)) - 1) AS cluster",
+        "array_min(distances) AS distance",
     )
 
 
-def _fit(profiles: DataFrame, clusters: int) -> KMeansModel:
+def _centres(profiles: DataFrame, clusters: int) -> list[list[float]]:
     """Iterate until the centres are their members' means; start anew if a cluster stays empty."""
-    for attempt in range(_ATTEMPTS):
-        model = KMeans(
-            k=clusters,
-            predictionCol="cluster",
-            initSteps=2 + attempt,
-            maxIter=1000,
-            tol=1e-9,
-            seed=attempt,
-        ).fit(profiles)
-        every_profile_is_a_centre = model.summary.trainingCost < 1e-18
-        if every_profile_is_a_centre or min(model.summary.clusterSizes) > 0:
+    few = profiles.select("profile").distinct().take(clusters + 1)
+    if len(few) <= clusters:
+        return sorted(row.profile for row in few)
+    vectors = profiles.select(array_to_vector("profile").alias("features"))
+    for seed in range(_ATTEMPTS):
+        means = KMeans(k=clusters, initSteps=clusters, maxIter=1000, tol=1e-9, seed=seed)
+        model = means.fit(vectors)
+        if min(model.summary.clusterSizes) > 0:
             break
-    return model
+    return sorted(centre.tolist() for centre in model.clusterCenters())

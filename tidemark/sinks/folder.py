@@ -1,10 +1,16 @@
 """A folder on any file system that Spark can write to."""
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
 
 
+def literal(path: str) -> str:
+    """A path escaped for readers, which would otherwise take it for a glob pattern."""
+    return re.sub(r"([{}\[\]*?\\])", r"\\\1", str(path))
+
+
 class Folder:
     """Lists, stages and publishes the entries of one folder.
 
@@ -75,4 +81,4 @@ class Folder:
         return self._hadoop_path(self / name)
 
     def _glob(self, pattern: str):
-        return self._fs.globStatus(self._entry(pattern)) or []
+        return self._fs.globStatus(self._hadoop_path(f"{literal(self.path)}/{pattern}")) or []

@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from tidemark import schemas
 from tidemark.operators.latest import latest_per_key
-from tidemark.sinks.folder import Folder
+from tidemark.sinks.folder import Folder, literal
 
 VERSION = "version"
 
@@ -67,7 +67,8 @@ class Table:
         return self.read()
 
     def _scan(self, folders: list[str]) -> DataFrame:
-        return self.spark.read.schema(self._schema).format(self._format).load(folders)
+        reader = self.spark.read.schema(self._schema).format(self._format)
+        return reader.load([literal(folder) for folder in folders])
 
     def _commit(self, kind: str, token: str | None, rows: Callable[[int], DataFrame]) -> None:
         if token is not None and self.folder.last_name(f"commit=*-{token}"):

@@ -1,10 +1,9 @@
 """Input tables, read as stored data or as streams, always with a declared schema."""
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.schemas import INPUT_TABLES
+from tidemark.sinks.folder import literal
 from tidemark.sinks.tables import Table
 
 
@@ -25,9 +24,9 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     The files of a stored table are in no particular order, so each trigger takes all that
     are new.
     """
-    folder = re.sub(r"([{}\[\]*?\\])", r"\\\1", str(data_dir))
     # A file stream refuses a single file as its path, but accepts a pattern that matches it.
-    return spark.readStream.schema(INPUT_TABLES[name]).parquet(f"{folder}/{{{name}.parquet}}")
+    pattern = f"{literal(data_dir)}/{{{name}.parquet}}"
+    return spark.readStream.schema(INPUT_TABLES[name]).parquet(pattern)
 
 
 def stream_folder(

@@ -5,7 +5,7 @@ from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.sinks.folder import Folder
+from tidemark.sinks.folder import Folder, literal
 
 _PROGRESS_FILE = "_progress.json"
 
@@ -53,7 +53,7 @@ class State:
         """The rows carried out of a batch, if any were saved."""
         if batch_id < 0 or self._schema is None:
             return None
-        return spark.read.schema(self._schema).parquet(self._folder / _name(batch_id))
+        return spark.read.schema(self._schema).parquet(literal(self._folder / _name(batch_id)))
 
     def stage(self, staged: str, rows: DataFrame | None, progress: Progress) -> None:
         """Write the next state under a staging name, where it has no effect yet."""

@@ -13,18 +13,22 @@ def reading_line() -> Column:
 
 def late_line() -> Column:
     """A late reading as ``(Mon Jan 01 05:00:00 UTC 2024,99)``."""
+
+    def two_digits(unit_ms: int, within_ms: int) -> str:
+        return f"lpad(pmod(ts_ms, {within_ms}) div {unit_ms}, 2, '0')"
+
     day = utc_date("ts_ms")
-    return F.format_string(
-        "(%s %s %02d %02d:%02d:%02d UTC %04d,%d)",
+    clock = map(two_digits, (HOUR_MS, MINUTE_MS, SECOND_MS), (DAY_MS, HOUR_MS, MINUTE_MS))
+    when = F.concat_ws(
+        " ",
         F.dayname(day),
         F.monthname(day),
-        F.dayofmonth(day),
-        F.expr(f"pmod(ts_ms, {DAY_MS}) div {HOUR_MS}"),
-        F.expr(f"pmod(ts_ms, {HOUR_MS}) div {MINUTE_MS}"),
-        F.expr(f"pmod(ts_ms, {MINUTE_MS}) div {SECOND_MS}"),
-        F.year(day),
-        "value",
-    ).alias("line")
+        F.lpad(F.dayofmonth(day), 2, "0"),
+        F.expr(f"concat_ws(':', {', '.join(clock)})"),
+        F.lit("UTC"),
+        F.lpad(F.year(day), 4, "0"),
+    )
+    return F.concat(F.lit("("), when, F.expr("concat(',', value, ')')")).alias("line")
 
 
 def late_epoch_line() -> Column:
@@ -34,9 +38,9 @@ def late_epoch_line() -> Column:
 
 def daily_line() -> Column:
     """A day's figures as ``2024-01-01 : 60 10 30 20.0``; a missing one prints ``null``."""
-    return F.format_string(
-        "%s : %s %s %s %s", "day", "sum_value", "min_value", "max_value", double_text("avg_value")
-    ).alias("line")
+    figures = [*map(F.col, ("sum_value", "min_value", "max_value")), double_text("avg_value")]
+    words = [F.coalesce(figure.cast("string"), F.lit("null")) for figure in figures]
+    return F.concat_ws(" ", "day", F.lit(":"), *words).alias("line")
 
 
 def double_text(number: str) -> Column:

@@ -14,22 +14,25 @@ def encode(value: str = "value", ts_ms: str = "ts_ms") -> Column:
     return F.expr(f"binary(concat({value}, ' ', {ts_ms}))")
 
 
-def tokens(payload: str = "payload") -> Column:
-    """The first two tokens of a payload, or its only one. Every space separates."""
-    return F.expr(f"split(substring_index(string({payload}), ' ', 2), ' ', 2)")
+def token(number: int, payload: str = "payload") -> Column:
+    """The payload's token of this number, from 1, or its last one. Every space separates.
 
+    This works on bytes, so whatever follows the token need not be valid text.
+    """
+    return F.expr(f"substring_index(substring_index(string({payload}), ' ', {number}), ' ', -1)")
 
-def integer(token: str, data_type: str) -> Column:
-    """The token as a signed ASCII integer, or null if it is none or does not fit the type."""
-    return F.expr(f"IF({token} RLIKE r'{_INTEGER}', try_cast({token} AS {data_type}), NULL)")
 
+def integer(text: str, data_type: str) -> Column:
+    """The text as a signed ASCII integer, or null if it is none or does not fit the type."""
+    return F.expr(f"IF({text} RLIKE r'{_INTEGER}', try_cast({text} AS {data_type}), NULL)")
 
-def rejection(payload: str, token_list: str, value: str, ts_ms: str) -> Column:
-    """The first reason for which a parsed payload is malformed, or null if it is sound."""
+
+def rejection(payload: str = "payload", value: str = "value", ts_ms: str = "ts_ms") -> Column:
+    """The first reason for which a payload with these numbers is malformed, or else null."""
     return F.expr(
         f"""CASE
             WHEN {payload} IS NULL OR length({payload}) = 0 THEN 'empty'
-            WHEN size({token_list}) < 2 THEN 'one_token'
+            WHEN NOT contains(string({payload}), ' ') THEN 'one_token'
             WHEN {value} IS NULL THEN 'bad_value'
             WHEN {ts_ms} IS NULL OR {ts_ms} < {EARLIEST_MS} OR {ts_ms} > {LATEST_MS} THEN 'bad_time'
         END"""

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.figures import FIGURE_COLUMNS
 from tidemark.functions.time import SIX_HOURS, Windows
-from tidemark.operators.lateness import mark_late_per_sensor
 from tidemark.operators.latest import late_rows
 from tidemark.sinks.tables import (
     IMPORTED,
@@ -14,8 +13,8 @@ from tidemark.sinks.tables import (
     statistics_table,
     write_together,
 )
+from tidemark.streaming.open_windows import OPEN_WINDOWS, settle_sensors
 from tidemark.streaming.ordered import Batch, OrderedJob
-from tidemark.streaming.windows import OPEN_WINDOWS, as_partials, settle
 
 
 class IncrementalMerge(OrderedJob):
@@ -54,7 +53,7 @@ class IncrementalMerge(OrderedJob):
             self.process(readings, last_run + 1)
 
     def advance(self, batch: Batch) -> DataFrame:
-        settled = settle(batch, mark_late_per_sensor(as_partials(batch, batch.rows), self.windows))
+        settled = settle_sensors(batch, batch.rows, self.windows)
         batch.emit(self.statistics, settled.closed)
         batch.emit(self.late, late_rows(settled.late))
         return settled.open

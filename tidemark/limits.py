@@ -25,7 +25,7 @@ BROADCAST_ROWS = Limit("spark.tidemark.maxBroadcastRows", 500_000)
 
 # Ordered work is cut into one slice per core, kept within these sizes.
 MIN_SLICE_ROWS = Limit("spark.tidemark.minSliceRows", 20_000)
-MAX_SLICE_ROWS = Limit("spark.tidemark.maxSliceRows", 4_000_000)
+MAX_SLICE_ROWS = Limit("spark.tidemark.maxSliceRows", 2_000_000)
 
 # The most distinct values of one sensor that a task holds in memory.
 HISTOGRAM_VALUES = Limit("spark.tidemark.maxHistogramValues", 50_000)

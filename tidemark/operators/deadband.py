@@ -1,8 +1,10 @@
 """Deadband compression: keep a point only if it strays too far from the last one kept."""
 
+import math
 from collections.abc import Iterator
 from functools import partial
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -28,7 +30,7 @@ def mark_kept(readings: DataFrame, tolerance: int = TOLERANCE) -> DataFrame:
     if slices.splits_a_group:
         starts = (
             _points(rows.where(slices.in_split_group()), slices)
-            .sortWithinPartitions(SLICE, "sensor_id", "ts_ms")
+            .sortWithinPartitions("sensor_id", SLICE, "ts_ms")
             .mapInPandas(
                 partial(_play_through, tolerance=tolerance),
                 f"sensor_id BIGINT, {SLICE} INT, first_value BIGINT, outcomes ARRAY<BIGINT>",
@@ -39,7 +41,7 @@ def mark_kept(readings: DataFrame, tolerance: int = TOLERANCE) -> DataFrame:
         points = points.join(F.broadcast(starts), ["sensor_id", SLICE], "left")
     else:
         points = points.withColumn("held", F.expr("bigint(NULL)"))
-    return points.sortWithinPartitions(SLICE, "sensor_id", "ts_ms").mapInArrow(
+    return points.sortWithinPartitions("sensor_id", SLICE, "ts_ms").mapInArrow(
         partial(_follow, tolerance=tolerance), f"{POINTS}, kept BOOLEAN"
     )
 
@@ -52,19 +54,30 @@ def _points(rows: DataFrame, slices: Slices) -> DataFrame:
     )
 
 
+def _thin(values: list[int], held: float, tolerance: int) -> tuple[list[int], float]:
+    """The rule itself: the places of the values to keep, and the value held after them."""
+    places = []
+    for place, value in enumerate(values):
+        if abs(value - held) > tolerance:
+            places.append(place)
+            held = value
+    return places, held
+
+
 def _follow(batches: Iterator[pa.RecordBatch], tolerance: int) -> Iterator[pa.RecordBatch]:
     """Apply the rule to one sorted slice, a batch at a time."""
     sensor = held = None
     for batch in batches:
-        sensors, values = (batch[name].to_numpy().tolist() for name in ("sensor_id", "value"))
-        kept = [False] * len(values)
-        for index, value in enumerate(values):
-            if sensors[index] != sensor:
-                sensor, held = sensors[index], batch["held"][index].as_py()
-            if held is None or abs(value - held) > tolerance:
-                kept[index], held = True, value
-        points = batch.select(["sensor_id", "ts_ms", "value"])
-        yield points.append_column("kept", pa.array(kept, pa.bool_()))
+        sensors, starts = np.unique(batch["sensor_id"].to_numpy(), return_index=True)
+        series = np.split(batch["value"].to_numpy(), starts[1:])
+        kept = np.zeros(len(batch), dtype=bool)
+        for owner, start, values in zip(sensors, starts, series):
+            if owner != sensor:
+                inherited = batch["held"][start]
+                sensor, held = owner, inherited.as_py() if inherited.is_valid else math.inf
+            places, held = _thin(values.tolist(), held, tolerance)
+            kept[start:][places] = True
+        yield batch.select(["sensor_id", "ts_ms", "value"]).append_column("kept", pa.array(kept))
 
 
 def _play_through(frames: Iterator[pd.DataFrame], tolerance: int) -> Iterator[pd.DataFrame]:
@@ -75,7 +88,7 @@ def _play_through(frames: Iterator[pd.DataFrame], tolerance: int) -> Iterator[pd
             values = points["value"].tolist()
             first = first_values.setdefault(part, values[0])
             cases = outcomes.get(part, range(first - tolerance, first + tolerance + 1))
-            after = {held: _held_after(values, held, tolerance) for held in set(cases)}
+            after = {held: _thin(values, held, tolerance)[1] for held in set(cases)}
             outcomes[part] = [after[held] for held in cases]
     if outcomes:
         yield pd.DataFrame(
@@ -84,13 +97,6 @@ def _play_through(frames: Iterator[pd.DataFrame], tolerance: int) -> Iterator[pd
         )
 
 
-def _held_after(values: list[int], held: int, tolerance: int) -> int:
-    for value in values:
-        if abs(value - held) > tolerance:
-            held = value
-    return held
-
-
 def _chain(parts: pd.DataFrame) -> pd.DataFrame:
     """The value held at the start of each of a sensor's slices but the first."""
     parts = parts.sort_values(SLICE)

@@ -18,6 +18,7 @@ from tidemark.functions.time import (
 from tidemark.operators.lateness import flag_overdue, mark_late_per_sensor, trace_clock
 from tidemark.operators.lookup import with_sensor_columns
 from tidemark.operators.quantiles import exact_percentiles
+from tidemark.operators.slices import Fold, Frame
 from tidemark.operators.statistics import window_start
 
 # How far a sensor's clock may run ahead of the queue's before its stamps are distrusted.
@@ -79,17 +80,22 @@ def account_by_day(readings: DataFrame, windows: Windows = SIX_HOURS) -> DataFra
 def close_latency(readings: DataFrame, length_ms: int = WINDOW_MS) -> DataFrame:
     """For each sensor's window, the arrival that closed it and how long after its end that was.
 
-    The reading that closes a window is the first on-time one of the sensor's next window.
+    Only the first arrival of each window matters here. A window has on-time readings if its
+    first came before that of any later window, and the earliest of those closed it.
     """
-    following = "OVER (PARTITION BY sensor_id ORDER BY window_ms)"
+    firsts = readings.groupBy("sensor_id", floor_to("ts_ms", length_ms).alias("window_ms")).agg(
+        F.expr("min(arrival_seq) AS first_seq"),
+        F.expr("min_by(arrival_ms, arrival_seq) AS first_ms"),
+    )
+    closer = Fold("min", "struct(first_seq, first_ms)", Frame.AFTER)
     return (
-        mark_late_per_sensor(readings, Windows(length_ms))
-        .where("earlier_max_ms IS NULL OR earlier_max_ms < window_ms")
+        firsts.withColumn("closer", closer.over(["sensor_id"], ["window_ms"]))
+        .where("closer IS NULL OR first_seq < closer.first_seq")
         .select(
             "sensor_id",
             window_start(),
-            F.expr(f"lead(arrival_seq) {following} AS closing_seq"),
-            F.expr(f"lead(arrival_ms) {following} - (window_ms + {length_ms}) AS wait_ms"),
+            F.expr("closer.first_seq AS closing_seq"),
+            F.expr(f"closer.first_ms - (window_ms + {length_ms}) AS wait_ms"),
         )
     )
 

@@ -14,20 +14,21 @@ def parse(messages: DataFrame, quarantine: bool = False) -> DataFrame:
     A malformed message fails the job. With ``quarantine`` it keeps its payload instead and gets
     a ``reason``; :func:`decoded` and :func:`rejected` then separate the two kinds.
     """
+    tokens = {"value_token": payload.token(1), "time_token": payload.token(2)}
     numbers = F.struct(
-        payload.integer("get(tokens, 0)", "INT").alias("value"),
-        payload.integer("get(tokens, 1)", "BIGINT").alias("ts_ms"),
+        payload.integer("value_token", "INT").alias("value"),
+        payload.integer("time_token", "BIGINT").alias("ts_ms"),
     )
-    # Each generator yields one row. It keeps later filters from repeating the parsing.
     parsed = (
-        messages.withColumn("tokens", F.explode(F.array(payload.tokens())))
-        .select("*", F.inline(F.array(numbers)))
-        .withColumn("reason", payload.rejection("payload", "tokens", "value", "ts_ms"))
+        messages.withColumns(tokens)
+        # The generator yields one row. It keeps later filters from repeating the parsing.
+        .select(*messages.columns, F.inline(F.array(numbers)))
+        .withColumn("reason", payload.rejection())
     )
     if not quarantine:
         failure = "raise_error(concat('malformed message ', arrival_seq, ': ', reason))"
         parsed = parsed.where(f"IF(reason IS NULL, true, boolean({failure}))")
-    return parsed.drop("tokens").withColumns(
+    return parsed.withColumns(
         {
             "payload": F.expr("IF(reason IS NULL, NULL, payload)"),
             "value": F.expr("IF(reason IS NULL, value, NULL)"),

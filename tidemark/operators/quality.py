@@ -17,9 +17,18 @@ _SENSOR_DAY = ["sensor_id", "day_ms"]
 
 
 def duplicates(readings: DataFrame) -> DataFrame:
-    """Times that a sensor reported more than once, with its first and last version."""
+    """Times that a sensor reported more than once, with its first and last version.
+
+    Most readings are unique, and hashing them all twice would gain nothing. One sort brings
+    copies together; only rows that may have an equal neighbour go on to be aggregated.
+    """
+    slices = Slices(readings, ["sensor_id"], ["ts_ms", "arrival_seq"])
+    alone = f"lag(ts_ms) OVER ({slices.window}) < ts_ms AND ts_ms < lead(ts_ms) OVER ({slices.window})"
     return (
-        readings.groupBy("sensor_id", "ts_ms", "value")
+        slices.partition(readings)
+        .withColumn("alone", F.expr(alone))
+        .where("alone IS NOT TRUE")
+        .groupBy("sensor_id", "ts_ms", "value")
         .agg(
             F.expr("count(*) AS copies"),
             F.expr("min(arrival_seq) AS from_seq"),
@@ -71,15 +80,14 @@ def stuck_runs(readings: DataFrame, min_span_ms: int = WINDOW_MS, min_n: int = 4
     to be joined up per sensor.
     """
     slices = Slices(readings, ["sensor_id"], ["ts_ms", "arrival_seq"])
-    in_slice = f"PARTITION BY {SLICE}, sensor_id ORDER BY ts_ms, arrival_seq"
-    so_far = f"OVER ({in_slice} ROWS UNBOUNDED PRECEDING)"
+    so_far = f"OVER ({slices.window} ROWS UNBOUNDED PRECEDING)"
     pieces = (
         slices.partition(readings)
         .selectExpr(
             "*",
-            f"row_number() OVER ({in_slice}) AS place",
-            f"value IS DISTINCT FROM lag(value) OVER ({in_slice}) AS starts",
-            f"lead(value) OVER ({in_slice}) AS next_value",
+            f"row_number() OVER ({slices.window}) AS place",
+            f"value IS DISTINCT FROM lag(value) OVER ({slices.window}) AS starts",
+            f"lead(value) OVER ({slices.window}) AS next_value",
         )
         .selectExpr(
             "*",
@@ -115,7 +123,7 @@ def outliers(readings: DataFrame, spreads: int = 6) -> DataFrame:
     distance = "abs(bigint(value) - median_value)"
 
     def lower_median(of: str) -> str:
-        day = f"PARTITION BY {SLICE}, sensor_id, day_ms"
+        day = f"PARTITION BY sensor_id, day_ms, {SLICE}"
         return f"percentile_disc(0.5) WITHIN GROUP (ORDER BY {of}) OVER ({day})"
 
     judged = (

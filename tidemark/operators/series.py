@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions import figures
 from tidemark.functions.time import MINUTE_MS, WINDOW_MS, floor_to
-from tidemark.operators.slices import Fold, Frame, running
+from tidemark.operators.slices import Fold, Frame, Slices, running
 from tidemark.operators.statistics import window_start
 
 GRID_MS = 15 * MINUTE_MS
@@ -59,15 +59,18 @@ def trailing_statistics(readings: DataFrame, span_ms: int = WINDOW_MS) -> DataFr
         "arrival_seq",
         "value",
     )
-    folds, combined = {}, {}
+    heads, tails, combined = {}, {}, {}
     for name, function in figures.MERGE_FUNCTIONS.items():
         term = "1L" if name == "n" else "value"
-        folds[f"head_{name}"] = Fold(function, f"IF(own = 1, {term}, NULL)", Frame.THROUGH_TIES)
-        folds[f"tail_{name}"] = Fold(function, f"IF(own = 0, {term}, NULL)", Frame.AFTER)
-        combined[name] = folds[f"head_{name}"].combine(f"head_{name}", f"tail_{name}")
+        head = Fold(function, f"IF(own = 1, {term}, NULL)", Frame.THROUGH_TIES)
+        tail = Fold(function, f"IF(own = 0, {term}, NULL)", Frame.AFTER)
+        heads[f"head_{name}"], tails[f"tail_{name}"] = head, tail
+        combined[name] = head.combine(f"head_{name}", f"tail_{name}")
+
+    slices = Slices(laid_out, ["sensor_id", "block_ms"], ["offset_ms", "own", "arrival_seq"])
+    with_tails = slices.running(laid_out, **tails).where("own = 1")
     return (
-        running(laid_out, ["sensor_id", "block_ms"], ["offset_ms", "own", "arrival_seq"], **folds)
-        .where("own = 1")
+        slices.extend(with_tails, laid_out.where("own = 1"), **heads)
         .withColumns({"ts_ms": F.expr("block_ms + offset_ms"), **combined})
         .select("arrival_seq", "sensor_id", "ts_ms", "n", *figures.finalize())
     )

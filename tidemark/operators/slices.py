@@ -13,7 +13,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from enum import Enum, auto
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark import limits
@@ -102,10 +102,19 @@ class Slices:
         """Add the column ``slice`` and move each slice into the partition of that number."""
         return self._label(rows).repartitionById(len(self._cuts) + 1, SLICE)
 
+    @property
+    def window(self) -> str:
+        """The SQL window over a group's rows within one slice."""
+        return f"PARTITION BY {', '.join([*self.keys, SLICE])} ORDER BY {', '.join(self.order)}"
+
     def running(self, rows: DataFrame, **folds: Fold) -> DataFrame:
         """Add one column per fold, as if each group had been a single window partition."""
-        result = self.partition(rows).withColumns(
-            {name: fold.over([SLICE, *self.keys], self.order) for name, fold in folds.items()}
+        return self.extend(self.partition(rows), rows, **folds)
+
+    def extend(self, partitioned: DataFrame, rows: DataFrame, **folds: Fold) -> DataFrame:
+        """Like :meth:`running`, for ``rows`` that have been partitioned already."""
+        result = partitioned.withColumns(
+            {name: fold.over([*self.keys, SLICE], self.order) for name, fold in folds.items()}
         )
         result = self._add_other_slices(result, rows, self.keys, folds)
         later_ties = {
@@ -173,12 +182,17 @@ def _array_sql(items: Sequence[str]) -> str:
     return f"array({', '.join(f'bigint({item})' for item in items)})"
 
 
+def _slice_count(spark: SparkSession, total: int) -> int:
+    """One slice per core, fewer for few rows, and whole waves of tasks for many."""
+    cores = spark.sparkContext.defaultParallelism
+    waves = math.ceil(total / limits.MAX_SLICE_ROWS.of(spark) / cores)
+    return min(waves * cores, total // limits.MIN_SLICE_ROWS.of(spark), _MAX_SLICES)
+
+
 def _choose_cuts(positions: DataFrame) -> list[tuple]:
     """Sorted positions at which slices begin; each is a prefix of a row of ``positions``."""
-    spark = positions.sparkSession
     total = positions.count()
-    per_core = min(spark.sparkContext.defaultParallelism, total // limits.MIN_SLICE_ROWS.of(spark))
-    wanted = min(max(per_core, math.ceil(total / limits.MAX_SLICE_ROWS.of(spark))), _MAX_SLICES)
+    wanted = _slice_count(positions.sparkSession, total)
     if wanted < 2:
         return []
 

@@ -114,11 +114,11 @@ PUBLISH_JOB_SQL = f"""
 def replay_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Statistics of the recorded readings, published and then streamed through the main job.
 
-    The queue's files are consumed in up to three micro-batches.
+    Each micro-batch takes half of the queue's files.
     """
     output = scratch_folder(spark, "replay")
     queue = publish(read_table(spark, data_dir, "readings"), f"{output}/queue")
-    files_per_batch = (len(queue.read().inputFiles()) + 2) // 3
+    files_per_batch = (len(queue.read().inputFiles()) + 1) // 2
     stream = stream_folder(spark, queue.folder.path, schemas.MESSAGES, files_per_batch)
     return QueueJob(spark, f"{output}/job").catch_up(stream).statistics.read()
 

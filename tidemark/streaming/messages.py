@@ -6,12 +6,11 @@ from tidemark import schemas
 from tidemark.functions import lines
 from tidemark.functions.time import DAY_MS, SIX_HOURS, Windows, day_label
 from tidemark.operators import messages
-from tidemark.operators.lateness import mark_late, mark_late_per_sensor
 from tidemark.operators.latest import late_rows
 from tidemark.operators.statistics import DEFAULT_SENSOR_ID, tag_sensor
 from tidemark.sinks.tables import KeyedTable, Table, late_table, statistics_table, text_log
+from tidemark.streaming.open_windows import OPEN_WINDOWS, settle_queue, settle_sensors
 from tidemark.streaming.ordered import Batch, OrderedJob
-from tidemark.streaming.windows import OPEN_WINDOWS, as_partials, settle
 
 
 class MessageJob(OrderedJob):
@@ -64,7 +63,7 @@ class QueueJob(MessageJob):
     def advance(self, batch: Batch) -> DataFrame:
         readings = tag_sensor(self.admit(batch), self.sensor_id)
         batch.emit(self.readings_log, readings.select(lines.reading_line()))
-        settled = settle(batch, mark_late(as_partials(batch, readings), self.windows))
+        settled = settle_queue(batch, readings, self.windows, by_sensor=True)
         batch.emit(self.statistics, settled.closed)
         batch.emit(self.late, late_rows(settled.late))
         batch.emit(self.late_log, settled.late.select(lines.late_line()))
@@ -90,8 +89,7 @@ class FleetJob(MessageJob):
         self.late = late_table(spark, f"{self.output}/late")
 
     def advance(self, batch: Batch) -> DataFrame:
-        partials = as_partials(batch, self.admit(batch))
-        settled = settle(batch, mark_late_per_sensor(partials, self.windows))
+        settled = settle_sensors(batch, self.admit(batch), self.windows)
         batch.emit(self.statistics, settled.closed)
         batch.emit(self.late, late_rows(settled.late))
         return settled.open
@@ -106,8 +104,7 @@ class DailyJob(MessageJob):
         self.late = Table(spark, f"{self.output}/late", schemas.READING)
 
     def advance(self, batch: Batch) -> DataFrame:
-        marked = mark_late(as_partials(batch, self.admit(batch)), Windows(DAY_MS))
-        settled = settle(batch, marked, per_sensor=False)
+        settled = settle_queue(batch, self.admit(batch), Windows(DAY_MS))
         day = day_label("unix_millis(window_start)")
         batch.emit(self.daily, settled.closed.withColumn("day", day))
         batch.emit(self.late, settled.late)

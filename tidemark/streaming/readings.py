@@ -11,8 +11,8 @@ from tidemark.operators.lateness import mark_late
 from tidemark.operators.slices import Fold, Frame, running
 from tidemark.operators.statistics import running_statistics
 from tidemark.sinks.tables import KeyedTable, Table
+from tidemark.streaming.open_windows import OPEN_WINDOWS, as_partials, merge_windows, to_carry
 from tidemark.streaming.ordered import Batch, OrderedJob
-from tidemark.streaming.windows import OPEN_WINDOWS, as_partials, settle
 
 
 class LateSplit(OrderedJob):
@@ -56,7 +56,7 @@ class RunningFigures(OrderedJob):
             batch.emit(self._waiting, rows)
         else:
             batch.writes.append(lambda: self._release(batch.cache(rows), open_ms, batch.token))
-        return settle(batch, on_time.where("NOT is_closed"), per_sensor=False).open
+        return to_carry(merge_windows(on_time.where("NOT is_closed"), by_sensor=False))
 
     def _release(self, rows: DataFrame, open_ms: int, token: str) -> None:
         """Emit the waiting rows, and only then let the new open window's rows replace them."""

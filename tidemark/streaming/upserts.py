@@ -7,8 +7,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from tidemark import schemas
 from tidemark.functions.time import DAY_MS, floor_to
 from tidemark.operators.latest import latest_per_key
-from tidemark.operators.partials import distinct_uploads, merge_days
-from tidemark.sinks.tables import VERSION, KeyedTable, Table
+from tidemark.operators.partials import merge_days
+from tidemark.sinks.tables import VERSION, KeyedTable, Table, write_together
 from tidemark.streaming.job import StreamJob
 
 
@@ -53,12 +53,11 @@ class DailyTotals(StreamJob):
     def process(self, partials: DataFrame) -> None:
         """Revise the days that one batch of uploads touches."""
         day_ms = floor_to("unix_millis(window_start)", DAY_MS)
-        uploads = distinct_uploads(partials).withColumn("day_ms", day_ms).persist()
-        try:
-            self.daily.append(merge_days(self._with_earlier(uploads)))
-            self.ledger.append(uploads)
-        finally:
-            uploads.unpersist()
+        uploads = partials.where("n >= 1").withColumn("day_ms", day_ms)
+        revised = merge_days(self._with_earlier(uploads))
+        write_together(
+            self.spark, [lambda: self.daily.append(revised), lambda: self.ledger.append(uploads)]
+        )
 
     def _with_earlier(self, uploads: DataFrame) -> DataFrame:
         """Add the ledger's uploads for the same sensors and days."""

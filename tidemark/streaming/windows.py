@@ -1,7 +1,5 @@
 """Streams of readings that emit each window once, when it closes."""
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,71 +7,23 @@ from tidemark import schemas
 from tidemark.functions import figures
 from tidemark.functions.time import SIX_HOURS, WINDOW_MS, Windows
 from tidemark.operators.delivery import CLOCK_TOLERANCE_MS, stamped_in_future
-from tidemark.operators.lateness import flag_overdue, mark_late, mark_late_per_sensor
+from tidemark.operators.lateness import flag_overdue, mark_late_per_sensor
 from tidemark.operators.slices import Fold, Frame, running
 from tidemark.operators.statistics import window_start
 from tidemark.sinks.tables import Table
+from tidemark.streaming.open_windows import (
+    OPEN_WINDOWS,
+    as_partials,
+    settle_marked,
+    settle_queue,
+    to_carry,
+)
 from tidemark.streaming.ordered import Batch, OrderedJob
 
-# An open window is carried as one partial, dated by its first arrival and its newest stamp.
-# In front of the next batch, these rows restore both the figures and the watermark.
-OPEN_WINDOWS = f"arrival_seq BIGINT, sensor_id BIGINT, ts_ms BIGINT, {schemas.PARTIAL}"
-
 _COUNTED_FIGURES = f"n BIGINT, {schemas.FIGURES}"
 _SENSOR_WINDOWS = f"sensor_id BIGINT, window_start TIMESTAMP, {_COUNTED_FIGURES}"
 
 
-def as_partials(batch: Batch, readings: DataFrame) -> DataFrame:
-    """The carried windows, and a partial for each new reading."""
-    identity = ["arrival_seq", "sensor_id", "ts_ms", "arrival_ms"]
-    return batch.with_carried(readings.select(*identity, *figures.seed()))
-
-
-@dataclass(frozen=True)
-class Settled:
-    """A batch reduced to one partial per window and one row per late reading."""
-
-    rows: DataFrame
-
-    @property
-    def windows(self) -> DataFrame:
-        """The partials of all windows with on-time readings."""
-        return self.rows.where("NOT is_late")
-
-    @property
-    def closed(self) -> DataFrame:
-        """The final statistics of the windows that closed in this batch."""
-        return self.windows.where("is_closed").select(
-            "sensor_id", window_start(), "n", *figures.finalize()
-        )
-
-    @property
-    def open(self) -> DataFrame:
-        """The windows to carry on."""
-        return _to_carry(self.windows.where("NOT is_closed"))
-
-    @property
-    def late(self) -> DataFrame:
-        """The late readings."""
-        return self.rows.where("is_late").selectExpr(
-            "arrival_seq", "sensor_id", "ts_ms", "max_value AS value"
-        )
-
-
-def settle(batch: Batch, marked: DataFrame, per_sensor: bool = True) -> Settled:
-    """Merge marked partials by window, in one pass that serves all of a job's outputs."""
-    sensor = "sensor_id" if per_sensor else "IF(is_late, sensor_id, NULL) AS sensor_id"
-    alone = "IF(is_late, arrival_seq, NULL) AS late_seq"
-    merged = marked.groupBy(F.expr(sensor), "window_ms", "is_closed", "is_late", F.expr(alone)).agg(
-        F.expr("min(arrival_seq) AS arrival_seq"), F.expr("max(ts_ms) AS ts_ms"), *figures.merge()
-    )
-    return Settled(batch.cache(merged.drop("late_seq")))
-
-
-def _to_carry(partials: DataFrame) -> DataFrame:
-    return partials.selectExpr("arrival_seq", "sensor_id", "ts_ms", *figures.PARTIAL_COLUMNS)
-
-
 class QueueWindows(OrderedJob):
     """Statistics of the whole queue per window, each with the arrival that closed it."""
 
@@ -84,8 +34,7 @@ class QueueWindows(OrderedJob):
         self.statistics = Table(spark, f"{self.output}/statistics", schema)
 
     def advance(self, batch: Batch) -> DataFrame:
-        on_time = mark_late(as_partials(batch, batch.rows), self.windows).where("NOT is_late")
-        settled = settle(batch, on_time, per_sensor=False)
+        settled = settle_queue(batch, batch.rows, self.windows)
         next_arrival = Fold("min", "arrival_seq", Frame.AFTER)
         closed = running(settled.windows, [], ["window_ms"], closing_seq=next_arrival)
         batch.emit(
@@ -105,7 +54,7 @@ class GraceWindows(OrderedJob):
         self.late = Table(spark, f"{self.output}/late", schemas.READING)
 
     def advance(self, batch: Batch) -> DataFrame:
-        settled = settle(batch, mark_late(as_partials(batch, batch.rows), self.windows))
+        settled = settle_queue(batch, batch.rows, self.windows, by_sensor=True)
         batch.emit(self.statistics, settled.closed)
         batch.emit(self.late, settled.late)
         return settled.open
@@ -131,8 +80,7 @@ class GuardedWindows(OrderedJob):
 
     def advance(self, batch: Batch) -> DataFrame:
         suspect = stamped_in_future(self.tolerance_ms)
-        marked = mark_late(as_partials(batch, batch.rows.where(~suspect)), self.windows)
-        settled = settle(batch, marked, per_sensor=False)
+        settled = settle_queue(batch, batch.rows.where(~suspect), self.windows)
         batch.emit(self.quarantine, batch.rows.where(suspect))
         batch.emit(self.statistics, settled.closed)
         batch.emit(self.late, settled.late)
@@ -169,7 +117,7 @@ class TimedOutWindows(OrderedJob):
                 "is_closed": F.expr("is_closed") | out_after,
             }
         )
-        settled = settle(batch, marked)
+        settled = settle_marked(batch, marked)
         batch.emit(self.statistics, settled.closed)
         batch.emit(self.late, settled.late)
         return settled.open
@@ -190,7 +138,7 @@ class DeduplicatedWindows(OrderedJob):
 
     def advance(self, batch: Batch) -> DataFrame:
         new = batch.rows.selectExpr("arrival_seq", "sensor_id", "ts_ms", "value", "1L AS copies")
-        points = batch.cache(
+        points = (
             mark_late_per_sensor(batch.with_carried(new), self.windows)
             .where("NOT is_late")
             .groupBy("sensor_id", "ts_ms", "is_closed")
@@ -200,14 +148,26 @@ class DeduplicatedWindows(OrderedJob):
                 F.expr("sum(copies) AS copies"),
             )
         )
-        closed = (
-            points.where("is_closed")
-            .groupBy("sensor_id", self.windows.start().alias("window_ms"))
-            .agg(*figures.accumulate(), F.expr("sum(copies - 1) AS dropped_n"))
-            .select("sensor_id", window_start(), "n", "dropped_n", *figures.finalize())
+        # The points of a closed window fall together; those of an open one stay apart.
+        ts_ms = F.when(F.col("is_closed"), self.windows.start()).otherwise(F.col("ts_ms"))
+        merged = batch.cache(
+            points.groupBy("sensor_id", "is_closed", ts_ms.alias("ts_ms")).agg(
+                *figures.accumulate(),
+                F.expr("max(arrival_seq) AS arrival_seq"),
+                F.expr("sum(copies) AS copies"),
+            )
+        )
+        closed = merged.where("is_closed").select(
+            "sensor_id",
+            F.expr("timestamp_millis(ts_ms) AS window_start"),
+            "n",
+            F.expr("copies - n AS dropped_n"),
+            *figures.finalize(),
         )
         batch.emit(self.statistics, closed)
-        return points.where("NOT is_closed").drop("is_closed")
+        return merged.where("NOT is_closed").selectExpr(
+            "arrival_seq", "sensor_id", "ts_ms", "max_value AS value", "copies"
+        )
 
 
 class SlidingSpans(OrderedJob):
@@ -230,7 +190,7 @@ class SlidingSpans(OrderedJob):
         marked = mark_late_per_sensor(as_partials(batch, batch.rows), self.windows)
         step_ms, span_ms = self.windows.length_ms, self.span_ms
         windows = (
-            settle(batch, marked.where("NOT is_late"))
+            settle_marked(batch, marked.where("NOT is_late"))
             .windows.withColumn("known", F.expr("arrival_seq") <= F.lit(batch.before.arrival_seq))
             .selectExpr(
                 "*",
@@ -247,4 +207,4 @@ class SlidingSpans(OrderedJob):
             .select("sensor_id", "span_start", "n", *figures.finalize())
         )
         batch.emit(self.statistics, spans)
-        return _to_carry(windows.where(f"window_ms + {span_ms} > due_ms"))
+        return to_carry(windows.where(f"window_ms + {span_ms} > due_ms"))

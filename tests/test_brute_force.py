@@ -86,7 +86,7 @@ def segments_of(readings):
     normal = [row for row in readings if 0 <= row[3] <= 99]
     days = grouped(((sensor, day_of(ts)), value) for _, sensor, ts, value, _ in normal)
     sensors = grouped((sensor, (day, mean(days[sensor, day]))) for sensor, day in sorted(days))
-    return [(sensor, *segment) for sensor, levels in sensors.items() for segment in segments(levels)]
+    return [(sensor, *part) for sensor, levels in sensors.items() for part in segments(levels)]
 
 
 def test_level_shifts(spark, data_dir):
@@ -208,7 +208,8 @@ def test_median_slope(monkeypatch, listed_days):
         days = rng.sample(range(-50, 50), rng.randrange(2, 25))
         points = [(day, rng.randrange(reach) - reach // 2) for day in days]
         slopes = sorted(Fraction(b[1] - a[1], b[0] - a[0]) for a, b in combinations(points, 2))
-        assert clock_drift.median_slope(*np.array(points).T) == float(slopes[(len(slopes) - 1) // 2])
+        lower_middle = slopes[(len(slopes) - 1) // 2]
+        assert clock_drift.median_slope(*np.array(points).T) == float(lower_middle)
 
 
 def test_components_of_a_long_shuffled_chain_a_star_and_a_pair(spark):

@@ -43,8 +43,8 @@ def run(spark):
 @pytest.fixture
 def queue(tmp_path):
     """A folder with the golden sequence as messages, in two files."""
-    rows = as_messages(GOLDEN)
-    land(tmp_path / "queue", *(arrow_table(part, schemas.MESSAGES) for part in (rows[:6], rows[6:])))
+    messages = arrow_table(as_messages(GOLDEN), schemas.MESSAGES)
+    land(tmp_path / "queue", messages[:6], messages[6:])
     return tmp_path / "queue"
 
 

@@ -3,6 +3,7 @@
 import math
 import random
 import struct
+import time
 from decimal import Decimal
 
 import pytest
@@ -87,6 +88,13 @@ def test_encoding_and_decoding_give_the_readings_back(spark, hostile_dir):
     assert_same_rows(back.select(readings.columns), readings)
 
 
+def test_fresh_measurements_are_sent_with_the_current_time(spark):
+    before_ms = time.time_ns() // 10**6
+    ((payload,),) = rows_of(messages.encode(messages.stamp(frame(spark, [(42,)], "value INT"))))
+    value, ts_ms = map(int, payload.split(b" "))
+    assert value == 42 and before_ms <= ts_ms <= time.time_ns() // 10**6
+
+
 def test_validation_says_where_a_strict_run_would_stop(spark):
     report = messages.validate(queue(spark, [b"1 1", b"2 2", None, b"3 3", b"x"]))
     assert rows_of(report) == [(1, 5, 2, 2, 2)]
@@ -144,7 +152,7 @@ def test_doubles_print_in_their_shortest_form(spark):
 def test_random_doubles_read_back_from_the_fewest_digits(spark):
     rng = random.Random(3)
     numbers = [rng.randrange(-(2**33), 2**33) / rng.randrange(1, 10**6) for _ in range(3000)]
-    numbers += [n for _ in range(1000) if math.isfinite(n := struct.unpack("d", rng.randbytes(8))[0])]
+    numbers += filter(math.isfinite, struct.unpack("1000d", rng.randbytes(8000)))
 
     def digits(text):
         return len(Decimal(text).normalize().as_tuple().digits)

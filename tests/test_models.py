@@ -55,7 +55,7 @@ def test_forecasts_beat_the_plain_average(spark, sample_dir):
 def test_forecasts_ignore_the_day_they_predict(spark, sample_dir):
     readings = read_table(spark, sample_dir, "readings")
     ((test_day_ms,),) = rows_of(run_sql(TEST_DAY, sample_dir))
-    changed = readings.withColumn("value", F.expr(f"IF(ts_ms < {test_day_ms}, value, 99 - value % 999)"))
+    changed = readings.withColumn("value", F.expr(f"IF(ts_ms < {test_day_ms}, value, 1)"))
     predicted = {row[:2]: row[4] for row in rows_of(forecast.backtest_last_day(changed))}
     for row in rows_of(forecast.backtest_last_day(readings)):
         assert row[4] == pytest.approx(predicted[row[:2]], abs=1e-9)
@@ -132,7 +132,10 @@ def test_scores_ignore_the_held_out_verdicts(spark, sample_dir):
 def test_verdicts_of_one_kind_teach_nothing(spark):
     inspections = frame(spark, [(1, 1, 19723, 1)], INPUT_TABLES["inspections"])
     result = faults.score_days(frame(spark, GOLDEN), inspections, F.lit(False))
-    assert rows_of(result) == [(1, "2024-01-01", 1, False, 0.5), (1, "2024-01-02", None, False, 0.5)]
+    assert rows_of(result) == [
+        (1, "2024-01-01", 1, False, 0.5),
+        (1, "2024-01-02", None, False, 0.5),
+    ]
 
 
 def test_each_sensor_is_in_the_cluster_with_the_nearest_mean_profile(spark, large_dir):
@@ -203,6 +206,5 @@ def test_planted_anomalies_stand_out_with_their_cause(planted):
 
 def test_an_anomaly_score_is_final_when_its_window_closes(planted):
     so_far = f"unix_millis(window_start) <= {55 * WINDOW_MS}"
-    assert_same_rows(
-        anomalies.score_windows(planted.where(so_far)), anomalies.score_windows(planted).where(so_far)
-    )
+    in_hindsight = anomalies.score_windows(planted).where(so_far)
+    assert_same_rows(anomalies.score_windows(planted.where(so_far)), in_hindsight)

@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from tidemark.operators.lookup import with_sensor_columns
+from tidemark.operators.lookup import look_up
 from tidemark.plans import catalogue
 from tidemark.sources.tables import read_table
 
@@ -74,7 +74,7 @@ def test_a_registry_beyond_the_limit_is_not_broadcast_whole(spark, hostile_dir,
     readings = read_table(spark, hostile_dir, "readings")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        plan = plan_of(with_sensor_columns(readings, read_table(spark, hostile_dir, "sensors")))
+        plan = plan_of(look_up(readings, read_table(spark, hostile_dir, "sensors")))
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert "SortMergeJoin" in plan and re.search(r"BroadcastExchange .*\n.*Filter .* IN", plan)

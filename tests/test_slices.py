@@ -6,7 +6,7 @@ import pytest
 
 from tests.compare import assert_same_rows, rows_of
 from tests.support import frame, lowered_limits
-from tidemark.operators.lookup import with_sensor_columns
+from tidemark.operators.lookup import look_up
 from tidemark.operators.quantiles import exact_percentiles
 from tidemark.operators.slices import SLICE, Fold, Frame, Slices, running
 
@@ -87,5 +87,5 @@ def test_percentiles_are_exact(spark, rows, any_limits):
 def test_a_lookup_keeps_every_row(spark, rows, any_limits):
     gateways = {7: 70, 3: None, 2**63 - 1: 5, 99: 1}
     registry = frame(spark, list(gateways.items()), "sensor_id BIGINT, gateway_id BIGINT")
-    joined = with_sensor_columns(frame(spark, rows, LAYOUT), registry)
+    joined = look_up(frame(spark, rows, LAYOUT), registry)
     assert_same_rows(joined, [(*row, gateways.get(row[0])) for row in rows])

@@ -69,7 +69,8 @@ ORDERED = {
             **message_job_outputs(streams.STREAM_QUEUE_JOB_SQL),
             "readings_log": f"SELECT format('({{}},{{}})', ts_ms, value) FROM {sql.DECODED}",
             "late_log": f"""
-                SELECT strftime({sql.instant("ts_ms")}, '(%a %b %d %H:%M:%S UTC %Y,') || value || ')'
+                SELECT strftime({sql.instant("ts_ms")}, '(%a %b %d %H:%M:%S UTC %Y,')
+                    || value || ')'
                 FROM {sql.marked(sql.DECODED)} WHERE late""",
         },
     ),

@@ -40,7 +40,7 @@ def test_replacing_supersedes_earlier_commits_and_deletes_nothing(spark, tmp_pat
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     table = Table(spark, tmp_path, LAYOUT)
     table.append(frame(spark, [(1, "kept")], LAYOUT))
-    broken = spark.range(100).selectExpr("int(id) AS key", "IF(id < 99, '', raise_error('x')) value")
+    broken = spark.range(9).selectExpr("int(id) AS key", "IF(id < 8, '', raise_error('x')) value")
     with pytest.raises(Exception, match="USER_RAISED_EXCEPTION"):
         table.replace(broken, "rebuild")
     assert rows_of(table.read()) == [(1, "kept")]

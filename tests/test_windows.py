@@ -82,10 +82,11 @@ def test_buckets_keep_the_sign_and_bands_catch_all_values(spark):
 def test_merging_partials_in_stages_changes_nothing(spark, hostile_dir):
     layout = schemas.INPUT_TABLES["partials"]
     uploads = spark.read.schema(layout).parquet(f"{hostile_dir}/partials.parquet")
-    early = partials.merge_windows(uploads.where("partial_seq < 70"))
-    late = partials.merge_windows(uploads.where("partial_seq >= 70"))
-    stages = early.withColumn("partial_seq", F.lit(1)).union(late.withColumn("partial_seq", F.lit(2)))
-    assert_same_rows(partials.merge_windows(stages), partials.merge_windows(uploads))
+    early, late = (
+        partials.merge_windows(uploads.where(half)).withColumn("partial_seq", F.lit(stage))
+        for stage, half in enumerate(["partial_seq < 70", "partial_seq >= 70"])
+    )
+    assert_same_rows(partials.merge_windows(early.union(late)), partials.merge_windows(uploads))
 
 
 @pytest.mark.parametrize("length_ms, grace_ms", [(0, 0), (-5, 0), (10, -1)])

@@ -1,22 +1,22 @@
 """Scoring how unusual a window is for its sensor, without labels."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from tidemark.functions.time import DAY_MS
 
-# What is watched, and for each the smallest deviation that is worth one unit of score.
-_SIGNALS = {
-    "level": ("avg_value", 1.0),
-    "range": ("log1p(bigint(max_value) - min_value)", 0.2),
-    "count": ("ln(n)", 0.1),
-}
+# What is watched in each window.
+_SIGNALS = {"level": "avg_value", "range": "log1p(bigint(max_value) - min_value)", "count": "ln(n)"}
+
+# The least deviation of each signal that is worth one point, however steady the sensor.
+_MIN_SCALE = {"level": 1.0, "range": 0.2, "count": 0.1}
 
 _USUAL_DAYS = 7
 _SCALE_WINDOWS = 28
 _MIN_HISTORY = 8
 
-# The interquartile range of a normal distribution, in standard deviations.
-_IQR_DEVIATIONS = 1.349
+# The median absolute deviation of a normal distribution, in standard deviations.
+_MEDIAN_DEVIATION = 0.6745
 
 
 def score_windows(statistics: DataFrame) -> DataFrame:
@@ -27,27 +27,25 @@ def score_windows(statistics: DataFrame) -> DataFrame:
     score. Only earlier windows are used, so a score is final as soon as its window closes. The
     first windows of a sensor have too little history, ``history_n``, and score 0 without cause.
     """
-    earlier = "ORDER BY window_start ROWS BETWEEN {} PRECEDING AND 1 PRECEDING"
-    time_of_day = f"pmod(unix_millis(window_start), {DAY_MS})"
-    usual_days = f"OVER (PARTITION BY sensor_id, {time_of_day} {earlier.format(_USUAL_DAYS)})"
-    recent = f"OVER (PARTITION BY sensor_id {earlier.format(_SCALE_WINDOWS)})"
-
-    usual, offs, quartiles, scores = [], [], [], []
-    for name, (signal, unit) in _SIGNALS.items():
-        usual.append(f"percentile({signal}, 0.5) {usual_days} AS usual_{name}")
-        offs.append(f"{signal} - usual_{name} AS off_{name}")
-        quartiles.append(f"percentile(off_{name}, array(0.25, 0.75)) {recent} AS middle_{name}")
-        scale = f"greatest((middle_{name}[1] - middle_{name}[0]) / {_IQR_DEVIATIONS}D, {unit}D)"
-        scores.append(f"struct(abs(off_{name}) / {scale} AS score, '{name}' AS cause)")
-
-    place = "row_number() OVER (PARTITION BY sensor_id ORDER BY window_start)"
-    scorable = f"history_n >= {_MIN_HISTORY} AND usual_level IS NOT NULL"
+    in_order = Window.partitionBy("sensor_id").orderBy("window_start")
+    recent = in_order.rowsBetween(-_SCALE_WINDOWS, -1)
+    same_time_of_day = (
+        Window.partitionBy("sensor_id", F.pmod(F.unix_millis("window_start"), DAY_MS))
+        .orderBy("window_start")
+        .rowsBetween(-_USUAL_DAYS, -1)
+    )
+    earlier, usual, misses = {}, {}, {}
+    for name, signal in _SIGNALS.items():
+        earlier[f"earlier_{name}"] = F.collect_list(F.expr(signal)).over(same_time_of_day)
+        usual[f"usual_{name}"] = _middle(f"earlier_{name}")
+        misses[f"misses_{name}"] = F.collect_list(_miss(name)).over(recent)
+
+    scorable = F.expr(f"history_n >= {_MIN_HISTORY} AND usual_level IS NOT NULL")
     return (
-        statistics.selectExpr("*", f"{place} - 1L AS history_n")
-        .selectExpr("*", *usual)
-        .selectExpr("*", *offs)
-        .selectExpr("*", *quartiles)
-        .selectExpr("*", f"IF({scorable}, greatest({', '.join(scores)}), NULL) AS worst")
+        statistics.withColumns(earlier)
+        .withColumns(usual)
+        .withColumns({**misses, "history_n": F.row_number().over(in_order).cast("long") - 1})
+        .withColumn("worst", F.when(scorable, F.greatest(*map(_score, _SIGNALS))))
         .selectExpr(
             "sensor_id",
             "window_start",
@@ -59,3 +57,17 @@ def score_windows(statistics: DataFrame) -> DataFrame:
             "worst.cause AS cause",
         )
     )
+
+
+def _middle(numbers: str) -> Column:
+    """The lower median of a short array; null if it is empty."""
+    return F.expr(f"get(sort_array({numbers}), int((size({numbers}) - 1) div 2))")
+
+
+def _miss(name: str) -> Column:
+    return F.expr(f"abs({_SIGNALS[name]} - usual_{name})")
+
+
+def _score(name: str) -> Column:
+    scale = F.greatest(_middle(f"misses_{name}") / _MEDIAN_DEVIATION, F.lit(_MIN_SCALE[name]))
+    return F.struct((_miss(name) / scale).alias("score"), F.lit(name).alias("cause"))

@@ -1,6 +1,6 @@
 """Forecasting a sensor's window averages a day ahead."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.time import DAY_MS, floor_to
@@ -37,23 +37,28 @@ def backtest_last_day(readings: DataFrame) -> DataFrame:
 
 
 def _features(means: DataFrame) -> DataFrame:
-    def earlier_days(days: int | None) -> str:
-        start = "UNBOUNDED" if days is None else days * DAY_MS
-        frame = f"RANGE BETWEEN {start} PRECEDING AND 1 PRECEDING"
-        return f"OVER (PARTITION BY sensor_id ORDER BY day_ms {frame})"
+    """Add the ``usual`` mean, how far ``off`` it the window is, and how far earlier ones were."""
+    days = Window.partitionBy("sensor_id").orderBy("day_ms")
+    time_of_day = Window.partitionBy("sensor_id", F.expr("window_ms - day_ms")).orderBy("day_ms")
+    baseline = F.avg("mean").over(days.rangeBetween(Window.unboundedPreceding, -1))
+    usual = F.percentile("mean", 0.5).over(time_of_day.rowsBetween(-_USUAL_DAYS, -1))
+
+    def off_in_last(count: int) -> Column:
+        return F.zeroifnull(F.percentile("off", 0.5).over(days.rangeBetween(-count * DAY_MS, -1)))
 
-    time_of_day = "PARTITION BY sensor_id, window_ms - day_ms ORDER BY day_ms"
-    recent = f"OVER ({time_of_day} ROWS BETWEEN {_USUAL_DAYS} PRECEDING AND 1 PRECEDING)"
     return (
         means.withColumn("day_ms", floor_to("window_ms", DAY_MS))
-        .selectExpr("*", f"avg(mean) {earlier_days(None)} AS baseline_avg")
-        .selectExpr("*", f"coalesce(percentile(mean, 0.5) {recent}, baseline_avg) AS usual")
-        .selectExpr("*", "mean - usual AS off")
-        .selectExpr(
-            "*",
-            f"coalesce(lag(mean) OVER ({time_of_day}) - usual, 0) AS off_last_time",
-            f"coalesce(percentile(off, 0.5) {earlier_days(1)}, 0) AS off_yesterday",
-            f"coalesce(percentile(off, 0.5) {earlier_days(3)}, 0) AS off_lately",
+        .withColumn("baseline_avg", baseline)
+        .withColumns(
+            {"usual": F.coalesce(usual, "baseline_avg"), "last": F.lag("mean").over(time_of_day)}
+        )
+        .withColumn("off", F.expr("mean - usual"))
+        .withColumns(
+            {
+                "off_last_time": F.expr("zeroifnull(last - usual)"),
+                "off_yesterday": off_in_last(1),
+                "off_lately": off_in_last(3),
+            }
         )
         .where("baseline_avg IS NOT NULL")
     )

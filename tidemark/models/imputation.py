@@ -1,16 +1,19 @@
 """Estimating the averages of windows that a sensor missed."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tidemark.functions.time import DAY_MS, WINDOW_MS
 from tidemark.functions.values import NORMAL_MAX, NORMAL_MIN, clamp_to_normal
 from tidemark.models.regression import learn_correction
+from tidemark.operators.lookup import look_up
 from tidemark.operators.statistics import normal_means
 from tidemark.sinks.scratch import pin
 
+_WINDOWS_PER_DAY = DAY_MS // WINDOW_MS
+
 # A neighbour's deviation counts up to this size. More is likelier a fault than shared weather.
-_PEER_DEVIATION = 10
+_MAX_VOTE = 10
 
 
 def impute_windows(
@@ -20,75 +23,84 @@ def impute_windows(
 
     It starts from the sensor's usual mean at that time of day. A regression then adds what the
     surrounding windows, and the other sensors of its kind on its gateway, say about the deviation
-    from the usual. No feature of a window uses its own mean, so known windows train the model.
+    from the usual. Each window is described by the others, so known windows train the model.
 
     ``hide_one_in`` withholds that share of the known means from the model. They are estimated
     too, and returned as ``actual_avg`` to measure its error.
     """
-    hidden = f"pmod(sensor_id % {hide_one_in} + number, {hide_one_in}) = 0" if hide_one_in else "false"
-    neighbourhoods = sensors.where("gateway_id IS NOT NULL").selectExpr(
-        "sensor_id", "xxhash64(gateway_id, lower(trim(kind))) AS peer_group"
-    )
-    windows = pin(
-        _own_history(_with_gaps(normal_means(readings), max_gap, hidden))
-        .join(neighbourhoods, "sensor_id", "left")
-        .withColumn("peer_group", F.expr("coalesce(peer_group, sensor_id)"))
-    )
-    windows = pin(_with_peers(windows))
+    windows = _with_gaps(normal_means(readings), max_gap)
+    windows = _with_own_history(windows.withColumn("known", _visible_mean(hide_one_in)))
+    windows = _with_peers(windows, sensors)
     correction = learn_correction(
         windows.where("known IS NOT NULL"), ["off_adjacent", "off_around", "off_peers"], "off"
     )
     return windows.where("known IS NULL").select(
         "sensor_id",
-        F.expr(f"timestamp_millis(number * {WINDOW_MS}) AS window_start"),
-        F.expr("mean AS actual_avg"),
+        F.timestamp_millis(F.col("number") * WINDOW_MS).alias("window_start"),
+        F.col("mean").alias("actual_avg"),
         clamp_to_normal(F.col("usual") + correction).alias("estimate"),
     )
 
 
-def _with_gaps(means: DataFrame, max_gap: int, hidden: str) -> DataFrame:
-    """Numbered windows, including short gaps; ``known`` is the mean that the model may see."""
+def _with_gaps(means: DataFrame, max_gap: int) -> DataFrame:
+    """Windows by their ``number`` since the epoch, with rows for those in short gaps."""
+    in_order = Window.partitionBy("sensor_id").orderBy("own")
+    last = f"IF(following - own <= {max_gap}, following - 1, own)"
     return (
-        means.selectExpr("sensor_id", "mean", f"window_ms div {WINDOW_MS} AS own")
-        .selectExpr("*", "lead(own) OVER (PARTITION BY sensor_id ORDER BY own) AS next")
-        .selectExpr("*", f"explode(sequence(own, IF(next - own <= {max_gap}, next - 1, own))) number")
+        means.withColumn("own", F.expr(f"window_ms div {WINDOW_MS}"))
+        .withColumn("following", F.lead("own").over(in_order))
+        .withColumn("number", F.explode(F.expr(f"sequence(own, {last})")))
         .selectExpr("sensor_id", "number", "IF(number = own, mean, NULL) AS mean")
-        .selectExpr("*", f"IF({hidden}, NULL, mean) AS known")
     )
 
 
-def _own_history(windows: DataFrame) -> DataFrame:
-    def others(column: str, window: str) -> str:
-        return f"""try_divide(
-            sum({column}) OVER ({window}) - coalesce({column}, 0),
-            count({column}) OVER ({window}) - int({column} IS NOT NULL)
-        )"""
+def _visible_mean(hide_one_in: int | None) -> Column:
+    if hide_one_in is None:
+        return F.col("mean")
+    turn = F.pmod(F.col("sensor_id") % hide_one_in + F.col("number"), hide_one_in)
+    return F.when(turn != 0, F.col("mean"))
+
 
-    def within(steps: int) -> str:
-        frame = f"RANGE BETWEEN {steps} PRECEDING AND {steps} FOLLOWING"
-        return f"PARTITION BY sensor_id ORDER BY number {frame}"
+def _mean_of_others(column: str, window: WindowSpec) -> Column:
+    """The column's mean over a window, leaving out the current row."""
+    total = F.sum(column).over(window) - F.zeroifnull(column)
+    return F.try_divide(total, F.count(column).over(window) - F.isnotnull(column).cast("int"))
+
+
+def _with_own_history(windows: DataFrame) -> DataFrame:
+    """Add the ``usual`` mean, and how far ``off`` it this window and those near it are."""
+    sensor = Window.partitionBy("sensor_id")
+    time_of_day = Window.partitionBy("sensor_id", F.pmod("number", _WINDOWS_PER_DAY))
+    usual = F.coalesce(
+        _mean_of_others("known", time_of_day),
+        _mean_of_others("known", sensor),
+        F.lit((NORMAL_MIN + NORMAL_MAX) / 2),
+    )
+
+    def off_within(steps: int) -> Column:
+        nearby = sensor.orderBy("number").rangeBetween(-steps, steps)
+        return F.zeroifnull(_mean_of_others("off", nearby))
 
-    per_day = DAY_MS // WINDOW_MS
-    at_time_of_day = others("known", f"PARTITION BY sensor_id, pmod(number, {per_day})")
-    at_any_time = others("known", "PARTITION BY sensor_id")
-    middle = (NORMAL_MIN + NORMAL_MAX) / 2
     return (
-        windows.selectExpr("*", f"coalesce({at_time_of_day}, {at_any_time}, {middle}D) AS usual")
-        .selectExpr("*", "known - usual AS off")
-        .selectExpr(
-            "*",
-            f"coalesce({others('off', within(1))}, 0) AS off_adjacent",
-            f"coalesce({others('off', within(per_day - 1))}, 0) AS off_around",
-        )
+        windows.withColumn("usual", usual)
+        .withColumn("off", F.expr("known - usual"))
+        .withColumn("off_adjacent", off_within(1))
+        .withColumn("off_around", off_within(_WINDOWS_PER_DAY - 1))
     )
 
 
-def _with_peers(windows: DataFrame) -> DataFrame:
+def _with_peers(windows: DataFrame, sensors: DataFrame) -> DataFrame:
     """Add the peers' mean deviation in the same window, shrunk towards zero if they are few."""
-    votes = windows.selectExpr("*", f"sign(off) * least(abs(off), {_PEER_DEVIATION}) AS vote")
-    totals = votes.groupBy("peer_group", "number").agg(
-        F.expr("coalesce(sum(vote), 0) AS vote_sum"), F.expr("count(vote) AS voters")
+    peers = sensors.where("gateway_id IS NOT NULL").selectExpr(
+        "sensor_id", "xxhash64(gateway_id, lower(trim(kind))) AS peer_group"
     )
-    return votes.join(totals, ["peer_group", "number"]).selectExpr(
-        "*", "(vote_sum - coalesce(vote, 0)) / (voters + int(vote IS NULL)) AS off_peers"
+    vote = F.expr(f"sign(off) * least(abs(off), {_MAX_VOTE})")
+    votes = pin(windows.join(peers, "sensor_id", "left").withColumn("vote", vote))
+    totals = (
+        votes.where("peer_group IS NOT NULL")
+        .groupBy("peer_group", "number")
+        .agg(F.sum("vote").alias("vote_sum"), F.count("vote").alias("voters"))
     )
+    of_others = "(vote_sum - zeroifnull(vote)) / (voters + int(vote IS NULL))"
+    informed = look_up(votes, totals, ["peer_group", "number"], spread_by="sensor_id")
+    return informed.withColumn("off_peers", F.zeroifnull(F.expr(of_others)))

@@ -1,26 +1,21 @@
-"""Least squares, fitted in one pass and applied as a plain expression."""
+"""Ridge regression on a few features, fitted in one aggregation and applied as an expression."""
 
 from collections.abc import Sequence
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Fewer examples than this would teach noise.
-_MIN_EXAMPLES = 30
+# Pulls weights towards zero about as strongly as thirty examples with errors of three units.
+_RIDGE = 270.0
 
 
 def learn_correction(examples: DataFrame, features: Sequence[str], error: str) -> Column:
     """The weighted sum of ``features`` that best predicts ``error``.
 
-    It is zero where there is too little to learn from, so the uncorrected guess stands.
+    With little to learn from it stays near zero, so the uncorrected guess stands.
     """
-    if examples.where(f"{error} != 0").limit(_MIN_EXAMPLES).count() < _MIN_EXAMPLES:
-        return F.lit(0.0)
-    training = examples.select(array_to_vector(F.array(*features)).alias("features"), error)
-    ridge = LinearRegression(
-        labelCol=error, regParam=0.01, fitIntercept=False, standardization=False, solver="normal"
-    )
-    weights = ridge.fit(training).coefficients
-    return F.expr(" + ".join(f"{name} * {weight:.12e}" for name, weight in zip(features, weights)))
+    products = [f"coalesce(sum({a} * {b}), 0)" for a in features for b in (*features, error)]
+    moments = np.reshape(examples.selectExpr(*products).first(), (len(features), -1))
+    weights = np.linalg.solve(moments[:, :-1] + _RIDGE * np.eye(len(features)), moments[:, -1])
+    return sum(F.col(name) * weight for name, weight in zip(features, weights.round(9).tolist()))

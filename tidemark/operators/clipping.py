@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark import limits
-from tidemark.operators.lookup import with_sensor_columns
+from tidemark.operators.lookup import look_up
 from tidemark.sinks.scratch import pin
 
 # Values strictly more than this many standard deviations from the mean are discarded.
@@ -40,7 +40,7 @@ def clipped_baselines(readings: DataFrame) -> DataFrame:
         wide = pin(_describe_wide(histogram, limit, passes))
         finished.append(wide.where("stable").drop("low", "high", "stable"))
         bounds = wide.select("sensor_id", "n", "low", "high", "stable")
-        bounded = with_sensor_columns(histogram, bounds, spread_by="value")
+        bounded = look_up(histogram, bounds, spread_by="value")
         finished.append(_clip_in_tasks(bounded.where("stable IS NULL"), passes))
         histogram = bounded.where("NOT stable AND value >= low AND value <= high").selectExpr(
             "sensor_id", "value", "copies", "n AS all_n"

@@ -7,6 +7,7 @@ grows with the logarithm of a component's size, and no step gathers a node's nei
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.operators.lookup import look_up
 from tidemark.sinks.scratch import pin
 
 
@@ -17,7 +18,7 @@ def smallest_connected(edges: DataFrame) -> DataFrame:
     """
     edges = pin(edges.distinct())
     while not _are_stars(edges):
-        edges = pin(_small_star(_large_star(edges)))
+        edges = _small_star(_large_star(edges))
     return edges
 
 
@@ -32,23 +33,18 @@ def _are_stars(edges: DataFrame) -> bool:
     )
 
 
-def _smallest_neighbours(edges: DataFrame, node: str) -> DataFrame:
-    return edges.groupBy(F.col("high").alias(node)).agg(F.expr("min(low) AS smallest"))
-
-
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hand each node's larger neighbours to its smallest one."""
-    return (
-        edges.join(_smallest_neighbours(edges, "low"), "low", "left")
-        .selectExpr("high", "coalesce(smallest, low) AS low")
-        .distinct()
-    )
+    return _rewire(edges, "low", high="high", low="coalesce(smallest, low)")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Hand each node, and its smaller neighbours, to the smallest of them."""
-    return (
-        edges.join(_smallest_neighbours(edges, "high"), "high")
-        .selectExpr("IF(low = smallest, high, low) AS high", "smallest AS low")
-        .distinct()
-    )
+    return _rewire(edges, "high", high="IF(low = smallest, high, low)", low="smallest")
+
+
+def _rewire(edges: DataFrame, end: str, high: str, low: str) -> DataFrame:
+    """Redraw each edge, knowing the ``smallest`` of the smaller neighbours of one of its ends."""
+    smallest = edges.groupBy(F.col("high").alias(end)).agg(F.expr("min(low) AS smallest"))
+    informed = look_up(edges, smallest, [end], spread_by="low" if end == "high" else "high")
+    return pin(informed.selectExpr(f"{high} AS high", f"{low} AS low").distinct())

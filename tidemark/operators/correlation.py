@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tidemark import limits
 from tidemark.operators.components import smallest_connected
+from tidemark.operators.lookup import look_up
 from tidemark.operators.statistics import normal_means
 from tidemark.sinks.scratch import pin
 
@@ -54,11 +55,13 @@ def redundant_groups(
     )
     followers = smallest_connected(links).selectExpr("high AS sensor_id", "low AS group_id")
     sizes = followers.groupBy("group_id").agg(F.expr("count(*) + 1 AS group_size"))
-    return (
-        sensors.join(followers, "sensor_id", "left")
-        .withColumn("group_id", F.coalesce("group_id", "sensor_id"))
-        .join(sizes, "group_id", "left")
-        .selectExpr("sensor_id", "group_id", "coalesce(group_size, 1) AS group_size")
+    members = look_up(followers, sizes, ["group_id"], spread_by="sensor_id").unionByName(
+        sizes.withColumn("sensor_id", F.col("group_id"))
+    )
+    return sensors.join(members, "sensor_id", "left").selectExpr(
+        "sensor_id",
+        "coalesce(group_id, sensor_id) AS group_id",
+        "coalesce(group_size, 1) AS group_size",
     )
 
 
@@ -75,7 +78,8 @@ def agreement(
     others = "round((total - mean) / (reporting - 1), 9)"
     correlation = "try_divide(covar_pop(mean, others), stddev_pop(mean) * stddev_pop(others))"
     return (
-        means.join(gateways.where("reporting > 1"), ["gateway_id", "window_ms"])
+        look_up(means, gateways, ["gateway_id", "window_ms"], spread_by="sensor_id")
+        .where("reporting > 1")
         .withColumn("others", F.expr(others))
         .groupBy("sensor_id", "gateway_id")
         .agg(

@@ -16,7 +16,7 @@ from tidemark.functions.time import (
     floor_to,
 )
 from tidemark.operators.lateness import flag_overdue, mark_late_per_sensor, trace_clock
-from tidemark.operators.lookup import with_sensor_columns
+from tidemark.operators.lookup import look_up
 from tidemark.operators.quantiles import exact_percentiles
 from tidemark.operators.slices import Fold, Frame
 from tidemark.operators.statistics import window_start
@@ -201,7 +201,7 @@ def with_delay(readings: DataFrame) -> DataFrame:
 
 def gateway_delays(readings: DataFrame, sensors: DataFrame) -> DataFrame:
     """Exact delay percentiles per gateway. Sensors without a known one form the null group."""
-    delays = with_sensor_columns(
+    delays = look_up(
         with_delay(readings).select("sensor_id", "arrival_seq", "delay_ms"),
         sensors.select("sensor_id", "gateway_id"),
         reused=True,

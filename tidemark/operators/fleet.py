@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions import figures
 from tidemark.functions.time import DAY_MS, WINDOW_MS, day_label, floor_to
-from tidemark.operators.lookup import with_sensor_columns
+from tidemark.operators.lookup import look_up
 
 # Files in zone folders that are no zones, and the one zone that Java knows by another name.
 _NOT_ZONES = {"Factory", "localtime", "posixrules"}
@@ -59,7 +59,7 @@ def local_day_statistics(readings: DataFrame, sensors: DataFrame) -> DataFrame:
     """Count and figures per sensor and local calendar day; UTC where the zone is unknown."""
     local_time = "from_utc_timestamp(timestamp_millis(ts_ms), time_zone)"
     return (
-        with_sensor_columns(readings, valid_zones(sensors))
+        look_up(readings, valid_zones(sensors))
         .withColumn("local_ms", F.expr(f"coalesce(unix_millis({local_time}), ts_ms)"))
         .groupBy("sensor_id", floor_to("local_ms", DAY_MS).alias("day_ms"))
         .agg(*figures.accumulate())

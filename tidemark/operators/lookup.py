@@ -1,4 +1,6 @@
-"""Joining rows with what is known about their sensors."""
+"""A left join that holds up whatever the size of the table and however hot a key."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,23 +10,28 @@ from tidemark.operators.slices import Slices
 from tidemark.sinks.scratch import pin
 
 
-def with_sensor_columns(
-    rows: DataFrame, sensors: DataFrame, spread_by: str = "arrival_seq", reused: bool = False
+def look_up(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str] = ("sensor_id",),
+    spread_by: str = "arrival_seq",
+    reused: bool = False,
 ) -> DataFrame:
-    """Add the columns of ``sensors``, a narrow table with one row per ``sensor_id``.
+    """Add the columns of ``table``, which is narrow and has one row per integer key.
 
-    Rows of unknown sensors get nulls. A table within the broadcast limit is broadcast. Of a
-    larger one, only the rows of the few busiest sensors are, and the rest is joined by shuffle.
+    Rows without a match get nulls. A table within the broadcast limit is broadcast. Of a larger
+    one, only the rows of the few hottest keys are, and the rest is joined by shuffle.
 
-    ``spread_by`` is a column that tells a sensor's rows apart. ``reused`` says that the result
-    is read more than once, in which case the shuffle is not repeated.
+    ``spread_by`` is a column that tells a key's rows apart. ``reused`` says that the result is
+    read more than once, in which case the shuffle is not repeated.
     """
-    if sensors.count() <= limits.BROADCAST_ROWS.of(rows.sparkSession):
-        return rows.join(F.broadcast(sensors), "sensor_id", "left")
-    busy = Slices(rows, ["sensor_id"], [spread_by]).in_split_group()
+    keys = list(keys)
+    if table.count() <= limits.BROADCAST_ROWS.of(rows.sparkSession):
+        return rows.join(F.broadcast(table), keys, "left")
+    hot = Slices(rows, keys, [spread_by]).in_split_group()
     joined = (
-        rows.where(busy)
-        .join(F.broadcast(sensors.where(busy)), "sensor_id", "left")
-        .unionByName(rows.where(~busy).join(sensors, "sensor_id", "left"))
+        rows.where(hot)
+        .join(F.broadcast(table.where(hot)), keys, "left")
+        .unionByName(rows.where(~hot).join(table, keys, "left"))
     )
     return pin(joined) if reused else joined

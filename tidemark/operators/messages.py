@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions import payload
-from tidemark.operators.lookup import with_sensor_columns
+from tidemark.operators.lookup import look_up
 from tidemark.sinks.scratch import pin
 
 
@@ -47,6 +47,11 @@ def rejected(parsed: DataFrame) -> DataFrame:
     return parsed.where("reason IS NOT NULL").drop("value", "ts_ms")
 
 
+def stamp(measurements: DataFrame) -> DataFrame:
+    """Make readings of fresh measurements by giving them the current time as ``ts_ms``."""
+    return measurements.withColumn("ts_ms", F.unix_millis(F.current_timestamp()))
+
+
 def encode(readings: DataFrame) -> DataFrame:
     """Replace ``value`` and ``ts_ms`` by the payload that decodes to them."""
     return readings.withColumn("payload", payload.encode()).drop("value", "ts_ms")
@@ -60,7 +65,7 @@ def validate(messages: DataFrame) -> DataFrame:
         .agg(F.expr("count(*) AS malformed_n"), F.expr("min(arrival_seq) AS first_bad_seq"))
     )
     return (
-        with_sensor_columns(messages.select("sensor_id", "arrival_seq"), faults)
+        look_up(messages.select("sensor_id", "arrival_seq"), faults)
         .groupBy("sensor_id")
         .agg(
             F.expr("count(*) AS n"),

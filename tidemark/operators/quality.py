@@ -23,7 +23,8 @@ def duplicates(readings: DataFrame) -> DataFrame:
     copies together; only rows that may have an equal neighbour go on to be aggregated.
     """
     slices = Slices(readings, ["sensor_id"], ["ts_ms", "arrival_seq"])
-    alone = f"lag(ts_ms) OVER ({slices.window}) < ts_ms AND ts_ms < lead(ts_ms) OVER ({slices.window})"
+    in_slice = f"OVER ({slices.window})"
+    alone = f"lag(ts_ms) {in_slice} < ts_ms AND ts_ms < lead(ts_ms) {in_slice}"
     return (
         slices.partition(readings)
         .withColumn("alone", F.expr(alone))

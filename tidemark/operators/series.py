@@ -107,6 +107,7 @@ def fill_gaps(statistics: DataFrame, length_ms: int = WINDOW_MS) -> DataFrame:
     over the cluster before they are filled.
     """
     in_order = "OVER (PARTITION BY sensor_id ORDER BY window_start)"
+    cores = statistics.sparkSession.sparkContext.defaultParallelism
     chunk_ms = _FILL_CHUNK * length_ms
     steps = f"sequence(chunk_ms, least(until_ms, chunk_ms + {chunk_ms - 1}), {length_ms}L)"
     return (
@@ -119,7 +120,7 @@ def fill_gaps(statistics: DataFrame, length_ms: int = WINDOW_MS) -> DataFrame:
         )
         .withColumn("until_ms", F.expr("coalesce(next_ms - 1, stored_ms)"))
         .selectExpr("*", f"explode(sequence(stored_ms, until_ms, {chunk_ms}L)) AS chunk_ms")
-        .repartition("sensor_id", "chunk_ms")
+        .repartition(cores, "sensor_id", "chunk_ms")
         .selectExpr("*", f"explode({steps}) AS window_ms")
         .select(
             "sensor_id",

@@ -183,7 +183,9 @@ def stream_clock_guard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 STREAM_CLOCK_GUARD_SQL = f"""
-    WITH trusted AS (SELECT * FROM readings WHERE arrival_ms IS NULL OR ts_ms <= arrival_ms + 900000)
+    WITH trusted AS (
+        SELECT * FROM readings WHERE arrival_ms IS NULL OR ts_ms <= arrival_ms + 900000
+    )
     SELECT {sql.WINDOW_START}, count(*) AS n, {sql.FIGURES}
     FROM {sql.marked("trusted")} WHERE closed AND NOT late GROUP BY ALL
 """

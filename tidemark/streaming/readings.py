@@ -84,11 +84,12 @@ class RangeAlerts(OrderedJob):
 
     def advance(self, batch: Batch) -> DataFrame:
         normal_seq = F.when(is_normal(), F.col("arrival_seq")).alias("normal_seq")
-        rows = batch.rows.select("sensor_id", "arrival_seq", normal_seq, *figures.seed())
+        new = batch.rows.select("sensor_id", "arrival_seq", normal_seq, *figures.seed())
+        rows = batch.with_carried(new)
         # The readings of one alert are those that share their sensor's next normal reading.
         next_normal = Fold("min", "normal_seq", Frame.AFTER)
         alerts = batch.cache(
-            running(batch.with_carried(rows), ["sensor_id"], ["arrival_seq"], cleared_seq=next_normal)
+            running(rows, ["sensor_id"], ["arrival_seq"], cleared_seq=next_normal)
             .where("normal_seq IS NULL")
             .groupBy("sensor_id", "cleared_seq")
             .agg(F.expr("min(arrival_seq) AS first_seq"), *figures.merge())

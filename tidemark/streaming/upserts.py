@@ -7,6 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from tidemark import schemas
 from tidemark.functions.time import DAY_MS, floor_to
 from tidemark.operators.latest import latest_per_key
+from tidemark.operators.lookup import look_up
 from tidemark.operators.partials import merge_days
 from tidemark.sinks.tables import VERSION, KeyedTable, Table, write_together
 from tidemark.streaming.job import StreamJob
@@ -65,5 +66,6 @@ class DailyTotals(StreamJob):
             return uploads
         first_ms, last_ms = uploads.selectExpr("min(day_ms)", "max(day_ms)").first()
         in_range = self.ledger.read().where(F.col("day_ms").between(first_ms, last_ms))
-        touched = uploads.select("sensor_id", "day_ms").distinct()
-        return uploads.unionByName(in_range.join(touched, ["sensor_id", "day_ms"], "left_semi"))
+        touched = uploads.selectExpr("sensor_id", "day_ms", "true AS touched").distinct()
+        earlier = look_up(in_range, touched, ["sensor_id", "day_ms"], spread_by="partial_seq")
+        return uploads.unionByName(earlier.where("touched").drop("touched"))

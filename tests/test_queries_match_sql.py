@@ -1,10 +1,13 @@
 """Every query that SQL can state returns exactly what DuckDB makes of that SQL."""
 
 import inspect
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
 
 import pytest
 
-from tests.compare import assert_same_rows, layout_of, run_sql
+from tests.compare import assert_same_rows, layout_of, rows_of, run_sql
+from tests.support import lowered_limits
 from tidemark.plans import catalogue
 
 QUERIES = catalogue()
@@ -15,29 +18,35 @@ STATEMENTS = {
 }
 
 
-def check(spark, name, data_dir):
-    actual = QUERIES[name](spark, data_dir).toArrow()
-    expected = run_sql(STATEMENTS[name], data_dir)
-    assert layout_of(actual) == layout_of(expected)
-    assert_same_rows(actual, expected)
-    return len(actual)
+@pytest.fixture(scope="module", params=["sample", "hostile", "hostile, low limits", "empty"])
+def started(request, spark):
+    """A folder of tables, and the selected queries running on it a few at a time."""
+    tables, _, low_limits = request.param.partition(",")
+    data_dir = request.getfixturevalue(f"{tables}_dir")
+    selected = [
+        test.callspec.params["name"]
+        for test in request.session.items
+        if "started" in test.fixturenames and test.callspec.params["started"] == request.param
+    ]
 
+    def run(name):
+        return QUERIES[name](spark, data_dir).toArrow()
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_on_the_sample_tables(spark, sample_dir, name):
-    assert check(spark, name, sample_dir) > 0
+    with lowered_limits(spark) if low_limits else nullcontext(), ThreadPoolExecutor(4) as pool:
+        yield data_dir, {name: pool.submit(run, name) for name in selected}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_hostile_tables(spark, hostile_dir, any_limits, name):
-    assert check(spark, name, hostile_dir) > 0
-
-
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_empty_tables(spark, empty_dir, name):
-    if name in STATEMENTS:
-        check(spark, name, empty_dir)
-    elif name == "approx_distinct_counts":
-        assert_same_rows(QUERIES[name](spark, empty_dir), [("all", 0, 0, 0)])
-    else:
-        assert QUERIES[name](spark, empty_dir).collect() == []
+def test_columns_and_rows_match(started, empty_dir, name):
+    data_dir, results = started
+    actual, expected = results.pop(name).result(), run_sql(STATEMENTS[name], data_dir)
+    assert layout_of(actual) == layout_of(expected)
+    assert_same_rows(actual, expected)
+    assert len(actual) > 0 or data_dir == empty_dir
+
+
+@pytest.mark.parametrize("name", [name for name in QUERIES if name not in STATEMENTS])
+def test_the_other_queries_accept_empty_tables(spark, empty_dir, name):
+    expected = [("all", 0, 0, 0)] if name == "approx_distinct_counts" else []
+    assert rows_of(QUERIES[name](spark, empty_dir)) == expected

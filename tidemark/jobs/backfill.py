@@ -35,7 +35,11 @@ class Backfill:
         include_open: bool = False,
         sensor_id: int = DEFAULT_SENSOR_ID,
     ) -> None:
-        """Rebuild the tables from the ``stored`` messages."""
+        """Rebuild the tables from the ``stored`` messages.
+
+        Each output decodes the input anew, which costs about as much as storing a decoded copy
+        and needs no space. Only late readings and partial sums are shuffled.
+        """
         parsed = messages.parse(stored, quarantine=True)
         marked = mark_late(tag_sensor(messages.decoded(parsed), sensor_id), windows)
         statistics = window_statistics(

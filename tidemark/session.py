@@ -11,5 +11,7 @@ def session_builder(app_name: str) -> SparkSession.Builder:
         # Unlike the default encoding, this one has statistics by which readers skip files.
         .config("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
         .config("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
+        # A stream runs the same few hundred generated classes in every micro-batch.
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
     )

@@ -60,7 +60,7 @@ def settle_queue(
 ) -> Settled:
     """Settle readings under one watermark, into windows of the whole queue or of each sensor."""
     marked = mark_late(as_partials(batch, readings), windows)
-    merged = batch.cache(merge_windows(marked.where("NOT is_late"), by_sensor))
+    merged = batch.keep(merge_windows(marked.where("NOT is_late"), by_sensor))
     return Settled(merged, _late_readings(marked))
 
 
@@ -75,7 +75,7 @@ def settle_marked(batch: Batch, marked: DataFrame) -> Settled:
     Late readings pass through the aggregation as groups of their own, so that all outputs share
     that one sort without the whole batch being cached again.
     """
-    merged = batch.cache(_merge(marked, "sensor_id", "is_late", "IF(is_late, arrival_seq, NULL)"))
+    merged = batch.keep(_merge(marked, "sensor_id", "is_late", "IF(is_late, arrival_seq, NULL)"))
     return Settled(merged.where("NOT is_late"), _late_readings(merged))
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tidemark.sinks.folder import Folder
+from tidemark.sinks.scratch import pin
 from tidemark.sinks.tables import Table, write_together
 from tidemark.streaming.job import StreamJob
 from tidemark.streaming.state import Progress, State
@@ -27,6 +28,9 @@ _BATCH_SETTINGS = {
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 
+# Holds on to rows that several outputs read, so that they are computed once.
+Keep = Callable[[DataFrame], DataFrame]
+
 
 class ArrivalOrderError(ValueError):
     """A batch holds a row that should have come in an earlier one."""
@@ -41,7 +45,7 @@ class Batch:
     before: Progress
     after: Progress
     token: str
-    cache: Callable[[DataFrame], DataFrame]
+    keep: Keep
     writes: list[Callable[[], None]] = field(default_factory=list)
 
     def with_carried(self, rows: DataFrame) -> DataFrame:
@@ -80,33 +84,31 @@ class OrderedJob(StreamJob):
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         return self.prepare(stream).writeStream.foreachBatch(self._process_micro_batch)
 
-    def process(self, rows: DataFrame, batch_id: int) -> None:
+    def process(self, rows: DataFrame, batch_id: int, keep: Keep = pin) -> None:
         """Run one batch of prepared rows, unless it is complete already."""
         if batch_id <= self.state.last_batch():
             return
         spark = rows.sparkSession
         before = self.state.progress(batch_id - 1)
         after = _progress_after(rows, before)
+        token = f"batch{batch_id}-to{after.arrival_seq}"
+        batch = Batch(rows, self.state.rows(spark, batch_id - 1), before, after, token, keep)
+        carried = self.advance(batch)
         staged = Folder.staging_name()
+        write_together(spark, [*batch.writes, lambda: self.state.stage(staged, carried, after)])
+        self.state.commit(staged, batch_id)
+
+    def _process_micro_batch(self, rows: DataFrame, batch_id: int) -> None:
+        """Read the source once, and leave nothing cached behind."""
+        for key, value in _BATCH_SETTINGS.items():
+            rows.sparkSession.conf.set(key, value)
         with ExitStack() as cached:
 
             def cache(frame: DataFrame) -> DataFrame:
                 cached.callback(frame.unpersist)
                 return frame.persist()
 
-            token = f"batch{batch_id}-to{after.arrival_seq}"
-            batch = Batch(rows, self.state.rows(spark, batch_id - 1), before, after, token, cache)
-            carried = self.advance(batch)
-            write_together(spark, [*batch.writes, lambda: self.state.stage(staged, carried, after)])
-        self.state.commit(staged, batch_id)
-
-    def _process_micro_batch(self, rows: DataFrame, batch_id: int) -> None:
-        for key, value in _BATCH_SETTINGS.items():
-            rows.sparkSession.conf.set(key, value)
-        try:
-            self.process(rows.persist(), batch_id)
-        finally:
-            rows.unpersist()
+            self.process(cache(rows), batch_id, cache)
 
 
 def _progress_after(rows: DataFrame, before: Progress) -> Progress:

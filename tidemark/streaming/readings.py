@@ -55,7 +55,7 @@ class RunningFigures(OrderedJob):
         if open_ms == self._window_of(batch.before.ts_ms):
             batch.emit(self._waiting, rows)
         else:
-            batch.writes.append(lambda: self._release(batch.cache(rows), open_ms, batch.token))
+            batch.writes.append(lambda: self._release(batch.keep(rows), open_ms, batch.token))
         return to_carry(merge_windows(on_time.where("NOT is_closed"), by_sensor=False))
 
     def _release(self, rows: DataFrame, open_ms: int, token: str) -> None:
@@ -88,7 +88,7 @@ class RangeAlerts(OrderedJob):
         rows = batch.with_carried(new)
         # The readings of one alert are those that share their sensor's next normal reading.
         next_normal = Fold("min", "normal_seq", Frame.AFTER)
-        alerts = batch.cache(
+        alerts = batch.keep(
             running(rows, ["sensor_id"], ["arrival_seq"], cleared_seq=next_normal)
             .where("normal_seq IS NULL")
             .groupBy("sensor_id", "cleared_seq")

@@ -150,7 +150,7 @@ class DeduplicatedWindows(OrderedJob):
         )
         # The points of a closed window fall together; those of an open one stay apart.
         ts_ms = F.when(F.col("is_closed"), self.windows.start()).otherwise(F.col("ts_ms"))
-        merged = batch.cache(
+        merged = batch.keep(
             points.groupBy("sensor_id", "is_closed", ts_ms.alias("ts_ms")).agg(
                 *figures.accumulate(),
                 F.expr("max(arrival_seq) AS arrival_seq"),

@@ -80,6 +80,27 @@ def test_the_daily_command_fills_the_daily_table(spark, run, queue, tmp_path):
     assert rows_of(daily) == [("2024-01-01", 329, -7, 99, 32.9)]
 
 
+@pytest.mark.parametrize(
+    "command, options, table, rows",
+    [
+        ("late-split", ["--grace", "1h"], "late", 1),
+        ("windows", ["--window", "12h"], "statistics", 2),
+        ("running", [], "figures", 7),
+        ("grace", [], "statistics", 3),
+        ("clock-guard", ["--tolerance", "1m"], "late", 3),
+        ("idle-timeout", ["--timeout", "1h"], "statistics", 3),
+        ("dedup", [], "statistics", 3),
+        ("sliding", ["--span-windows", "2"], "statistics", 4),
+        ("alerts", [], "alerts", 1),
+        ("anomalies", [], "scores", 3),
+    ],
+)
+def test_streams_of_readings_run_as_commands(spark, run, tmp_path, command, options, table, rows):
+    land(tmp_path / "in", arrow_table(GOLDEN, schemas.READINGS))
+    run(command, tmp_path / "in", tmp_path / "out", *options)
+    assert spark.read.parquet(str(tmp_path / "out" / table)).count() == rows
+
+
 def test_decoded_readings_feed_scheduled_merges(spark, run, queue, tmp_path):
     run("decode", queue, tmp_path / "readings")
     run("merge", tmp_path / "readings", tmp_path / "out", "--up-to-seq", "6")

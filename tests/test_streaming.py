@@ -1,5 +1,6 @@
 """Streams give the batch results however they are cut into batches, stopped or crashed."""
 
+import random
 from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import pairwise
@@ -22,16 +23,19 @@ from tests.support import (
 )
 from tidemark import schemas
 from tidemark.functions.time import DAY_MS, HOUR_MS, WINDOW_MS, Windows
+from tidemark.models.anomalies import score_windows
+from tidemark.operators.lateness import mark_late_per_sensor
+from tidemark.operators.statistics import window_statistics
 from tidemark.plans import sql, streams
 from tidemark.plans.messages import REJECT_MESSAGES_SQL
 from tidemark.sinks.folder import Folder
-from tidemark.sinks.tables import late_table, statistics_table
 from tidemark.sources.tables import stream_folder
 from tidemark.streaming import windows
+from tidemark.streaming.anomalies import AnomalyScores
 from tidemark.streaming.archive import MessageArchive, ReadingLog
 from tidemark.streaming.messages import DailyJob, FleetJob, QueueJob
 from tidemark.streaming.readings import LateSplit, RangeAlerts, RunningFigures
-from tidemark.streaming.upserts import DailyTotals, UpsertStream
+from tidemark.streaming.upserts import DailyTotals, late_upserts, statistics_upserts
 
 
 @dataclass(frozen=True)
@@ -137,15 +141,9 @@ ORDERED = {
 
 UNORDERED = {
     "upsert statistics": Case(
-        lambda spark, output: UpsertStream(statistics_table(spark, output)),
-        "statistics_writes",
-        {"table": streams.UPSERT_STATISTICS_SQL},
-    ),
-    "upsert late": Case(
-        lambda spark, output: UpsertStream(late_table(spark, output)),
-        "late_writes",
-        {"table": streams.UPSERT_LATE_SQL},
+        statistics_upserts, "statistics_writes", {"table": streams.UPSERT_STATISTICS_SQL}
     ),
+    "upsert late": Case(late_upserts, "late_writes", {"table": streams.UPSERT_LATE_SQL}),
     "daily totals": Case(DailyTotals, "partials", {"daily": streams.STREAM_DAILY_TOTALS_SQL}),
 }
 
@@ -244,6 +242,17 @@ def test_copies_resume_with_every_row_once(spark, hostile_dir, tmp_path, job, so
     assert_same_rows(resumed.read(), run_sql(statement, hostile_dir))
 
 
+def test_anomaly_scores_equal_the_batch_model_with_bounded_state(spark, tmp_path):
+    rng = random.Random(9)
+    hours = [hour for hour in range(0, 90 * 24, 2) if hour % 24 < 18 or rng.random() < 0.1]
+    rows = queue_of(*((at(hour), hour % 24 + rng.randrange(30)) for hour in hours))
+    stream = Feed(spark, tmp_path / "in", "readings").add(*cut(rows, 0.05, 0.6, 0.6, 0.9))
+    job = AnomalyScores(spark, tmp_path / "out").catch_up(stream)
+    closed = window_statistics(mark_late_per_sensor(frame(spark, rows)), ["sensor_id"])
+    assert_same_rows(job.scores.read(), score_windows(closed))
+    assert job.state.rows(spark, job.state.last_batch()).count() < closed.count() / 2
+
+
 def test_the_main_job_one_message_at_a_time(spark, tmp_path):
     stream = Feed(spark, tmp_path / "in", "messages").add(*([row] for row in as_messages(GOLDEN)))
     job = QueueJob(spark, tmp_path / "out").catch_up(stream)

@@ -10,6 +10,8 @@ from tidemark.operators.fleet import newest_arrival_day
 from tidemark.operators.statistics import window_start
 from tidemark.sinks.tables import Table, write_together
 
+KEEP_DAYS = 7
+
 
 class Retention:
     """Splits an archive into the tables ``accumulators`` and ``retained``.
@@ -23,7 +25,7 @@ class Retention:
         self.accumulators = Table(spark, f"{output}/accumulators", schema)
         self.retained = Table(spark, f"{output}/retained", schemas.READINGS)
 
-    def run(self, readings: DataFrame, keep_days: int = 7) -> None:
+    def run(self, readings: DataFrame, keep_days: int = KEEP_DAYS) -> None:
         """Fold the readings stamped more than ``keep_days`` before the newest arrival's day.
 
         Age is measured against the data rather than the wall clock, so a rerun is identical.

@@ -1,18 +1,25 @@
 """Scoring how unusual a window is for its sensor, without labels."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tidemark.functions.time import DAY_MS
 
+SCORES = (
+    "sensor_id BIGINT, window_start TIMESTAMP, n BIGINT, avg_value DOUBLE, usual_avg DOUBLE, "
+    "history_n INT, score DOUBLE, cause STRING"
+)
+
 # What is watched in each window.
 _SIGNALS = {"level": "avg_value", "range": "log1p(bigint(max_value) - min_value)", "count": "ln(n)"}
 
 # The least deviation of each signal that is worth one point, however steady the sensor.
 _MIN_SCALE = {"level": 1.0, "range": 0.2, "count": 0.1}
 
+# The days that define what is usual, and the most and fewest windows that define the scale.
 _USUAL_DAYS = 7
-_SCALE_WINDOWS = 28
+_RECENT = 28
 _MIN_HISTORY = 8
 
 # The median absolute deviation of a normal distribution, in standard deviations.
@@ -20,45 +27,48 @@ _MEDIAN_DEVIATION = 0.6745
 
 
 def score_windows(statistics: DataFrame) -> DataFrame:
-    """For each sensor's window, a ``score`` in robust standard deviations and its ``cause``.
+    """Each sensor's windows with their scores, in the layout ``SCORES``."""
+    return with_scores(statistics).select(StructType.fromDDL(SCORES).names)
+
+
+def with_scores(statistics: DataFrame) -> DataFrame:
+    """Add to each sensor's window a ``score`` in robust standard deviations, and its ``cause``.
 
     A window's average, range and count are compared with the sensor's median at that time of
-    day, and measured against how far its recent windows were off. The worst of the three is the
-    score. Only earlier windows are used, so a score is final as soon as its window closes. The
-    first windows of a sensor have too little history, ``history_n``, and score 0 without cause.
+    day, and measured against how far its recent windows missed theirs. The worst of the three is
+    the score. Only earlier windows are used, so a score is final as soon as its window closes.
+    With too few to measure against, ``history_n``, the score is 0 and has no cause.
     """
-    in_order = Window.partitionBy("sensor_id").orderBy("window_start")
-    recent = in_order.rowsBetween(-_SCALE_WINDOWS, -1)
-    same_time_of_day = (
-        Window.partitionBy("sensor_id", F.pmod(F.unix_millis("window_start"), DAY_MS))
-        .orderBy("window_start")
-        .rowsBetween(-_USUAL_DAYS, -1)
-    )
+    usual_days = _time_of_day().orderBy("window_start").rowsBetween(-_USUAL_DAYS, -1)
+    recent = Window.partitionBy("sensor_id").orderBy("window_start").rowsBetween(-_RECENT, -1)
     earlier, usual, misses = {}, {}, {}
     for name, signal in _SIGNALS.items():
-        earlier[f"earlier_{name}"] = F.collect_list(F.expr(signal)).over(same_time_of_day)
+        earlier[f"earlier_{name}"] = F.collect_list(F.expr(signal)).over(usual_days)
         usual[f"usual_{name}"] = _middle(f"earlier_{name}")
         misses[f"misses_{name}"] = F.collect_list(_miss(name)).over(recent)
 
-    scorable = F.expr(f"history_n >= {_MIN_HISTORY} AND usual_level IS NOT NULL")
+    scorable = F.expr(f"history_n >= {_MIN_HISTORY} AND usual_avg IS NOT NULL")
     return (
         statistics.withColumns(earlier)
         .withColumns(usual)
-        .withColumns({**misses, "history_n": F.row_number().over(in_order).cast("long") - 1})
+        .withColumns(misses)
+        .withColumns({"usual_avg": F.col("usual_level"), "history_n": F.size("misses_level")})
         .withColumn("worst", F.when(scorable, F.greatest(*map(_score, _SIGNALS))))
-        .selectExpr(
-            "sensor_id",
-            "window_start",
-            "n",
-            "avg_value",
-            "usual_level AS usual_avg",
-            "history_n",
-            "coalesce(worst.score, 0) AS score",
-            "worst.cause AS cause",
-        )
+        .withColumns({"score": F.zeroifnull("worst.score"), "cause": F.col("worst.cause")})
+        .drop("worst", *earlier, *usual, *misses)
     )
 
 
+def needed_later(windows: DataFrame) -> DataFrame:
+    """The windows on which the scores of a sensor's newest and future windows can depend."""
+    age = F.row_number().over(_time_of_day().orderBy(F.desc("window_start"))) - 1
+    return windows.withColumn("age", age).where(f"age <= {_RECENT + _USUAL_DAYS}").drop("age")
+
+
+def _time_of_day() -> WindowSpec:
+    return Window.partitionBy("sensor_id", F.pmod(F.unix_millis("window_start"), DAY_MS))
+
+
 def _middle(numbers: str) -> Column:
     """The lower median of a short array; null if it is empty."""
     return F.expr(f"get(sort_array({numbers}), int((size({numbers}) - 1) div 2))")

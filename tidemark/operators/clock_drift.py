@@ -19,7 +19,8 @@ def fit_clocks(readings: DataFrame, min_days: int = 3) -> DataFrame:
     """Per sensor, its clock's lead over the queue and the daily change of that lead.
 
     Medians throughout keep delayed deliveries from swaying the fit: each day is reduced to its
-    median lead, and the drift is the Theil-Sen slope through those.
+    median lead, and the drift is the Theil-Sen slope through those. A task holds only these
+    medians, one per day of a sensor.
     """
     leads = readings.where("arrival_ms IS NOT NULL").withColumns(
         {"day_ms": floor_to("arrival_ms", DAY_MS), "lead_ms": F.expr("ts_ms - arrival_ms")}

@@ -94,6 +94,7 @@ def agreement(
 def _per_tile(
     readings: DataFrame, sensors: DataFrame, work: Callable[[pa.Table], pa.Table], schema: str
 ) -> DataFrame:
+    """Apply ``work`` to each tile: the series, one mean per window, of at most two blocks."""
     block_size = limits.BLOCK_SENSORS.of(readings.sparkSession)
     members = sensors.where("gateway_id IS NOT NULL").select("sensor_id", "gateway_id")
     large_gateways = (

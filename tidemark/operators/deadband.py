@@ -38,6 +38,7 @@ def mark_kept(readings: DataFrame, tolerance: int = TOLERANCE) -> DataFrame:
             .groupBy("sensor_id")
             .applyInPandas(_chain, f"sensor_id BIGINT, {SLICE} INT, held BIGINT")
         )
+        # There is at most one start per slice.
         points = points.join(F.broadcast(starts), ["sensor_id", SLICE], "left")
     else:
         points = points.withColumn("held", F.expr("bigint(NULL)"))

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from tidemark import limits
 
-SLICE = "slice"
+SLICE = "_slice"
+_POSITION = "_position"
 
 # These bound the sample, and what is broadcast: at most two rows per cut.
 _MAX_SLICES = 2**17
@@ -99,7 +100,7 @@ class Slices:
         return self._in_split_group(self.keys)
 
     def partition(self, rows: DataFrame) -> DataFrame:
-        """Add the column ``slice`` and move each slice into the partition of that number."""
+        """Add the column ``SLICE`` and move each slice into the partition of that number."""
         return self._label(rows).repartitionById(len(self._cuts) + 1, SLICE)
 
     @property
@@ -126,15 +127,16 @@ class Slices:
 
     def _label(self, rows: DataFrame) -> DataFrame:
         """Count the cuts at or before each row, by a binary search of one step per bit."""
-        position = _array_sql(self.keys + self.order)
-        rows = rows.withColumn(SLICE, F.expr("0"))
+        rows = rows.withColumns(
+            {_POSITION: F.expr(_array_sql(self.keys + self.order)), SLICE: F.expr("0")}
+        )
         for bit in reversed(range(len(self._cuts).bit_length())):
             step = 1 << bit
             candidates = json.dumps(self._cuts[step - 1 :: 2 * step])
             cuts = f"from_json('{candidates}', 'ARRAY<ARRAY<BIGINT>>')"
             cut = f"get({cuts}, shiftright({SLICE}, {bit + 1}))"
-            rows = rows.withColumn(SLICE, F.expr(f"{SLICE} + IF({position} >= {cut}, {step}, 0)"))
-        return rows
+            rows = rows.withColumn(SLICE, F.expr(f"{SLICE} + IF({_POSITION} >= {cut}, {step}, 0)"))
+        return rows.drop(_POSITION)
 
     def _split_groups(self, keys: Sequence[str]) -> list[tuple]:
         inside = (cut[: len(keys)] for cut in self._cuts if len(cut) > len(keys))

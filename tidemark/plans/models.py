@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from tidemark.models import anomalies, faults, forecast, imputation, profiles
 from tidemark.operators.lateness import mark_late_per_sensor
 from tidemark.operators.statistics import window_statistics
-from tidemark.sources.tables import read_table
+from tidemark.sinks.scratch import scratch_folder
+from tidemark.sources.tables import read_table, stream_table
+from tidemark.streaming.anomalies import AnomalyScores
 
 
 def forecast_window_average(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,6 +34,12 @@ def window_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return anomalies.score_windows(window_statistics(marked, ["sensor_id"]))
 
 
+def stream_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The anomaly scores from a stream, each emitted in the batch that closes its window."""
+    job = AnomalyScores(spark, scratch_folder(spark, "anomalies"))
+    return job.catch_up(stream_table(spark, data_dir, "readings")).scores.read()
+
+
 def impute_empty_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated averages of the windows that sensors missed, checked on one in 19 known ones."""
     readings = read_table(spark, data_dir, "readings")

@@ -7,13 +7,12 @@ from tidemark.functions.time import DAY_MS, WINDOW_MS, Windows
 from tidemark.plans import sql
 from tidemark.plans.windows import RUNNING_STATS_SQL
 from tidemark.sinks.scratch import scratch_folder
-from tidemark.sinks.tables import late_table, statistics_table
 from tidemark.sources.tables import stream_table
 from tidemark.streaming import windows
 from tidemark.streaming.archive import MessageArchive, ReadingLog
 from tidemark.streaming.messages import DailyJob, FleetJob, QueueJob
 from tidemark.streaming.readings import LateSplit, RangeAlerts, RunningFigures
-from tidemark.streaming.upserts import DailyTotals, UpsertStream
+from tidemark.streaming.upserts import DailyTotals, late_upserts, statistics_upserts
 
 
 def _both_tables(job: QueueJob | FleetJob) -> DataFrame:
@@ -91,7 +90,7 @@ PRINT_READINGS_SQL = "SELECT '(' || ts_ms || ',' || value || ')' AS line FROM re
 
 def upsert_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The statistics table, kept current from a stream of inserts."""
-    job = UpsertStream(statistics_table(spark, scratch_folder(spark, "statistics")))
+    job = statistics_upserts(spark, scratch_folder(spark, "statistics"))
     return job.catch_up(stream_table(spark, data_dir, "statistics_writes")).table.read()
 
 
@@ -103,7 +102,7 @@ UPSERT_STATISTICS_SQL = f"""
 
 def upsert_late(spark: SparkSession, data_dir: str) -> DataFrame:
     """The late table, kept current from a stream of inserts."""
-    job = UpsertStream(late_table(spark, scratch_folder(spark, "late")))
+    job = late_upserts(spark, scratch_folder(spark, "late"))
     return job.catch_up(stream_table(spark, data_dir, "late_writes")).table.read()
 
 

@@ -117,7 +117,7 @@ RENDER_RECORDS_SQL = f"""
         coalesce(sum_value::VARCHAR, 'null'), coalesce(min_value::VARCHAR, 'null'),
         coalesce(max_value::VARCHAR, 'null'),
         CASE WHEN avg_value IS NULL THEN 'null'
-            WHEN isnan(avg_value) THEN 'NaN'
+            WHEN digits = 'nan' THEN 'NaN'
             WHEN isinf(avg_value) THEN minus || 'Infinity'
             WHEN avg_value = 0 OR (abs(avg_value) >= 1e-3 AND abs(avg_value) < 1e7)
                 THEN avg_value::VARCHAR

@@ -19,9 +19,9 @@ class QueueFolder(Table):
     def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(spark, path, f"source_seq BIGINT, {schemas.MESSAGES}")
 
-    def _write(self, rows: DataFrame, path: str) -> None:
-        rows.write.option("maxRecordsPerFile", 0).parquet(path)
-        staged = Folder(self.spark, path)
-        for name in sorted(staged.names("part-*"), key=lambda name: int(name.split("-")[1])):
+    def _write(self, rows: DataFrame, name: str) -> None:
+        staged = Folder(self.spark, self.folder / name)
+        rows.write.option("maxRecordsPerFile", 0).parquet(staged.path)
+        for file in sorted(staged.names("part-*"), key=lambda file: int(file.split("-")[1])):
             time.sleep(0.001)
-            staged.set_modified(name, time.time_ns() // 1_000_000)
+            staged.set_modified(file, time.time_ns() // 1_000_000)

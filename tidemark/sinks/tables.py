@@ -51,40 +51,52 @@ class Table:
         return self._scan(self.live_folders())
 
     def append(self, rows: DataFrame, token: str | None = None) -> None:
-        """Add rows, unless the write named by ``token`` has been made before."""
-        self._commit("add", token, lambda number: rows)
+        """Add rows, unless the write named by ``token`` has been made before.
+
+        Here and below, columns that the table does not have are left out.
+        """
+        self._commit("add", rows, token)
 
     def replace(self, rows: DataFrame, token: str | None = None) -> None:
         """Make these rows the whole table. Readers see the old rows until all are written."""
-        self._commit("all", token, lambda number: rows)
+        self._commit("all", rows, token)
 
     def compact(self) -> None:
         """Fold the live commits into one, so that readers open fewer files."""
-        if len(self.live_folders()) > 1:
-            self._commit("all", None, lambda number: self._stored_rows().hint("rebalance"))
+        folders = self.live_folders()
+        if len(folders) > 1:
+            self.replace(self._current(folders).hint("rebalance"))
 
-    def _stored_rows(self) -> DataFrame:
-        return self.read()
+    def _current(self, folders: list[str]) -> DataFrame:
+        return self._scan(folders)
 
     def _scan(self, folders: list[str]) -> DataFrame:
         reader = self.spark.read.schema(self._schema).format(self._format)
         return reader.load([literal(folder) for folder in folders])
 
-    def _commit(self, kind: str, token: str | None, rows: Callable[[int], DataFrame]) -> None:
-        if token is not None and self.folder.last_name(f"commit=*-{token}"):
+    def _commit(self, kind: str, rows: DataFrame, token: str | None) -> None:
+        if token is not None and self.folder.last_name(f"commit=*-{kind}-{literal(token)}"):
             return
         last = self.folder.last_name("commit=*")
         number = int(last.removeprefix("commit=").partition("-")[0]) + 1 if last else 0
         staged = self.folder.staging_name()
-        self._write(rows(number).selectExpr(*self._schema.names), self.folder / staged)
+        self._write(self._complete(rows, number).selectExpr(*self._schema.names), staged)
         self.folder.publish(staged, f"commit={number:010d}-{kind}-{token or uuid.uuid4().hex}")
 
-    def _write(self, rows: DataFrame, path: str) -> None:
-        rows.write.format(self._format).save(path)
+    def _complete(self, rows: DataFrame, number: int) -> DataFrame:
+        """The rows as the commit of this number stores them."""
+        return rows
+
+    def _write(self, rows: DataFrame, name: str) -> None:
+        rows.write.format(self._format).save(self.folder / name)
 
 
 class KeyedTable(Table):
-    """A table with one row per key, in which the row with the greatest version wins.
+    """A table with one row per key, in which every append is an upsert.
+
+    The keys within one write must be distinct. Across writes the greatest ``version`` wins. Rows
+    may bring their own, and those of one key that share it must then be copies. Otherwise it is
+    the commit's number, so that the later write wins.
 
     An upsert costs only as much as its own rows. Versions are resolved on reading, and by
     :meth:`compact`.
@@ -100,31 +112,17 @@ class KeyedTable(Table):
 
     def read_versioned(self) -> DataFrame:
         """The current row of each key, with its ``version``."""
-        folders = self.live_folders()
-        rows = self._scan(folders)
-        return latest_per_key(rows, self.keys, VERSION) if len(folders) > 1 else rows
+        return self._current(self.live_folders())
 
     def history(self) -> DataFrame:
         """All versions written since the table was last replaced or compacted."""
         return self._scan(self.live_folders())
 
-    def append(self, rows: DataFrame, token: str | None = None) -> None:
-        """Upsert rows whose keys are distinct.
-
-        Rows may bring their own ``version``; rows of one key that share it must be copies.
-        Otherwise it is the commit's number, so that the later write wins.
-        """
-        self._commit("add", token, lambda number: self._versioned(rows, number))
-
-    def replace(self, rows: DataFrame, token: str | None = None) -> None:
-        """Make these rows, whose keys are distinct, the whole table."""
-        self._commit("all", token, lambda number: self._versioned(rows, number))
-
-    def _stored_rows(self) -> DataFrame:
-        return self.read_versioned()
+    def _current(self, folders: list[str]) -> DataFrame:
+        rows = self._scan(folders)
+        return latest_per_key(rows, self.keys, VERSION) if len(folders) > 1 else rows
 
-    @staticmethod
-    def _versioned(rows: DataFrame, number: int) -> DataFrame:
+    def _complete(self, rows: DataFrame, number: int) -> DataFrame:
         return rows if VERSION in rows.columns else rows.withColumn(VERSION, F.expr(f"{number}L"))
 
 

@@ -6,7 +6,7 @@ in front of the next batch, these rows restore both the figures and the watermar
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark import schemas
@@ -79,6 +79,21 @@ def settle_marked(batch: Batch, marked: DataFrame) -> Settled:
     return Settled(merged.where("NOT is_late"), _late_readings(merged))
 
 
+def settle_with_history(batch: Batch, windows: Windows) -> DataFrame:
+    """Each sensor's window partials, for jobs that carry some closed windows on as well.
+
+    ``open_ms`` is the start of the sensor's open window, and ``was_open_ms`` that of the one that
+    was open before this batch, if any. What lies between them has closed in this batch.
+    """
+    marked = mark_late_per_sensor(as_partials(batch, batch.rows), windows)
+    merged = batch.keep(merge_windows(marked.where("NOT is_late"), by_sensor=True))
+    sensor = Window.partitionBy("sensor_id")
+    carried_ms = F.when(F.col("arrival_seq") <= F.lit(batch.before.arrival_seq), F.col("window_ms"))
+    return merged.withColumns(
+        {"open_ms": F.max("window_ms").over(sensor), "was_open_ms": F.max(carried_ms).over(sensor)}
+    )
+
+
 def _merge(marked: DataFrame, *keys: str) -> DataFrame:
     return marked.groupBy(*map(F.expr, keys), "window_ms", "is_closed").agg(
         F.expr("min(arrival_seq) AS arrival_seq"), F.expr("max(ts_ms) AS ts_ms"), *figures.merge()

@@ -9,7 +9,14 @@ from tidemark.functions.time import DAY_MS, floor_to
 from tidemark.operators.latest import latest_per_key
 from tidemark.operators.lookup import look_up
 from tidemark.operators.partials import merge_days
-from tidemark.sinks.tables import VERSION, KeyedTable, Table, write_together
+from tidemark.sinks.tables import (
+    VERSION,
+    KeyedTable,
+    Table,
+    late_table,
+    statistics_table,
+    write_together,
+)
 from tidemark.streaming.job import StreamJob
 
 
@@ -33,6 +40,16 @@ class UpsertStream(StreamJob):
         self.table.append(latest_per_key(versioned, self.table.keys, VERSION))
 
 
+def statistics_upserts(spark: SparkSession, path: str) -> UpsertStream:
+    """Keeps a statistics table current from inserts, the latest per key winning."""
+    return UpsertStream(statistics_table(spark, path))
+
+
+def late_upserts(spark: SparkSession, path: str) -> UpsertStream:
+    """Keeps a late table current from inserts, the latest per key winning."""
+    return UpsertStream(late_table(spark, path))
+
+
 class DailyTotals(StreamJob):
     """Keeps the table ``daily`` current from uploaded accumulators, however late they come.
 

@@ -16,6 +16,7 @@ from tidemark.streaming.open_windows import (
     as_partials,
     settle_marked,
     settle_queue,
+    settle_with_history,
     to_carry,
 )
 from tidemark.streaming.ordered import Batch, OrderedJob
@@ -187,24 +188,15 @@ class SlidingSpans(OrderedJob):
         self.statistics = Table(spark, f"{self.output}/statistics", schema)
 
     def advance(self, batch: Batch) -> DataFrame:
-        marked = mark_late_per_sensor(as_partials(batch, batch.rows), self.windows)
+        windows = settle_with_history(batch, self.windows)
         step_ms, span_ms = self.windows.length_ms, self.span_ms
-        windows = (
-            settle_marked(batch, marked.where("NOT is_late"))
-            .windows.withColumn("known", F.expr("arrival_seq") <= F.lit(batch.before.arrival_seq))
-            .selectExpr(
-                "*",
-                "max(window_ms) OVER (PARTITION BY sensor_id) AS due_ms",
-                "max(IF(known, window_ms, NULL)) OVER (PARTITION BY sensor_id) AS emitted_ms",
-            )
-        )
         span_ends = f"sequence(window_ms + {step_ms}, window_ms + {span_ms}, {step_ms}L)"
         spans = (
             windows.selectExpr("*", f"explode({span_ends}) AS end_ms")
-            .where("end_ms <= due_ms AND (emitted_ms IS NULL OR end_ms > emitted_ms)")
+            .where("end_ms <= open_ms AND (was_open_ms IS NULL OR end_ms > was_open_ms)")
             .groupBy("sensor_id", F.expr(f"timestamp_millis(end_ms - {span_ms}) AS span_start"))
             .agg(*figures.merge())
             .select("sensor_id", "span_start", "n", *figures.finalize())
         )
         batch.emit(self.statistics, spans)
-        return to_carry(windows.where(f"window_ms + {span_ms} > due_ms"))
+        return to_carry(windows.where(f"window_ms + {span_ms} > open_ms"))

@@ -97,11 +97,12 @@ def land(folder: Path, *files: pa.Table) -> None:
 
 @contextmanager
 def lowered_limits(spark: SparkSession, slice_rows: int = 150) -> Iterator[None]:
-    """Limits so low that groups are split and nothing is small enough to broadcast."""
+    """Limits so low that groups are split, streams take several batches and lookups shuffle."""
     lowered = {
         limits.BROADCAST_ROWS: 1,
         limits.MIN_SLICE_ROWS: 1,
         limits.MAX_SLICE_ROWS: slice_rows,
+        limits.BATCH_BYTES_PER_CORE: 32_000 // spark.sparkContext.defaultParallelism,
         limits.HISTOGRAM_VALUES: 20,
         limits.BLOCK_SENSORS: 2,
     }

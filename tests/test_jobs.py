@@ -23,12 +23,11 @@ from tidemark.jobs import condense, exports, migrate
 from tidemark.jobs.backfill import Backfill
 from tidemark.jobs.decode import decode
 from tidemark.jobs.incremental import IncrementalMerge
-from tidemark.jobs.publish import publish
+from tidemark.jobs.publish import PUBLISHED, publish
 from tidemark.jobs.retention import Retention
 from tidemark.operators import deadband
 from tidemark.operators.latest import stored_late, stored_statistics
 from tidemark.plans import catalogue, sql, tables
-from tidemark.sinks.queue import QueueFolder
 from tidemark.sinks.tables import late_table, statistics_table, text_log
 from tidemark.sources.tables import read_path, read_table
 from tidemark.streaming.archive import MessageArchive
@@ -164,7 +163,7 @@ def test_a_rerun_publishes_no_message_twice(spark, run, tmp_path):
     land(tmp_path / "readings", arrow_table(GOLDEN[:4], schemas.READINGS))
     for _ in range(2):
         run("publish", tmp_path / "readings", tmp_path / "q", "--delayed-one-in=3", "--delay=4h")
-    assert rows_of(QueueFolder(spark, tmp_path / "q").read()) == [
+    assert rows_of(read_path(spark, tmp_path / "q", PUBLISHED)) == [
         (1, 1, 1, b"10 1704067200000", at(0)),
         (2, 2, 1, b"30 1704088799999", at(6) - 1),
         (3, 4, 1, b"20 1704078000000", at(3) + 4 * HOUR_MS),

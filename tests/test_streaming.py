@@ -29,7 +29,7 @@ from tidemark.operators.statistics import window_statistics
 from tidemark.plans import sql, streams
 from tidemark.plans.messages import REJECT_MESSAGES_SQL
 from tidemark.sinks.folder import Folder
-from tidemark.sources.tables import stream_folder
+from tidemark.sources.streams import replay_table, stream_folder
 from tidemark.streaming import windows
 from tidemark.streaming.anomalies import AnomalyScores
 from tidemark.streaming.archive import MessageArchive, ReadingLog
@@ -311,6 +311,14 @@ def test_resuming_with_other_windows_is_refused(spark, tmp_path):
         windows.QueueWindows(spark, tmp_path, HOUR_MS).process(frame(spark, GOLDEN[5:]), 1)
 
 
+def test_a_large_unordered_table_is_replayed_in_consecutive_batches(
+    spark, hostile_dir, tmp_path, low_limits
+):
+    job = LateSplit(spark, tmp_path).catch_up(replay_table(spark, hostile_dir, "readings"))
+    assert job.state.last_batch() >= 1
+    assert_outputs(job, ORDERED["late split"], hostile_dir)
+
+
 def test_a_running_job_picks_up_new_files(spark, tmp_path):
     feed = Feed(spark, tmp_path / "in", "readings")
     job = LateSplit(spark, tmp_path / "out")

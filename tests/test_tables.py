@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from tests.compare import rows_of
 from tests.support import frame
+from tidemark.scratch import pin, scratch_folder
 from tidemark.sinks.folder import Folder
-from tidemark.sinks.scratch import pin, scratch_folder
 from tidemark.sinks.tables import KeyedTable, Table, write_together
 from tidemark.sources.tables import read_path
 

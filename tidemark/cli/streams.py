@@ -17,7 +17,7 @@ from tidemark.cli.options import (
 )
 from tidemark.schemas import INPUT_TABLES
 from tidemark.sources.kafka import stream_kafka
-from tidemark.sources.tables import stream_folder
+from tidemark.sources.streams import stream_folder
 from tidemark.streaming import anomalies, archive, messages, readings, upserts, windows
 from tidemark.streaming.job import StreamJob
 

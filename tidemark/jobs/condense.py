@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from tidemark.operators import deadband, distributions
-from tidemark.sinks.scratch import pin
+from tidemark.scratch import pin
 from tidemark.sinks.tables import Table
 
 

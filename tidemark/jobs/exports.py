@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame
 
 from tidemark import schemas
 from tidemark.functions import lines
-from tidemark.functions.figures import FIGURE_COLUMNS
-from tidemark.functions.time import SIX_HOURS, Windows, day_label
+from tidemark.functions.time import SIX_HOURS, Windows
 from tidemark.operators.lateness import mark_late
-from tidemark.operators.statistics import daily_statistics
+from tidemark.operators.statistics import daily_records, daily_statistics
 from tidemark.sinks.tables import Table, text_log, write_together
 
 
@@ -32,12 +31,6 @@ def export_late_log(readings: DataFrame, output: str, windows: Windows = SIX_HOU
     return log
 
 
-def daily_records(statistics: DataFrame) -> DataFrame:
-    """Window statistics labelled with their day instead of their start, and not regrouped."""
-    day = day_label("unix_millis(window_start)").alias("day")
-    return statistics.select("sensor_id", day, *FIGURE_COLUMNS)
-
-
 def export_record_lines(statistics: DataFrame, late_epoch: DataFrame, output: str) -> DataFrame:
     """Write daily records and old-style late records to the text folders ``daily`` and ``late``.
 

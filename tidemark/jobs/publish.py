@@ -2,9 +2,13 @@
 
 from pyspark.sql import DataFrame
 
+from tidemark import schemas
 from tidemark.operators import messages, replay
+from tidemark.scratch import pin
 from tidemark.sinks.queue import QueueFolder
-from tidemark.sinks.scratch import pin
+
+# Messages, each with the place that its reading had in the recording.
+PUBLISHED = f"source_seq BIGINT, {schemas.MESSAGES}"
 
 
 def publish(
@@ -18,7 +22,7 @@ def publish(
     Messages are ordered by their delivery time, after those of earlier runs. A rerun finds its
     readings by ``source_seq`` and publishes nothing.
     """
-    queue = QueueFolder(readings.sparkSession, output)
+    queue = QueueFolder(readings.sparkSession, output, PUBLISHED)
     scheduled = replay.delay_delivery(readings, delayed_one_in, delay_ms)
     last_seq = 0
     if queue.exists():

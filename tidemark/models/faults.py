@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.time import HOUR_MS, floor_to, utc_date
 from tidemark.functions.values import NORMAL_MAX, NORMAL_MIN, clamp_to_normal
-from tidemark.sinks.scratch import pin
+from tidemark.scratch import pin
 
 # What a day is judged by, as aggregates over its hours.
 _SYMPTOMS = {

@@ -8,7 +8,7 @@ from tidemark.functions.values import clamp_to_normal
 from tidemark.models.regression import learn_correction
 from tidemark.operators.fleet import newest_arrival_day
 from tidemark.operators.statistics import normal_means, window_start
-from tidemark.sinks.scratch import pin
+from tidemark.scratch import pin
 
 # How many earlier days define a sensor's usual value at a time of day.
 _USUAL_DAYS = 14

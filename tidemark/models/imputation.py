@@ -8,7 +8,7 @@ from tidemark.functions.values import NORMAL_MAX, NORMAL_MIN, clamp_to_normal
 from tidemark.models.regression import learn_correction
 from tidemark.operators.lookup import look_up
 from tidemark.operators.statistics import normal_means
-from tidemark.sinks.scratch import pin
+from tidemark.scratch import pin
 
 _WINDOWS_PER_DAY = DAY_MS // WINDOW_MS
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.time import DAY_MS, HOUR_MS
 from tidemark.functions.values import is_normal
-from tidemark.sinks.scratch import pin
+from tidemark.scratch import pin
 
 _ATTEMPTS = 10
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tidemark import limits
 from tidemark.operators.lookup import look_up
-from tidemark.sinks.scratch import pin
+from tidemark.scratch import pin
 
 # Values strictly more than this many standard deviations from the mean are discarded.
 DEVIATIONS = 3

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.operators.lookup import look_up
-from tidemark.sinks.scratch import pin
+from tidemark.scratch import pin
 
 
 def smallest_connected(edges: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from tidemark import limits
 from tidemark.operators.components import smallest_connected
 from tidemark.operators.lookup import look_up
 from tidemark.operators.statistics import normal_means
-from tidemark.sinks.scratch import pin
+from tidemark.scratch import pin
 
 MIN_SHARED_WINDOWS = 8
 LINK_CORRELATION = 0.9

@@ -1,6 +1,6 @@
 """The series that a dashboard draws from the statistics and late tables."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.time import DAY_MS, WINDOW_MS, floor_to
@@ -39,7 +39,7 @@ def panels(statistics: DataFrame, late: DataFrame, length_ms: int = WINDOW_MS) -
     )
 
 
-def _period(instant: str, length_ms: int):
+def _period(instant: str, length_ms: int) -> Column:
     return F.timestamp_millis(floor_to(f"unix_millis({instant})", length_ms)).alias("ts")
 
 

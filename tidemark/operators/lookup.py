@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidemark import limits
 from tidemark.operators.slices import Slices
-from tidemark.sinks.scratch import pin
+from tidemark.scratch import pin
 
 
 def look_up(

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions import payload
 from tidemark.operators.lookup import look_up
-from tidemark.sinks.scratch import pin
+from tidemark.scratch import pin
 
 
 def parse(messages: DataFrame, quarantine: bool = False) -> DataFrame:

@@ -8,7 +8,7 @@ from tidemark.functions.time import DAY_MS, MINUTE_MS, WINDOW_MS, floor_to
 from tidemark.operators.quantiles import exact_percentiles
 from tidemark.operators.slices import SLICE, Fold, Frame, Slices
 from tidemark.operators.statistics import window_start
-from tidemark.sinks.scratch import pin
+from tidemark.scratch import pin
 
 # How often a sensor reports unless the registry says otherwise.
 DEFAULT_INTERVAL_MS = 15 * MINUTE_MS

@@ -56,6 +56,12 @@ def daily_statistics(marked: DataFrame) -> DataFrame:
     )
 
 
+def daily_records(statistics: DataFrame) -> DataFrame:
+    """Window statistics labelled with their day instead of their start, and not regrouped."""
+    day = day_label("unix_millis(window_start)").alias("day")
+    return statistics.select("sensor_id", day, *figures.FIGURE_COLUMNS)
+
+
 def running_statistics(partials: DataFrame) -> DataFrame:
     """For each partial, the figures of its window up to and including it, in arrival order."""
     folds = {

@@ -11,9 +11,10 @@ from tidemark.operators import messages, replay
 from tidemark.operators.lateness import mark_late
 from tidemark.operators.statistics import tag_sensor, window_statistics
 from tidemark.plans import sql
-from tidemark.sinks.scratch import scratch_folder
+from tidemark.scratch import scratch_folder
 from tidemark.sources.events import events_as_readings
-from tidemark.sources.tables import read_table, stream_folder
+from tidemark.sources.streams import stream_folder
+from tidemark.sources.tables import read_table
 from tidemark.streaming.messages import QueueJob
 
 

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from tidemark.models import anomalies, faults, forecast, imputation, profiles
 from tidemark.operators.lateness import mark_late_per_sensor
 from tidemark.operators.statistics import window_statistics
-from tidemark.sinks.scratch import scratch_folder
-from tidemark.sources.tables import read_table, stream_table
+from tidemark.scratch import scratch_folder
+from tidemark.sources.streams import replay_table
+from tidemark.sources.tables import read_table
 from tidemark.streaming.anomalies import AnomalyScores
 
 
@@ -37,7 +38,7 @@ def window_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The anomaly scores from a stream, each emitted in the batch that closes its window."""
     job = AnomalyScores(spark, scratch_folder(spark, "anomalies"))
-    return job.catch_up(stream_table(spark, data_dir, "readings")).scores.read()
+    return job.catch_up(replay_table(spark, data_dir, "readings")).scores.read()
 
 
 def impute_empty_windows(spark: SparkSession, data_dir: str) -> DataFrame:

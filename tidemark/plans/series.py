@@ -6,7 +6,7 @@ from tidemark.functions.time import WINDOW_MS
 from tidemark.jobs import condense
 from tidemark.operators import distributions, fleet, series
 from tidemark.plans import sql
-from tidemark.sinks.scratch import scratch_folder
+from tidemark.scratch import scratch_folder
 from tidemark.sources.tables import read_table
 
 

@@ -6,8 +6,8 @@ from tidemark.functions.figures import FIGURE_COLUMNS
 from tidemark.functions.time import DAY_MS, WINDOW_MS, Windows
 from tidemark.plans import sql
 from tidemark.plans.windows import RUNNING_STATS_SQL
-from tidemark.sinks.scratch import scratch_folder
-from tidemark.sources.tables import stream_table
+from tidemark.scratch import scratch_folder
+from tidemark.sources.streams import replay_table, stream_table
 from tidemark.streaming import windows
 from tidemark.streaming.archive import MessageArchive, ReadingLog
 from tidemark.streaming.messages import DailyJob, FleetJob, QueueJob
@@ -39,7 +39,7 @@ def _both_tables_sql(marked: str, sensor_id: str) -> str:
 def stream_queue_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main job's statistics and late tables, from one queue of raw messages."""
     job = QueueJob(spark, scratch_folder(spark, "queue-job"), quarantine=True)
-    return _both_tables(job.catch_up(stream_table(spark, data_dir, "messages")))
+    return _both_tables(job.catch_up(replay_table(spark, data_dir, "messages")))
 
 
 STREAM_QUEUE_JOB_SQL = _both_tables_sql(sql.marked(sql.DECODED), "1::BIGINT")
@@ -48,7 +48,7 @@ STREAM_QUEUE_JOB_SQL = _both_tables_sql(sql.marked(sql.DECODED), "1::BIGINT")
 def stream_fleet_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The statistics and late tables of every sensor, each under its own watermark."""
     job = FleetJob(spark, scratch_folder(spark, "fleet-job"), quarantine=True)
-    return _both_tables(job.catch_up(stream_table(spark, data_dir, "messages")))
+    return _both_tables(job.catch_up(replay_table(spark, data_dir, "messages")))
 
 
 STREAM_FLEET_JOB_SQL = _both_tables_sql(sql.marked(sql.DECODED, per_sensor=True), "sensor_id")
@@ -57,7 +57,7 @@ STREAM_FLEET_JOB_SQL = _both_tables_sql(sql.marked(sql.DECODED, per_sensor=True)
 def stream_daily_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily table, filled from the raw queue with whole UTC days as windows."""
     job = DailyJob(spark, scratch_folder(spark, "daily-job"), quarantine=True)
-    return job.catch_up(stream_table(spark, data_dir, "messages")).daily.read()
+    return job.catch_up(replay_table(spark, data_dir, "messages")).daily.read()
 
 
 STREAM_DAILY_JOB_SQL = f"""
@@ -126,7 +126,7 @@ STREAM_DAILY_TOTALS_SQL = f"""
 def stream_window_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each window's statistics, emitted once, with the arrival that closed it."""
     job = windows.QueueWindows(spark, scratch_folder(spark, "windows"))
-    return job.catch_up(stream_table(spark, data_dir, "readings")).statistics.read()
+    return job.catch_up(replay_table(spark, data_dir, "readings")).statistics.read()
 
 
 STREAM_WINDOW_STATS_SQL = f"""
@@ -143,7 +143,7 @@ STREAM_WINDOW_STATS_SQL = f"""
 def stream_late_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reading with the output that it was routed to: on time or late."""
     job = LateSplit(spark, scratch_folder(spark, "late-split"))
-    job.catch_up(stream_table(spark, data_dir, "readings"))
+    job.catch_up(replay_table(spark, data_dir, "readings"))
     on_time = job.on_time.read().selectExpr("*", "'on_time' AS route")
     return on_time.union(job.late.read().selectExpr("*", "'late' AS route"))
 
@@ -157,7 +157,7 @@ STREAM_LATE_SPLIT_SQL = f"""
 def stream_running_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running figures of each window, emitted reading by reading when it closes."""
     job = RunningFigures(spark, scratch_folder(spark, "running"))
-    return job.catch_up(stream_table(spark, data_dir, "readings")).figures.read()
+    return job.catch_up(replay_table(spark, data_dir, "readings")).figures.read()
 
 
 STREAM_RUNNING_STATS_SQL = f"SELECT * EXCLUDE (n) FROM ({RUNNING_STATS_SQL})"
@@ -166,7 +166,7 @@ STREAM_RUNNING_STATS_SQL = f"SELECT * EXCLUDE (n) FROM ({RUNNING_STATS_SQL})"
 def stream_grace_window_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Statistics per sensor with windows kept open six more hours for delayed readings."""
     job = windows.GraceWindows(spark, scratch_folder(spark, "grace"), Windows(grace_ms=WINDOW_MS))
-    return job.catch_up(stream_table(spark, data_dir, "readings")).statistics.read()
+    return job.catch_up(replay_table(spark, data_dir, "readings")).statistics.read()
 
 
 STREAM_GRACE_WINDOW_STATS_SQL = f"""
@@ -178,7 +178,7 @@ STREAM_GRACE_WINDOW_STATS_SQL = f"""
 def stream_clock_guard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Window statistics that survive bad clocks, as future stamps are quarantined first."""
     job = windows.GuardedWindows(spark, scratch_folder(spark, "clock-guard"))
-    return job.catch_up(stream_table(spark, data_dir, "readings")).statistics.read()
+    return job.catch_up(replay_table(spark, data_dir, "readings")).statistics.read()
 
 
 STREAM_CLOCK_GUARD_SQL = f"""
@@ -193,7 +193,7 @@ STREAM_CLOCK_GUARD_SQL = f"""
 def stream_idle_timeout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Statistics per sensor, where a quiet sensor's window times out six hours after its end."""
     job = windows.TimedOutWindows(spark, scratch_folder(spark, "idle-timeout"))
-    return job.catch_up(stream_table(spark, data_dir, "readings")).statistics.read()
+    return job.catch_up(replay_table(spark, data_dir, "readings")).statistics.read()
 
 
 STREAM_IDLE_TIMEOUT_SQL = f"""
@@ -213,7 +213,7 @@ STREAM_IDLE_TIMEOUT_SQL = f"""
 def stream_dedup_window_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Statistics per sensor in which a re-sent reading counts once, with its last value."""
     job = windows.DeduplicatedWindows(spark, scratch_folder(spark, "deduplicated"))
-    return job.catch_up(stream_table(spark, data_dir, "readings")).statistics.read()
+    return job.catch_up(replay_table(spark, data_dir, "readings")).statistics.read()
 
 
 STREAM_DEDUP_WINDOW_STATS_SQL = f"""
@@ -229,7 +229,7 @@ STREAM_DEDUP_WINDOW_STATS_SQL = f"""
 def stream_sliding_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sensor's statistics over 24 hours, renewed every six."""
     job = windows.SlidingSpans(spark, scratch_folder(spark, "sliding"))
-    return job.catch_up(stream_table(spark, data_dir, "readings")).statistics.read()
+    return job.catch_up(replay_table(spark, data_dir, "readings")).statistics.read()
 
 
 STREAM_SLIDING_STATS_SQL = f"""
@@ -244,7 +244,7 @@ STREAM_SLIDING_STATS_SQL = f"""
 def stream_range_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert for each time that a sensor left the range 0 to 99, and when it cleared."""
     job = RangeAlerts(spark, scratch_folder(spark, "alerts"))
-    return job.catch_up(stream_table(spark, data_dir, "readings")).alerts.read()
+    return job.catch_up(replay_table(spark, data_dir, "readings")).alerts.read()
 
 
 STREAM_RANGE_ALERTS_SQL = """

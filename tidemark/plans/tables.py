@@ -9,9 +9,9 @@ from tidemark.jobs.incremental import IncrementalMerge
 from tidemark.jobs.retention import Retention
 from tidemark.operators import dashboard, partials, quality, series
 from tidemark.operators.latest import stored_late, stored_statistics
-from tidemark.operators.statistics import tag_sensor
+from tidemark.operators.statistics import daily_records, tag_sensor
 from tidemark.plans import sql
-from tidemark.sinks.scratch import scratch_folder
+from tidemark.scratch import scratch_folder
 from tidemark.sinks.tables import late_table
 from tidemark.sources.tables import read_table
 
@@ -96,7 +96,7 @@ SITE_ROLLUP_SQL = f"""
 
 def daily_record(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored window statistics in the layout of the daily table, not regrouped."""
-    return exports.daily_records(_statistics(spark, data_dir))
+    return daily_records(_statistics(spark, data_dir))
 
 
 DAILY_RECORD_SQL = f"""

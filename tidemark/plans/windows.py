@@ -14,7 +14,7 @@ from tidemark.operators import statistics
 from tidemark.operators.lateness import COUNTED, mark_late, mark_late_per_sensor
 from tidemark.operators.statistics import window_start, window_statistics, with_event_time
 from tidemark.plans import sql
-from tidemark.sinks.scratch import scratch_folder
+from tidemark.scratch import scratch_folder
 from tidemark.sources.tables import read_table
 
 

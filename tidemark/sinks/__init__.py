@@ -1 +1 @@
-"""Tables, queue folders and scratch space on a shared file system."""
+"""Output tables and queue folders on a shared file system."""

@@ -31,6 +31,10 @@ class Folder:
         """Whether the folder holds this entry."""
         return self._fs.exists(self._entry(name))
 
+    def size(self, name: str) -> int:
+        """The bytes in an entry and everything below it."""
+        return self._fs.getContentSummary(self._entry(name)).getLength()
+
     def names(self, pattern: str) -> list[str]:
         """The names of the entries that match a glob pattern, sorted."""
         return [status.getPath().getName() for status in self._glob(pattern)]

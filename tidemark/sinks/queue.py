@@ -1,24 +1,20 @@
-"""A folder of messages that a file stream consumes in arrival order."""
+"""A folder that a file stream consumes in arrival order."""
 
 import time
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from tidemark import schemas
 from tidemark.sinks.folder import Folder
 from tidemark.sinks.tables import Table
 
 
 class QueueFolder(Table):
-    """Published messages, each with the ``source_seq`` of the row it was made from.
+    """A table whose appended rows are partitioned into consecutive ranges of ``arrival_seq``.
 
-    Appended rows must be partitioned into consecutive ranges of ``arrival_seq``. A file stream
-    takes the oldest file first, so each file is dated after the one before it.
+    A file stream takes the oldest file first, so each partition's file is dated after the one
+    before it.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        super().__init__(spark, path, f"source_seq BIGINT, {schemas.MESSAGES}")
-
     def _write(self, rows: DataFrame, name: str) -> None:
         staged = Folder(self.spark, self.folder / name)
         rows.write.option("maxRecordsPerFile", 0).parquet(staged.path)

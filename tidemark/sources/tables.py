@@ -1,9 +1,8 @@
-"""Input tables, read as stored data or as streams, always with a declared schema."""
+"""Stored input tables, always read with a declared schema."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.schemas import INPUT_TABLES
-from tidemark.sinks.folder import literal
 from tidemark.sinks.tables import Table
 
 
@@ -13,27 +12,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_path(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Plain Parquet at ``path``, or the current rows of a table that a job keeps there."""
+    """Plain Parquet at ``path``, or the current rows of an unkeyed table that a job keeps there."""
     table = Table(spark, path, schema)
     return table.read() if table.exists() else spark.read.schema(schema).parquet(path)
-
-
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table ``<data_dir>/<name>.parquet`` as a stream.
-
-    The files of a stored table are in no particular order, so each trigger takes all that
-    are new.
-    """
-    # A file stream refuses a single file as its path, but accepts a pattern that matches it.
-    pattern = f"{literal(data_dir)}/{{{name}.parquet}}"
-    return spark.readStream.schema(INPUT_TABLES[name]).parquet(pattern)
-
-
-def stream_folder(
-    spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """The Parquet files that land in or below a folder, as a stream, oldest file first."""
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)

@@ -1,11 +1,34 @@
 """What all streaming jobs share: an output folder, a checkpoint in it, and a trigger."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+# Holds on to rows that several outputs read, so that they are computed once.
+Keep = Callable[[DataFrame], DataFrame]
+
+
+@contextmanager
+def caching(batch_session: SparkSession) -> Iterator[Keep]:
+    """Cache rows for the length of one micro-batch, in the stream's private session.
+
+    They live too briefly to repay compression. Their partitions become output files, so adaptive
+    execution may merge them.
+    """
+    batch_session.conf.set("spark.sql.inMemoryColumnarStorage.compressed", "false")
+    batch_session.conf.set("spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "true")
+    with ExitStack() as cached:
+
+        def cache(rows: DataFrame) -> DataFrame:
+            cached.callback(rows.unpersist)
+            return rows.persist()
+
+        yield cache
+
 
 class StreamJob(ABC):
     """A stream that keeps its tables and its checkpoint in one folder.

@@ -8,29 +8,18 @@ failure repeats it exactly; tables skip the writes that they already have.
 
 from abc import abstractmethod
 from collections.abc import Callable
-from contextlib import ExitStack
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tidemark.scratch import pin
 from tidemark.sinks.folder import Folder
-from tidemark.sinks.scratch import pin
 from tidemark.sinks.tables import Table, write_together
-from tidemark.streaming.job import StreamJob
+from tidemark.streaming.job import Keep, StreamJob, caching
 from tidemark.streaming.state import Progress, State
 
-# Set on the stream's private session: a cached batch lives too briefly to repay compression,
-# and adaptive execution should size its partitions, which become output files.
-_BATCH_SETTINGS = {
-    "spark.sql.inMemoryColumnarStorage.compressed": "false",
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
-}
-
-# Holds on to rows that several outputs read, so that they are computed once.
-Keep = Callable[[DataFrame], DataFrame]
-
 
 class ArrivalOrderError(ValueError):
     """A batch holds a row that should have come in an earlier one."""
@@ -99,15 +88,7 @@ class OrderedJob(StreamJob):
         self.state.commit(staged, batch_id)
 
     def _process_micro_batch(self, rows: DataFrame, batch_id: int) -> None:
-        """Read the source once, and leave nothing cached behind."""
-        for key, value in _BATCH_SETTINGS.items():
-            rows.sparkSession.conf.set(key, value)
-        with ExitStack() as cached:
-
-            def cache(frame: DataFrame) -> DataFrame:
-                cached.callback(frame.unpersist)
-                return frame.persist()
-
+        with caching(rows.sparkSession) as cache:
             self.process(cache(rows), batch_id, cache)
 
 

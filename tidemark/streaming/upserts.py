@@ -17,7 +17,7 @@ from tidemark.sinks.tables import (
     statistics_table,
     write_together,
 )
-from tidemark.streaming.job import StreamJob
+from tidemark.streaming.job import StreamJob, caching
 
 
 class UpsertStream(StreamJob):
@@ -66,16 +66,16 @@ class DailyTotals(StreamJob):
         self.ledger = Table(spark, f"{self.output}/ledger", uploads)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return stream.writeStream.foreachBatch(lambda partials, batch_id: self.process(partials))
+        return stream.writeStream.foreachBatch(lambda partials, batch_id: self._revise(partials))
 
-    def process(self, partials: DataFrame) -> None:
+    def _revise(self, partials: DataFrame) -> None:
         """Revise the days that one batch of uploads touches."""
         day_ms = floor_to("unix_millis(window_start)", DAY_MS)
-        uploads = partials.where("n >= 1").withColumn("day_ms", day_ms)
-        revised = merge_days(self._with_earlier(uploads))
-        write_together(
-            self.spark, [lambda: self.daily.append(revised), lambda: self.ledger.append(uploads)]
-        )
+        with caching(partials.sparkSession) as cache:
+            uploads = cache(partials.where("n >= 1").withColumn("day_ms", day_ms))
+            revised = merge_days(self._with_earlier(uploads))
+            writes = [lambda: self.daily.append(revised), lambda: self.ledger.append(uploads)]
+            write_together(self.spark, writes)
 
     def _with_earlier(self, uploads: DataFrame) -> DataFrame:
         """Add the ledger's uploads for the same sensors and days."""

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, rows_of, run_sql
 from tests.support import GOLDEN, frame
-from tidemark.functions.time import DAY_MS, HOUR_MS, WINDOW_MS
+from tidemark.functions.time import DAY_MS, HOUR_MS, WINDOW_MS, utc_date
 from tidemark.models import anomalies, faults, forecast, imputation, profiles
 from tidemark.plans import models, sql
 from tidemark.schemas import INPUT_TABLES
@@ -110,12 +110,17 @@ def test_every_sensor_day_has_its_latest_verdict_and_a_score(spark, data_dir):
     assert all(0 <= row[4] <= 1 for row in result)
 
 
-def test_scores_rank_held_out_faulty_days_above_sound_ones(spark, large_dir):
-    judged = models.classify_faulty_days(spark, large_dir).where("held_out AND label IS NOT NULL")
-    label, score = np.array(rows_of(judged.select("label", "score"))).T
+def share_ranked_rightly(labels_and_scores):
+    """The area under the ROC curve."""
+    label, score = np.array(rows_of(labels_and_scores)).T
     faulty, sound = score[label == 1], score[label == 0]
     assert min(len(faulty), len(sound)) >= 30
-    assert (faulty[:, None] > sound).mean() > 0.88
+    return (faulty[:, None] > sound).mean()
+
+
+def test_scores_rank_held_out_faulty_days_above_sound_ones(spark, large_dir):
+    judged = models.classify_faulty_days(spark, large_dir).where("held_out AND label IS NOT NULL")
+    assert share_ranked_rightly(judged.select("label", "score")) > 0.88
 
 
 def test_scores_ignore_the_held_out_verdicts(spark, sample_dir):
@@ -181,6 +186,18 @@ def test_every_closed_window_gets_an_anomaly_score(spark, data_dir):
     assert all(0 <= row[6] < np.inf for row in result)
 
 
+def test_anomaly_scores_find_the_days_that_technicians_judged_faulty(spark, sample_dir):
+    worst = (
+        models.window_anomaly_scores(spark, sample_dir)
+        .where("cause IS NOT NULL")
+        .groupBy("sensor_id", utc_date("unix_millis(window_start)").alias("checked_on"))
+        .agg(F.max("score").alias("score"))
+    )
+    verdicts = read_table(spark, sample_dir, "inspections").where("faulty IS NOT NULL")
+    judged = worst.join(verdicts, ["sensor_id", "checked_on"])
+    assert share_ranked_rightly(judged.select("faulty", "score")) > 0.8
+
+
 @pytest.fixture
 def planted(spark):
     """Twenty days of a noisy daily cycle, with one anomaly of each kind."""

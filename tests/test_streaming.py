@@ -34,6 +34,7 @@ from tidemark.streaming import windows
 from tidemark.streaming.anomalies import AnomalyScores
 from tidemark.streaming.archive import MessageArchive, ReadingLog
 from tidemark.streaming.messages import DailyJob, FleetJob, QueueJob
+from tidemark.streaming.ordered import ArrivalOrderError
 from tidemark.streaming.readings import LateSplit, RangeAlerts, RunningFigures
 from tidemark.streaming.upserts import DailyTotals, late_upserts, statistics_upserts
 
@@ -305,6 +306,13 @@ def test_a_malformed_message_stops_the_job_until_it_may_be_quarantined(spark, tm
     assert rows_of(lenient.rejects.read()) == [(12, 1, b"broken", "one_token")]
 
 
+def test_new_rows_under_an_old_batch_number_are_not_skipped_silently(spark, tmp_path):
+    job = LateSplit(spark, tmp_path)
+    job.process(frame(spark, GOLDEN[:5]), 0)
+    with pytest.raises(ArrivalOrderError, match="checkpoint reset"):
+        job.process(frame(spark, GOLDEN[5:]), 0)
+
+
 def test_resuming_with_other_windows_is_refused(spark, tmp_path):
     windows.QueueWindows(spark, tmp_path).process(frame(spark, GOLDEN[:5]), 0)
     with pytest.raises(ValueError, match="was built by"):

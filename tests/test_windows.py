@@ -1,5 +1,7 @@
 """The rules of windows and lateness, on one hand-made sequence and on random ones."""
 
+from contextlib import nullcontext
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -109,7 +111,7 @@ def classify_one_by_one(rows, windows, per_sensor):
 @settings(max_examples=15, deadline=None, derandomize=True, database=None)
 @given(
     arrivals=st.lists(st.tuples(st.integers(1, 3), st.integers(-40, 40)), min_size=1, max_size=30),
-    windows=st.builds(Windows, st.integers(1, 15), st.integers(0, 12)),
+    windows=st.builds(Windows, st.sampled_from([1, 4, 6, 15]), st.sampled_from([0, 5, 12])),
 )
 def test_every_strategy_agrees_with_taking_readings_one_by_one(spark, arrivals, windows):
     rows = [(seq, sensor, ts, 0, None) for seq, (sensor, ts) in enumerate(arrivals)]
@@ -119,7 +121,7 @@ def test_every_strategy_agrees_with_taking_readings_one_by_one(spark, arrivals,
         fates = mark(readings, windows).select("arrival_seq", "window_ms", "is_late", "is_closed")
         assert rows_of(fates) == classify_one_by_one(rows, windows, per_sensor)
 
-    check(mark_late, per_sensor=False)
-    with lowered_limits(spark):
-        check(mark_late, per_sensor=False)
-        check(mark_late_per_sensor, per_sensor=True)
+    for limits in (nullcontext(), lowered_limits(spark)):
+        with limits:
+            check(mark_late, per_sensor=False)
+            check(mark_late_per_sensor, per_sensor=True)

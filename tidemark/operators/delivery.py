@@ -15,7 +15,12 @@ from tidemark.functions.time import (
     day_label,
     floor_to,
 )
-from tidemark.operators.lateness import flag_overdue, mark_late_per_sensor, trace_clock
+from tidemark.operators.lateness import (
+    flag_overdue,
+    mark_late_by_trace,
+    mark_late_per_sensor,
+    trace_clock,
+)
 from tidemark.operators.lookup import look_up
 from tidemark.operators.quantiles import exact_percentiles
 from tidemark.operators.slices import Fold, Frame
@@ -64,7 +69,7 @@ def corrected_windows(marked: DataFrame) -> DataFrame:
 def account_by_day(readings: DataFrame, windows: Windows = SIX_HOURS) -> DataFrame:
     """Per sensor and day, the fate of its readings under the sensor's own watermark."""
     return (
-        mark_late_per_sensor(readings, windows)
+        mark_late_by_trace(readings, windows, keys=("sensor_id",))
         .groupBy("sensor_id", floor_to("ts_ms", DAY_MS).alias("day"))
         .agg(
             F.expr("count(*) AS n"),

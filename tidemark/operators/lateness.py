@@ -5,7 +5,11 @@ has reached the window's end plus its grace period, and readings for it that arr
 are late. Spark's own watermark cannot express this: it moves only between micro-batches and
 drops late rows instead of returning them.
 
-Both ``mark_late`` functions add the same columns:
+Only the first arrival in each stretch of time can close a window, and aggregation finds those.
+While they fit the broadcast limit, every reading looks up the arrival that closed its window,
+and no reading is shuffled. Beyond it, the clock is traced row by row in parallel slices.
+
+The ``mark_late`` functions all add the same columns:
 
 * ``window_ms``: the start of the reading's window;
 * ``is_late``: the window had closed when the reading arrived;
@@ -17,7 +21,7 @@ from collections.abc import Mapping
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark import limits
@@ -36,8 +40,38 @@ def mark_late(readings: DataFrame, windows: Windows = SIX_HOURS) -> DataFrame:
 
 
 def mark_late_per_sensor(readings: DataFrame, windows: Windows = SIX_HOURS) -> DataFrame:
-    """Classify readings with a watermark for each sensor. Also adds ``earlier_max_ms``."""
-    return trace_clock(readings, keys=("sensor_id",)).withColumns(
+    """Classify readings with a watermark for each sensor.
+
+    The lookup has one row per sensor and window. A sketch counts them first, to within a few
+    percent and without a shuffle.
+    """
+    windowed = readings.withColumn("window_ms", windows.start())
+    (size,) = windowed.selectExpr("approx_count_distinct(xxhash64(sensor_id, window_ms))").first()
+    closes_on_borders = windows.grace_ms % windows.length_ms == 0
+    if size > limits.BROADCAST_ROWS.of(readings.sparkSession) or not closes_on_borders:
+        return mark_late_by_trace(readings, windows, keys=("sensor_id",))
+
+    late_enough = (
+        Window.partitionBy("sensor_id")
+        .orderBy(F.desc("window_ms"))
+        .rangeBetween(Window.unboundedPreceding, -windows.lifetime_ms)
+    )
+    closings = (
+        windowed.groupBy("sensor_id", "window_ms")
+        .agg(F.expr("min(arrival_seq) AS first_seq"))
+        .select("sensor_id", "window_ms", F.min("first_seq").over(late_enough).alias("closer"))
+    )
+    flags = {
+        "is_late": F.expr("coalesce(arrival_seq > closer, false)"),
+        "is_closed": F.expr("closer IS NOT NULL"),
+    }
+    marked = windowed.join(F.broadcast(closings), ["sensor_id", "window_ms"], "left")
+    return marked.withColumns(flags).drop("closer")
+
+
+def mark_late_by_trace(readings: DataFrame, windows: Windows, keys: tuple[str, ...]) -> DataFrame:
+    """Classify readings with a watermark per group, and keep the columns of :func:`trace_clock`."""
+    return trace_clock(readings, keys).withColumns(
         {
             "window_ms": windows.start(),
             "is_late": windows.closed_at(F.col("earlier_max_ms")),
@@ -69,12 +103,8 @@ def flag_overdue(
     """Add a flag per rule: an earlier arrival's ``clock`` had closed the reading's window.
 
     Also adds ``reached_ms``, a time at which exactly those windows are closed that the whole
-    input closes.
-
-    Only the first arrival in each stretch of time can close a window. These arrivals are found
-    by aggregation, and their number grows with the calendar, not with the readings. While they
-    fit the broadcast limit, every reading looks up the arrival that closed its window, and the
-    readings are never shuffled. Beyond it, the clock is traced row by row in parallel slices.
+    input closes. The lookup has one row per tick of time, so it grows with the calendar and not
+    with the readings.
     """
     spark = readings.sparkSession
     tick_ms = math.gcd(*(ms for rule in rules.values() for ms in (rule.length_ms, rule.grace_ms)))

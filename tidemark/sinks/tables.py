@@ -43,7 +43,7 @@ class Table:
 
     def live_folders(self) -> list[str]:
         """The paths of the commits that make up the table now. Older ones may be expired."""
-        base = self.folder.last_name("commit=*-all-*") or ""
+        base = self._base()
         return [self.folder / name for name in self.folder.names("commit=*") if name >= base]
 
     def read(self) -> DataFrame:
@@ -67,6 +67,16 @@ class Table:
         if len(folders) > 1:
             self.replace(self._current(folders).hint("rebalance"))
 
+    def withdraw_superseded(self) -> None:
+        """Remove the superseded commits that this very object wrote. No one may be reading them."""
+        base = self._base()
+        for name in self.folder.names("commit=*"):
+            if name < base:
+                self.folder.withdraw(name)
+
+    def _base(self) -> str:
+        return self.folder.last_name("commit=*-all-*") or ""
+
     def _current(self, folders: list[str]) -> DataFrame:
         return self._scan(folders)
 

@@ -22,7 +22,7 @@ from tidemark.streaming.state import Progress, State
 
 
 class ArrivalOrderError(ValueError):
-    """A batch holds a row that should have come in an earlier one."""
+    """A batch does not continue where the last one ended."""
 
 
 @dataclass
@@ -75,13 +75,22 @@ class OrderedJob(StreamJob):
 
     def process(self, rows: DataFrame, batch_id: int, keep: Keep = pin) -> None:
         """Run one batch of prepared rows, unless it is complete already."""
-        if batch_id <= self.state.last_batch():
-            return
         spark = rows.sparkSession
-        before = self.state.progress(batch_id - 1)
-        after = _progress_after(rows, before)
+        done = self.state.last_batch()
+        before = self.state.progress(done)
+        first_seq, after = _extent(rows, before)
+        if batch_id <= done and after == before:
+            return
+        if batch_id != done + 1:
+            raise ArrivalOrderError(f"batch {batch_id} follows {done}: was the checkpoint reset?")
+        if None not in (first_seq, before.arrival_seq) and first_seq <= before.arrival_seq:
+            raise ArrivalOrderError(
+                f"batch goes back in arrival order: it holds arrival {first_seq}, "
+                f"but arrival {before.arrival_seq} has been processed"
+            )
+
         token = f"batch{batch_id}-to{after.arrival_seq}"
-        batch = Batch(rows, self.state.rows(spark, batch_id - 1), before, after, token, keep)
+        batch = Batch(rows, self.state.rows(spark, done), before, after, token, keep)
         carried = self.advance(batch)
         staged = Folder.staging_name()
         write_together(spark, [*batch.writes, lambda: self.state.stage(staged, carried, after)])
@@ -92,12 +101,8 @@ class OrderedJob(StreamJob):
             self.process(cache(rows), batch_id, cache)
 
 
-def _progress_after(rows: DataFrame, before: Progress) -> Progress:
+def _extent(rows: DataFrame, before: Progress) -> tuple[int | None, Progress]:
+    """The batch's first arrival, and the progress once it is processed."""
     reached = [F.greatest(F.max(name), F.lit(so_far)) for name, so_far in asdict(before).items()]
     first_seq, *greatest = rows.agg(F.min("arrival_seq"), *reached).first()
-    if None not in (first_seq, before.arrival_seq) and first_seq <= before.arrival_seq:
-        raise ArrivalOrderError(
-            f"batch goes back in arrival order: it holds arrival {first_seq}, "
-            f"but arrival {before.arrival_seq} has been processed"
-        )
-    return Progress(*greatest)
+    return first_seq, Progress(*greatest)

@@ -55,7 +55,7 @@ class RunningFigures(OrderedJob):
         if open_ms == self._window_of(batch.before.ts_ms):
             batch.emit(self._waiting, rows)
         else:
-            batch.writes.append(lambda: self._release(batch.keep(rows), open_ms, batch.token))
+            batch.writes.append(lambda: self._release(rows, open_ms, batch.token))
         return to_carry(merge_windows(on_time.where("NOT is_closed"), by_sensor=False))
 
     def _release(self, rows: DataFrame, open_ms: int, token: str) -> None:
@@ -64,6 +64,7 @@ class RunningFigures(OrderedJob):
         closed = rows.where(~is_open).drop("n").unionByName(self._waiting.read())
         self.figures.append(closed, token)
         self._waiting.replace(rows.where(is_open), token)
+        self._waiting.withdraw_superseded()
 
     def _window_of(self, ms: int | None) -> int | None:
         return None if ms is None else ms - ms % self.windows.length_ms

@@ -115,17 +115,26 @@ def _per_tile(
     )
 
 
-def _compare(tile: pa.Table, min_windows: int) -> pa.Table:
-    """Correlate the pairs of sensors that belong to this tile and share enough windows."""
-    tile = tile.sort_by("sensor_id")
+def _matrix_of_means(tile: pa.Table) -> np.ndarray:
+    """Sensors by windows, NaN where there is no mean. Windows of one sensor alone are left out."""
     series = tile["series"].combine_chunks()
     points = series.flatten()
-    windows, column = np.unique(points.field("window_ms").to_numpy(), return_inverse=True)
-    means = np.full((len(tile), len(windows)), np.nan)
-    means[series.value_parent_indices().to_numpy(), column] = points.field("mean").to_numpy()
+    windows, means = points.field("window_ms").to_numpy(), points.field("mean").to_numpy()
+    _, window, sharers = np.unique(windows, return_inverse=True, return_counts=True)
+    shared = sharers[window] > 1
+    column = np.cumsum(sharers > 1)[window] - 1
+    matrix = np.full((len(tile), np.count_nonzero(sharers > 1)), np.nan)
+    matrix[series.value_parent_indices().to_numpy()[shared], column[shared]] = means[shared]
+    return matrix
+
 
+def _compare(tile: pa.Table, min_windows: int) -> pa.Table:
+    """Correlate the pairs of sensors that belong to this tile and share enough windows."""
+    tile = tile.sort_by("sensor_id")
+    means = _matrix_of_means(tile)
     present = np.isfinite(means).astype(float)
-    centred = np.nan_to_num(means - np.nanmedian(means, axis=1, keepdims=True))
+    # Shifted by one of its own values, a constant series becomes exactly zero.
+    centred = np.nan_to_num(means - np.fmax.reduce(means, axis=1, keepdims=True, initial=-np.inf))
     shared = present @ present.T
     belongs = tile["block"].to_numpy()[:, None] == tile["other"].to_numpy()
     a, b = np.nonzero(np.triu(belongs & (shared >= min_windows), 1))

@@ -172,16 +172,14 @@ def blame_clock_jumps(
 ) -> DataFrame:
     """Readings stamped in the future, with the number that went late while each was newest.
 
-    Arrivals are grouped by the newest stamp in force once they are in. The first of such a
-    group is the reading that set this stamp.
+    Late readings are grouped by the newest stamp at their arrival, together with the reading
+    that set this stamp, which is the first of its group.
     """
     blamed = (
-        trace_clock(readings)
+        mark_late_by_trace(readings, windows, keys=())
+        .where("is_late OR earlier_max_ms IS NULL OR ts_ms > earlier_max_ms")
         .groupBy(F.greatest("ts_ms", "earlier_max_ms"))
-        .agg(
-            F.expr("min(arrival_seq) AS arrival_seq"),
-            F.count_if(windows.closed_at(F.col("earlier_max_ms"))).alias("blamed_n"),
-        )
+        .agg(F.expr("min(arrival_seq) AS arrival_seq"), F.expr("count_if(is_late) AS blamed_n"))
         .where("blamed_n > 0")
     )
     return (

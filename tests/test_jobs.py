@@ -109,6 +109,20 @@ def test_decoded_readings_feed_scheduled_merges(spark, run, queue, tmp_path):
     assert_same_rows(spark.read.parquet(str(tmp_path / "plain")), GOLDEN_STATISTICS)
 
 
+def test_the_dashboard_is_drawn_from_a_jobs_tables(spark, run, queue, tmp_path):
+    with pytest.raises(FileNotFoundError, match="no statistics table"):
+        run("dashboard", tmp_path / "out", tmp_path / "panels")
+    run("backfill", queue, tmp_path / "out")
+    run("dashboard", tmp_path / "out", tmp_path / "panels")
+    points = spark.read.parquet(str(tmp_path / "panels"))
+    assert rows_of(points.where("panel IN ('daily_sum', 'latest_avg', 'late_count')")) == [
+        (1, at(0), 1.0, "late_count"),
+        (1, at(0), 103.0, "daily_sum"),
+        (1, at(12), 1.0, "late_count"),
+        (1, at(18), -7.0, "latest_avg"),
+    ]
+
+
 def test_strict_decoding_fails_without_touching_the_table(spark, hostile_dir, tmp_path):
     table = decode(frame(spark, as_messages(GOLDEN), schemas.MESSAGES), tmp_path)
     with pytest.raises(Exception, match="malformed message"):
@@ -152,7 +166,9 @@ def test_where_runs_are_cut_and_whether_they_fail_changes_nothing(
 def test_published_files_are_dated_in_arrival_order(spark, hostile_dir, tmp_path, low_limits):
     readings = read_table(spark, hostile_dir, "readings")
     publish(readings.where("ts_ms < 0"), tmp_path)
-    publish(readings, tmp_path)
+    queue = publish(readings, tmp_path)
+    with pytest.raises(ValueError, match="only be appended"):
+        queue.compact()
     files = sorted(Path(tmp_path).rglob("*.parquet"), key=os.path.getmtime)
     assert len({round(os.path.getmtime(file), 3) for file in files}) == len(files) > 10
     seqs = [seq for file in files for seq in pq.read_table(file)["arrival_seq"].to_pylist()]

@@ -21,11 +21,12 @@ from tidemark.jobs.incremental import IncrementalMerge
 from tidemark.jobs.migrate import migrate_late
 from tidemark.jobs.publish import publish
 from tidemark.jobs.retention import KEEP_DAYS, Retention
+from tidemark.operators.dashboard import panels
 from tidemark.operators.latest import stored_late, stored_statistics
 from tidemark.operators.replay import DELAYED_ONE_IN
 from tidemark.plans import catalogue
 from tidemark.schemas import INPUT_TABLES
-from tidemark.sinks.tables import late_table, statistics_table
+from tidemark.sinks.tables import KeyedTable, late_table, statistics_table
 from tidemark.sources.tables import read_path
 
 _KEYED_TABLES = {"statistics": statistics_table, "late": late_table}
@@ -41,6 +42,13 @@ def _stored(spark: SparkSession, path: str, layout: str) -> DataFrame:
     return read_path(spark, path, INPUT_TABLES[layout])
 
 
+def _keyed(spark: SparkSession, kind: str, path: str) -> KeyedTable:
+    table = _KEYED_TABLES[kind](spark, path)
+    if not table.exists():
+        raise FileNotFoundError(f"there is no {kind} table at {path}")
+    return table
+
+
 def _backfill(spark: SparkSession, args: Namespace) -> None:
     """Rebuild the statistics and late tables from stored messages."""
     stored = _stored(spark, args.input, "messages")
@@ -80,14 +88,21 @@ def _migrate(spark: SparkSession, args: Namespace) -> None:
     migrate_late(old, late_table(spark, args.output), args.sensor_id)
 
 
+def _dashboard(spark: SparkSession, args: Namespace) -> None:
+    """Write the points of the dashboard panels, from the output folder of another job."""
+    statistics = _keyed(spark, "statistics", f"{args.input}/statistics").read()
+    late = _keyed(spark, "late", f"{args.input}/late").read()
+    panels(statistics, late, args.window).write.partitionBy("panel").parquet(args.output)
+
+
 def _export(spark: SparkSession, args: Namespace) -> None:
     """Write the current rows of a statistics or late table as plain Parquet."""
-    _KEYED_TABLES[args.kind](spark, args.input).read().write.parquet(args.output)
+    _keyed(spark, args.kind, args.input).read().write.parquet(args.output)
 
 
 def _compact(spark: SparkSession, args: Namespace) -> None:
     """Fold the commits of a statistics or late table into one."""
-    _KEYED_TABLES[args.kind](spark, args.table).compact()
+    _keyed(spark, args.kind, args.table).compact()
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:
@@ -133,6 +148,7 @@ COMMANDS = {
         _retention, *_PATHS, Option("--keep-days", "days to retain", type=int, default=KEEP_DAYS)
     ),
     "migrate": _command(_migrate, *_PATHS, SENSOR_ID),
+    "dashboard": _command(_dashboard, *_PATHS, WINDOW),
     "export": _command(_export, _KIND, *_PATHS),
     "compact": _command(_compact, _KIND, Option("table", "the table's folder")),
     "query": _command(

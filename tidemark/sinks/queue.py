@@ -15,6 +15,10 @@ class QueueFolder(Table):
     before it.
     """
 
+    def replace(self, rows: DataFrame, token: str | None = None) -> None:
+        """Refused, like compaction: a consumer would take the rewritten files for new rows."""
+        raise ValueError("a queue can only be appended to")
+
     def _write(self, rows: DataFrame, name: str) -> None:
         staged = Folder(self.spark, self.folder / name)
         rows.write.option("maxRecordsPerFile", 0).parquet(staged.path)

@@ -65,7 +65,7 @@ class Table:
         """Fold the live commits into one, so that readers open fewer files."""
         folders = self.live_folders()
         if len(folders) > 1:
-            self.replace(self._current(folders).hint("rebalance"))
+            self.replace(self._arrange(self._current(folders)))
 
     def withdraw_superseded(self) -> None:
         """Remove the superseded commits that this very object wrote. No one may be reading them."""
@@ -80,6 +80,9 @@ class Table:
     def _current(self, folders: list[str]) -> DataFrame:
         return self._scan(folders)
 
+    def _arrange(self, rows: DataFrame) -> DataFrame:
+        return rows.hint("rebalance")
+
     def _scan(self, folders: list[str]) -> DataFrame:
         reader = self.spark.read.schema(self._schema).format(self._format)
         return reader.load([literal(folder) for folder in folders])
@@ -132,6 +135,10 @@ class KeyedTable(Table):
         rows = self._scan(folders)
         return latest_per_key(rows, self.keys, VERSION) if len(folders) > 1 else rows
 
+    def _arrange(self, rows: DataFrame) -> DataFrame:
+        """In key order, so that a reader of one sensor skips nearly all files."""
+        return rows.orderBy(*self.keys)
+
     def _complete(self, rows: DataFrame, number: int) -> DataFrame:
         return rows if VERSION in rows.columns else rows.withColumn(VERSION, F.expr(f"{number}L"))
 

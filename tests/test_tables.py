@@ -1,11 +1,13 @@
 """File-backed tables: appends, upserts, retries and compaction."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import rows_of
 from tests.support import frame
-from tidemark.scratch import pin, scratch_folder
+from tidemark.scratch import pin, pin_as_table, scratch_folder
 from tidemark.sinks.folder import Folder
 from tidemark.sinks.tables import KeyedTable, Table, write_together
 from tidemark.sources.tables import read_path
@@ -102,3 +104,12 @@ def test_scratch_space_follows_the_session_setting(spark):
 def test_pinned_rows_are_not_recomputed(spark):
     rows = pin(spark.range(3).select(F.expr("java_method('java.lang.System', 'nanoTime')")))
     assert rows_of(rows) == rows_of(rows)
+
+
+def test_size_estimates_do_not_compound_in_a_loop(spark, capsys):
+    rows = spark.range(10, numPartitions=1)
+    for _ in range(4):
+        rows = pin_as_table(rows.join(rows, "id"))
+    rows.explain("cost")
+    assert re.search(r"sizeInBytes=[0-9.]+ (B|KiB)", capsys.readouterr().out)
+    assert rows.count() == 10

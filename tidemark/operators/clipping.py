@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tidemark import limits
 from tidemark.operators.lookup import look_up
-from tidemark.scratch import pin
+from tidemark.scratch import pin, pin_as_table
 
 # Values strictly more than this many standard deviations from the mean are discarded.
 DEVIATIONS = 3
@@ -18,6 +18,8 @@ DEVIATIONS = 3
 _BASELINE = (
     "rounds INT, kept_n BIGINT, min_value INT, max_value INT, avg_value DOUBLE, std_value DOUBLE"
 )
+
+# A sensor's count before any clipping. Once values have been discarded, ``all_n`` remembers it.
 _ALL_N = "coalesce(max(all_n), sum(copies)) AS n"
 
 
@@ -29,12 +31,10 @@ def clipped_baselines(readings: DataFrame) -> DataFrame:
     stable. All comparisons are made in whole numbers, so a value exactly on the limit stays.
     """
     limit = limits.HISTOGRAM_VALUES.of(readings.sparkSession)
-    histogram = readings.groupBy("sensor_id", "value").agg(
-        F.expr("count(*) AS copies"), F.expr("bigint(NULL) AS all_n")
-    )
+    counted = readings.groupBy("sensor_id", "value").agg(F.expr("count(*) AS copies"))
+    histogram = pin(counted.withColumn("all_n", F.expr("bigint(NULL)")))
     finished = []
     for passes in count():
-        histogram = pin(histogram)
         if histogram.groupBy("sensor_id").count().where(f"count > {limit}").isEmpty():
             return reduce(DataFrame.unionByName, finished, _clip_in_tasks(histogram, passes))
         wide = pin(_describe_wide(histogram, limit, passes))
@@ -42,9 +42,8 @@ def clipped_baselines(readings: DataFrame) -> DataFrame:
         bounds = wide.select("sensor_id", "n", "low", "high", "stable")
         bounded = look_up(histogram, bounds, spread_by="value")
         finished.append(_clip_in_tasks(bounded.where("stable IS NULL"), passes))
-        histogram = bounded.where("NOT stable AND value >= low AND value <= high").selectExpr(
-            "sensor_id", "value", "copies", "n AS all_n"
-        )
+        left = bounded.where("NOT stable AND value >= low AND value <= high")
+        histogram = pin_as_table(left.selectExpr("sensor_id", "value", "copies", "n AS all_n"))
 
 
 def _clip_in_tasks(histogram: DataFrame, earlier_passes: int) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.operators.lookup import look_up
-from tidemark.scratch import pin
+from tidemark.scratch import pin, pin_as_table
 
 
 def smallest_connected(edges: DataFrame) -> DataFrame:
@@ -47,4 +47,4 @@ def _rewire(edges: DataFrame, end: str, high: str, low: str) -> DataFrame:
     """Redraw each edge, knowing the ``smallest`` of the smaller neighbours of one of its ends."""
     smallest = edges.groupBy(F.col("high").alias(end)).agg(F.expr("min(low) AS smallest"))
     informed = look_up(edges, smallest, [end], spread_by="low" if end == "high" else "high")
-    return pin(informed.selectExpr(f"{high} AS high", f"{low} AS low").distinct())
+    return pin_as_table(informed.selectExpr(f"{high} AS high", f"{low} AS low").distinct())

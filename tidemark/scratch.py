@@ -21,6 +21,17 @@ def pin(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def pin_as_table(rows: DataFrame) -> DataFrame:
+    """Like :func:`pin`, for the state of a loop.
+
+    A checkpoint inherits its plan's size estimate, which each pass with a join would square until
+    planning stalls. A written table starts afresh from its true size.
+    """
+    path = scratch_folder(rows.sparkSession, "pass")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(_SETTING, None) or context.getCheckpointDir()

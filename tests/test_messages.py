@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 import struct
 import time
 from decimal import Decimal
@@ -35,7 +36,7 @@ MALFORMED = {
     b"": "empty",
     b"42": "one_token",
     b"42\t1000": "one_token",
-    "42 1000".encode(): "one_token",
+    "42\N{NO-BREAK SPACE}1000".encode(): "one_token",
     b" ": "bad_value",
     b" 42 1000": "bad_value",
     b"\n42 1000": "bad_value",
@@ -76,6 +77,30 @@ def test_malformed_payloads_are_kept_with_their_reason(spark):
     assert messages.decoded(parsed).count() == 0
 
 
+def decode_by_hand(payload):
+    def integer(token, low, high):
+        return re.fullmatch(rb"[+-]?[0-9]+", token) and low <= int(token) <= high
+
+    tokens = payload.split(b" ")
+    if len(tokens) < 2:
+        return None, None, "one_token" if payload else "empty"
+    if not integer(tokens[0], -(2**31), 2**31 - 1):
+        return None, None, "bad_value"
+    if not integer(tokens[1], EARLIEST_MS, LATEST_MS):
+        return None, None, "bad_time"
+    return int(tokens[0]), int(tokens[1]), None
+
+
+def test_random_bytes_are_judged_as_by_hand(spark):
+    rng = random.Random(10)
+    usual = [b" ", b" ", b"-", b"0", b"000000", b"7", b"2147483647", b"922337203685477580"] * 3
+    odd = [b"+", b".", b"\t", b"\n", b"\r", b"\x00", b"\x80", b"\xc0\xa0", b"\xe2", b"\xf0\x9f"]
+    payloads = [b"".join(rng.choices(usual + odd, k=rng.randrange(8))) for _ in range(20_000)]
+    parsed = messages.parse(queue(spark, payloads), quarantine=True)
+    expected = [(seq, *decode_by_hand(payload)) for seq, payload in enumerate(payloads)]
+    assert_same_rows(parsed.select("arrival_seq", "value", "ts_ms", "reason"), expected)
+
+
 def test_a_malformed_payload_fails_the_job_by_default(spark):
     readings = messages.decoded(messages.parse(queue(spark, [b"1 2", b"1 x"])))
     with pytest.raises(Exception, match="malformed message 1: bad_time"):

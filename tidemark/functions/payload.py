@@ -4,9 +4,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tidemark.functions.time import EARLIEST_MS, LATEST_MS
+from tidemark.functions.values import INT_MAX, INT_MIN
 
-# A cast alone would also accept surrounding white space.
-_INTEGER = r"\A[+-]?[0-9]++\z"
+# A sign, any leading zeros and at most 18 more digits, which always fit 64 bits. A cast alone
+# would accept surrounding white space, and is very slow to fail.
+_INTEGER = r"\A[+-]?(?=[0-9])0*+[0-9]{0,18}+\z"
 
 
 def encode(value: str = "value", ts_ms: str = "ts_ms") -> Column:
@@ -22,9 +24,9 @@ def token(number: int, payload: str = "payload") -> Column:
     return F.expr(f"substring_index(substring_index(string({payload}), ' ', {number}), ' ', -1)")
 
 
-def integer(text: str, data_type: str) -> Column:
-    """The text as a signed ASCII integer, or null if it is none or does not fit the type."""
-    return F.expr(f"IF({text} RLIKE r'{_INTEGER}', try_cast({text} AS {data_type}), NULL)")
+def integer(text: str) -> Column:
+    """The text as a signed ASCII integer, or null if it is none or is absurdly large."""
+    return F.expr(f"IF({text} RLIKE r'{_INTEGER}', try_cast({text} AS BIGINT), NULL)")
 
 
 def rejection(payload: str = "payload", value: str = "value", ts_ms: str = "ts_ms") -> Column:
@@ -33,7 +35,7 @@ def rejection(payload: str = "payload", value: str = "value", ts_ms: str = "ts_m
         f"""CASE
             WHEN {payload} IS NULL OR length({payload}) = 0 THEN 'empty'
             WHEN NOT contains(string({payload}), ' ') THEN 'one_token'
-            WHEN {value} IS NULL THEN 'bad_value'
+            WHEN {value} IS NULL OR {value} < {INT_MIN} OR {value} > {INT_MAX} THEN 'bad_value'
             WHEN {ts_ms} IS NULL OR {ts_ms} < {EARLIEST_MS} OR {ts_ms} > {LATEST_MS} THEN 'bad_time'
         END"""
     )

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from tidemark import limits
 from tidemark.functions.time import SIX_HOURS, Windows, floor_to
 from tidemark.operators.slices import Fold, Frame, running
+from tidemark.scratch import pin
 
 # The readings that enter a window's statistics.
 COUNTED = "is_closed AND NOT is_late"
@@ -104,7 +105,7 @@ def flag_overdue(
 
     Also adds ``reached_ms``, a time at which exactly those windows are closed that the whole
     input closes. The lookup has one row per tick of time, so it grows with the calendar and not
-    with the readings.
+    with the readings. Either way the result is cheap to read more than once.
     """
     spark = readings.sparkSession
     tick_ms = math.gcd(*(ms for rule in rules.values() for ms in (rule.length_ms, rule.grace_ms)))
@@ -118,7 +119,7 @@ def flag_overdue(
     )
     if len(firsts) > limit:
         flags = {name: rule.closed_at(F.col("earlier_max_ms")) for name, rule in rules.items()}
-        return trace_clock(readings, clock=clock).withColumns(flags)
+        return pin(trace_clock(readings, clock=clock).withColumns(flags))
 
     closings, reached_ms = _closing_arrivals(firsts, rules)
     flags = {name: F.expr(f"coalesce(arrival_seq > closer_{name}, false)") for name in rules}

@@ -16,8 +16,7 @@ def parse(messages: DataFrame, quarantine: bool = False) -> DataFrame:
     """
     tokens = {"value_token": payload.token(1), "time_token": payload.token(2)}
     numbers = F.struct(
-        payload.integer("value_token", "INT").alias("value"),
-        payload.integer("time_token", "BIGINT").alias("ts_ms"),
+        payload.integer("value_token").alias("value"), payload.integer("time_token").alias("ts_ms")
     )
     parsed = (
         messages.withColumns(tokens)
@@ -31,7 +30,7 @@ def parse(messages: DataFrame, quarantine: bool = False) -> DataFrame:
     return parsed.withColumns(
         {
             "payload": F.expr("IF(reason IS NULL, NULL, payload)"),
-            "value": F.expr("IF(reason IS NULL, value, NULL)"),
+            "value": F.expr("int(IF(reason IS NULL, value, NULL))"),
             "ts_ms": F.expr("IF(reason IS NULL, ts_ms, NULL)"),
         }
     )

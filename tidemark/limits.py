@@ -21,7 +21,7 @@ class Limit:
 
 
 # The most rows of a narrow lookup table that are broadcast. Larger ones are shuffled.
-BROADCAST_ROWS = Limit("spark.tidemark.maxBroadcastRows", 500_000)
+BROADCAST_ROWS = Limit("spark.tidemark.maxBroadcastRows", 1_000_000)
 
 # Ordered work is cut into one slice per core, kept within these sizes.
 MIN_SLICE_ROWS = Limit("spark.tidemark.minSliceRows", 20_000)

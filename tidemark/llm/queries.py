@@ -4,13 +4,18 @@ Each takes ``(spark, data_dir)``. Those that write files do so in a fresh folder
 ``spark.checkpoint.dir``, and report sizes and digests of what they read back.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm import (
+    decontamination,
     language,
     lengths,
     packing,
+    quality,
+    repeats,
+    secret_scan,
+    similarity,
     token_shards,
     warc,
 )
@@ -36,6 +41,12 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return spark.read.schema(_TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds half or more of a benchmark item, and the best-covered one."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    return decontamination.contamination(documents, read_corpus_table(spark, data_dir, "benchmark"))
+
+
 def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the pages and read them back: each one's payload size and digest, and its record."""
     folder = scratch_folder(spark, "warc")
@@ -65,6 +76,27 @@ def token_shard_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's secrets as ``kind:start:end``, with counts and a digest of the patterns'."""
+    scanned = secret_scan.scan_secrets(read_corpus_table(spark, data_dir, "documents"))
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        parts = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(parts, ",")
+
+    kinds = secret_scan.PATTERN_KINDS
+    return scanned.select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in kinds),
+        F.sha2(listed(of_kinds(*kinds)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+        (F.size("spans") - F.size(of_kinds(*kinds))).cast("long").alias("n_entropy"),
+    )
+
+
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack the documents into sequences of 1,024 tokens, and list the pieces."""
     return packed_pieces(read_corpus_table(spark, data_dir, "documents"))
@@ -85,6 +117,28 @@ def packed_pieces(documents: DataFrame) -> DataFrame:
     )
 
 
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class and links, at a Jaccard similarity of 0.8 on five-word shingles."""
+    return similarity.similarity_classes(read_corpus_table(spark, data_dir, "documents"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's measures and verdict, against references fitted on the whole corpus."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    return quality.judge(documents, quality.fit_references(documents)).select(
+        "doc_id",
+        "n_words",
+        "word_chars",
+        "n_symbols",
+        "n_dup_lines",
+        "n_repeat_words",
+        "base_failed",
+        "kept",
+        "class_distance",
+        "word_distance",
+    )
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict every document's language, having learned from the three quarters not held out."""
     documents = read_corpus_table(spark, data_dir, "documents")
@@ -95,6 +149,17 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses when later copies of 100-byte strings go, and what it keeps."""
+    return repeats.remove_repeats(read_corpus_table(spark, data_dir, "documents")).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "n_bytes - length(kept) AS n_removed",
+        "bigint(size(spans)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
 def token_length_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every encoded length of the documents, with what a context limit there would keep."""
     documents = read_corpus_table(spark, data_dir, "documents")

@@ -25,10 +25,10 @@ MAX_LANGUAGES = 512
 _WORD = r"[^\x20\x09-\x0D]+"
 _LETTERS = r"[\p{L}\p{M}]+"
 
-# Small and caseless letters, white space, capitals, digits, and the punctuation of sentences.
-# All other characters form a last class.
-_CHARACTER_CLASSES = (
-    r"\p{Ll}\p{Lo}\p{Lm}\p{M}",
+# The classes of characters: small and caseless letters; then white space, capitals, digits and
+# the punctuation of sentences; and last, all others.
+_SMALL_LETTERS = r"\p{Ll}\p{Lo}\p{Lm}\p{M}"
+_RARE_CLASSES = (
     r"\s\p{Z}",
     r"\p{Lu}\p{Lt}",
     r"\p{N}",
@@ -75,7 +75,7 @@ def fit_references(
     """
     texts = documents.select(F.expr("coalesce(string(lang), '') AS lang"), text_or_empty())
     steps = F.transform(_class_shares(F.col("text")), lambda share: F.round(share * _SHARE_STEPS))
-    medians = [F.median(F.col("steps")[i]) for i in range(len(_CHARACTER_CLASSES) + 1)]
+    medians = [F.median(F.col("steps")[i]) for i in range(len(_RARE_CLASSES) + 2)]
     classes = (
         texts.where("text != ''")
         .select("lang", steps.alias("steps"))
@@ -202,13 +202,7 @@ def _word_distance(text: Column, references: Sequence[Reference]) -> Column:
 
     def histogram(words: Column) -> Column:
         n_words = F.greatest(F.size(words), F.lit(1))
-        return let(
-            F.filter(words, lambda word: word.isin(vocabulary)),
-            lambda common: F.transform(
-                _constant(vocabulary, "array<string>"),
-                lambda word: (F.size(common) - F.size(F.array_remove(common, word))) / n_words,
-            ),
-        )
+        return F.transform(_counts(words, vocabulary), lambda n: n / n_words)
 
     def with_others(shares: Column) -> Column:
         return F.concat(shares, F.array(F.greatest(1 - total(shares, "double"), F.lit(0.0))))
@@ -223,23 +217,42 @@ def _word_distance(text: Column, references: Sequence[Reference]) -> Column:
     )
 
 
+def _counts(words: Column, vocabulary: list[str]) -> Column:
+    """How often each word of a sorted vocabulary occurs.
+
+    With one more of each added, sorting makes exactly one run per word.
+    """
+
+    def run_ends(ordered: Column) -> Column:
+        places = indices(F.size(ordered))
+        return F.filter(places, lambda i: ~ordered[i].eqNullSafe(F.get(ordered, i + 1)))
+
+    def run_lengths(ends: Column) -> Column:
+        return F.transform(ends, lambda end, i: end - F.coalesce(F.get(ends, i - 1) + 1, F.lit(0)))
+
+    common = F.filter(words, lambda word: word.isin(vocabulary))
+    ordered = F.sort_array(F.concat(common, _constant(vocabulary, "array<string>")))
+    return let(let(ordered, run_ends), run_lengths)
+
+
 def _class_shares(text: Column) -> Column:
-    """The share of each class among a text's characters, found by removing class after class."""
-
-    def counts(rest: Column, classes: Sequence[str]) -> Column:
-        if not classes:
-            return F.array(F.length(rest))
-        return let(
-            F.regexp_replace(rest, f"[{classes[0]}]+", ""),
-            lambda left: F.concat(
-                F.array(F.length(rest) - F.length(left)), counts(left, classes[1:])
-            ),
-        )
+    """The share of each class among a text's characters.
 
-    return let(
-        counts(text, _CHARACTER_CLASSES),
-        lambda found: F.transform(found, lambda n: n / F.greatest(total(found), F.lit(1))),
+    Spaces and small letters are removed first, which leaves little for the other patterns.
+    """
+
+    def counts(length: Column, spaces: Column, rest: Column) -> Column:
+        rare = [F.regexp_count(rest, F.lit(f"[{characters}]")) for characters in _RARE_CLASSES]
+        others = F.regexp_count(rest, F.lit(f"[^{''.join(_RARE_CLASSES)}]"))
+        found = F.array(length - spaces - F.length(rest), spaces + rare[0], *rare[1:], others)
+        return F.transform(found, lambda n: n / F.greatest(length, F.lit(1)))
+
+    parts = F.struct(
+        F.length(text).alias("length"),
+        (F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" ")))).alias("spaces"),
+        F.regexp_replace(text, f"[a-z {_SMALL_LETTERS}]+", "").alias("rest"),
     )
+    return let(parts, lambda part: counts(part["length"], part["spaces"], part["rest"]))
 
 
 def _plain_words(text: Column) -> Column:
@@ -249,16 +262,28 @@ def _plain_words(text: Column) -> Column:
 def _repeated_words(words: Column) -> Column:
     """How many words lie in a window that occurs more than once.
 
-    Most texts have none, which their windows' hashes prove. In the others the windows themselves
-    are sorted, which brings equal ones together.
+    Sorting brings equal windows together. That is done on numbers first, each a window's hash
+    above its start, and then on the words of the few windows whose hash has a twin.
     """
-    starts = indices(F.size(words) - _REPEAT_WINDOW + 1)
+    count = F.greatest(F.size(words) - _REPEAT_WINDOW + 1, F.lit(0))
+
+    def keys(pairs: Column) -> Column:
+        def key(pair: Column, start: Column) -> Column:
+            mixed = F.shiftleft(pair, 1).bitwiseXOR(pairs[start + (_REPEAT_WINDOW - 2)])
+            return F.shiftleft(mixed, 32) + start
 
-    def window(start: Column) -> list[Column]:
-        return [words[start + shift] for shift in range(_REPEAT_WINDOW)]
+        return F.sort_array(F.transform(F.slice(pairs, 1, count), key))
+
+    def suspects(ordered: Column) -> Column:
+        def twins(key: Column, following: Column) -> Column:
+            return F.when(F.shiftright(key.bitwiseXOR(following), 32) == 0, F.array(key, following))
+
+        found = F.flatten(F.array_compact(F.zip_with(ordered, _without_first(ordered), twins)))
+        return F.transform(F.array_distinct(found), lambda key: key.bitwiseAND(2**31 - 1))
 
     def placed(start: Column) -> Column:
-        return F.struct(F.concat_ws(" ", *window(start)).alias("words"), start.alias("start"))
+        window = F.concat_ws(" ", *(words[start + shift] for shift in range(_REPEAT_WINDOW)))
+        return F.struct(window.alias("words"), start.alias("start"))
 
     def repeated(ordered: Column) -> Column:
         def has_twin(one: Column, i: Column) -> Column:
@@ -266,16 +291,19 @@ def _repeated_words(words: Column) -> Column:
 
         return F.sort_array(F.filter(ordered, has_twin)["start"])
 
-    def covered(found: Column) -> Column:
+    def covered(starts: Column) -> Column:
         def added(start: Column, i: Column) -> Column:
-            return F.least(start - F.get(found, i - 1), F.lit(_REPEAT_WINDOW))
+            return F.least(start - F.get(starts, i - 1), F.lit(_REPEAT_WINDOW))
+
+        return total(F.transform(starts, added))
+
+    pairs = F.zip_with(words, _without_first(words), lambda one, two: F.xxhash64(one, two))
+    windows = F.sort_array(F.transform(let(let(pairs, keys), suspects), placed))
+    return let(let(windows, repeated), covered)
 
-        return total(F.transform(found, added))
 
-    hashes = F.transform(starts, lambda start: F.xxhash64(*window(start)))
-    all_differ = let(hashes, lambda each: F.size(F.array_distinct(each)) == F.size(each))
-    exact = let(let(F.sort_array(F.transform(starts, placed)), repeated), covered)
-    return F.when(all_differ, 0).otherwise(exact)
+def _without_first(values: Column) -> Column:
+    return F.slice(values, 2, F.size(values))
 
 
 def _constant(value: list, kind: str) -> Column:

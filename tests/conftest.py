@@ -1,7 +1,7 @@
 """The Spark session and the tables that the tests share."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 
 from tests import hostile
 from tests.support import lowered_limits
+from tidemark import cli
 
 
 @pytest.fixture(scope="session")
@@ -36,6 +37,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the sample tables at several scales."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder with sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -54,6 +57,12 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return hostile.write_tables(tmp_path_factory.mktemp("empty"), {})
 
 
+@pytest.fixture
+def run(spark: SparkSession) -> Callable[..., None]:
+    """Runs a command as the command line would."""
+    return lambda *argv: cli.main([str(argument) for argument in argv], spark)
+
+
 @pytest.fixture
 def low_limits(spark: SparkSession) -> Iterator[None]:
     """Make small inputs take the paths meant for huge ones."""

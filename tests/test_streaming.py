@@ -23,7 +23,7 @@ from tests.support import (
 )
 from tidemark import schemas
 from tidemark.functions.time import DAY_MS, HOUR_MS, WINDOW_MS, Windows
-from tidemark.models.anomalies import score_windows
+from tidemark.models.anomalies import LookBack, score_windows
 from tidemark.operators.lateness import mark_late_per_sensor
 from tidemark.operators.statistics import window_statistics
 from tidemark.plans import sql, streams
@@ -200,7 +200,14 @@ def test_batch_borders_a_stop_and_a_crash_change_nothing(
 
 @pytest.mark.parametrize(
     "name, failing",
-    [("fleet", "late"), ("fleet", "statistics"), ("running", "figures"), ("running", "_waiting")],
+    [
+        ("fleet", "late"),
+        ("fleet", "statistics"),
+        ("running", "figures"),
+        ("running", "_waiting"),
+        ("deduplicated", "statistics"),
+        ("deduplicated", "_waiting"),
+    ],
 )
 def test_a_crash_between_two_writes_loses_and_doubles_nothing(
     spark, hostile_dir, tmp_path, monkeypatch, name, failing
@@ -253,6 +260,41 @@ def test_anomaly_scores_equal_the_batch_model_with_bounded_state(spark, tmp_path
     assert_same_rows(job.scores.read(), score_windows(closed))
     assert job.state.rows(spark, job.state.last_batch()).count() < closed.count() / 2
 
+    short = LookBack(usual_days=2, recent_windows=3)
+    job = AnomalyScores(spark, tmp_path / "short", look_back=short).catch_up(stream)
+    assert_same_rows(job.scores.read(), score_windows(closed, short))
+    assert job.history.read().count() < closed.count() / 2
+
+
+def test_sliding_spans_by_hand(spark, tmp_path):
+    job = windows.SlidingSpans(spark, tmp_path, span_windows=2)
+    for number, rows in enumerate([GOLDEN[:6], GOLDEN[6:]]):
+        job.process(frame(spark, rows), number)
+    assert rows_of(job.statistics.read().drop("sensor_id", "avg_value")) == [
+        (at(-6), 3, 60, 10, 30),
+        (at(0), 6, 110, 5, 40),
+        (at(6), 3, 50, 5, 40),
+        (at(12), 1, -7, -7, -7),
+    ]
+
+
+def test_an_idle_timeout_by_hand(spark, tmp_path):
+    job = windows.TimedOutWindows(spark, tmp_path)
+    in_time = [(1, 7, at(1), 10, at(1)), (2, 8, at(11), 1, at(12) - 1), (3, 7, at(2), 20, None)]
+    job.process(frame(spark, in_time), 0)
+    assert job.statistics.read().isEmpty()
+    job.process(frame(spark, [(4, 8, at(11), 2, at(12)), (5, 7, at(3), 99, None)]), 1)
+    assert rows_of(job.statistics.read()) == [(7, at(0), 2, 30, 10, 20, 15.0)]
+    assert rows_of(job.late.read()) == [(5, 7, at(3), 99)]
+
+
+def test_deduplication_by_hand(spark, tmp_path):
+    job = windows.DeduplicatedWindows(spark, tmp_path)
+    rows = queue_of((at(1), 900), (at(2), 10), (at(1), 30), (at(2), 10), (at(6), 0), (at(1), -5))
+    for number, part in enumerate([rows[:2], rows[2:3], rows[3:]]):
+        job.process(frame(spark, part), number)
+    assert rows_of(job.statistics.read()) == [(1, at(0), 2, 2, 40, 10, 30, 20.0)]
+
 
 def test_the_main_job_one_message_at_a_time(spark, tmp_path):
     stream = Feed(spark, tmp_path / "in", "messages").add(*([row] for row in as_messages(GOLDEN)))

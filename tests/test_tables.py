@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from tests.compare import rows_of
 from tests.support import frame
 from tidemark.scratch import pin, pin_as_table, scratch_folder
+from tidemark.sinks import tables
 from tidemark.sinks.folder import Folder
-from tidemark.sinks.tables import KeyedTable, Table, write_together
+from tidemark.sinks.tables import IMPORTED, KeyedTable, Table, write_together
 from tidemark.sources.tables import read_path
 
 LAYOUT = "key INT, value STRING"
@@ -69,6 +70,45 @@ def test_own_versions_survive_compaction(spark, tmp_path):
     assert rows_of(table.read()) == [(1, "90")]
 
 
+def test_writers_with_and_without_own_versions_take_turns(spark, tmp_path):
+    table = KeyedTable(spark, tmp_path, LAYOUT, ["key"])
+
+    def value_after(value, *version):
+        layout = f"{LAYOUT}, version BIGINT" if version else LAYOUT
+        table.append(frame(spark, [(1, value, *version)], layout))
+        return table.read().first().value
+
+    assert value_after("streamed", 2**63 - 1) == "streamed"
+    assert value_after("merged") == "merged"
+    assert value_after("imported", IMPORTED) == "merged"
+    table.compact()
+    assert value_after("streamed again", -5) == "streamed again"
+    assert value_after("stale", -6) == "streamed again"
+
+
+def test_a_write_without_rows_adds_no_commit(spark, tmp_path):
+    table = Table(spark, tmp_path, LAYOUT)
+    table.append(frame(spark, [(1, "a")], LAYOUT).where("key < 0"))
+    assert table.exists() and table.read().isEmpty()
+    assert not any(entry.is_dir() for entry in tmp_path.iterdir())
+
+
+def test_a_writer_folds_its_commits_unseen_by_plain_readers(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "FOLD_COMMITS", 3)
+    writer, reader = Table(spark, tmp_path, LAYOUT), Table(spark, tmp_path, LAYOUT)
+    writer.claim()
+    live = []
+    for key in range(13):
+        writer.append(frame(spark, [(key, "row")], LAYOUT), f"batch{key}")
+        live.append(len(reader.live_folders()))
+        if key == 9:
+            reader.compact()
+    assert live == [1, 2, 1, 2, 3, 2, 3, 4, 1, 2, 2, 3, 4]
+    expected = [(key, "row") for key in range(13)]
+    assert rows_of(reader.read()) == expected
+    assert rows_of(spark.read.parquet(str(tmp_path)).drop("commit")) == expected
+
+
 def test_paths_may_hold_pattern_characters(spark, tmp_path):
     table = Table(spark, tmp_path / "run [1] {a,b}", LAYOUT)
     for _ in range(2):

@@ -7,6 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from tests import hostile
 from tests.compare import assert_same_rows, rows_of
 from tests.support import (
     GOLDEN,
@@ -23,6 +24,7 @@ from tidemark.functions.time import Windows
 from tidemark.operators import delivery, partials, statistics
 from tidemark.operators.lateness import COUNTED, mark_late, mark_late_per_sensor
 from tidemark.operators.latest import late_rows
+from tidemark.plans.windows import window_stats_first_label, window_stats_last_label
 
 
 @pytest.fixture(params=[mark_late, mark_late_per_sensor])
@@ -35,6 +37,13 @@ def test_closed_windows_leave_out_late_readings(marked, any_limits):
     assert_same_rows(result, GOLDEN_STATISTICS)
 
 
+def test_labels_are_the_times_of_the_first_and_last_counted_arrival(spark, tmp_path):
+    rows = queue_of((at(2), 1), (at(5), 2), (at(0), 3), (at(3), 4), (at(6), 5), (at(1), 6))
+    data_dir = hostile.write_tables(tmp_path, {"readings": rows})
+    assert rows_of(window_stats_first_label(spark, data_dir)) == [(at(0), at(2), 10, 1, 4, 2.5)]
+    assert rows_of(window_stats_last_label(spark, data_dir)) == [(at(0), at(3), 10, 1, 4, 2.5)]
+
+
 def test_the_open_window_comes_only_on_request(marked):
     result = statistics.window_statistics(marked, ["sensor_id"], include_open=True).drop("n")
     assert_same_rows(result, [*GOLDEN_STATISTICS, (1, at(24), 8, 8, 8, 8.0)])

@@ -20,18 +20,18 @@ from tidemark.jobs.decode import decode
 from tidemark.jobs.incremental import IncrementalMerge
 from tidemark.jobs.migrate import migrate_late
 from tidemark.jobs.publish import publish
+from tidemark.jobs.repair import repair_rejects
 from tidemark.jobs.retention import KEEP_DAYS, Retention
+from tidemark.jobs.snapshots import KINDS, export, export_snapshot, open_table
 from tidemark.operators.dashboard import panels
 from tidemark.operators.latest import stored_late, stored_statistics
 from tidemark.operators.replay import DELAYED_ONE_IN
 from tidemark.plans import catalogue
-from tidemark.schemas import INPUT_TABLES
-from tidemark.sinks.tables import KeyedTable, late_table, statistics_table
+from tidemark.schemas import INPUT_TABLES, REJECTS
+from tidemark.sinks.tables import Table, late_table
 from tidemark.sources.tables import read_path
 
-_KEYED_TABLES = {"statistics": statistics_table, "late": late_table}
-
-_KIND = Option("kind", "which table it is", choices=_KEYED_TABLES)
+_KIND = Option("kind", "which table it is", choices=KINDS)
 _PATHS = [
     Option("input", "Parquet file or folder, or a table that another job keeps"),
     Option("output", "folder to write to"),
@@ -42,13 +42,6 @@ def _stored(spark: SparkSession, path: str, layout: str) -> DataFrame:
     return read_path(spark, path, INPUT_TABLES[layout])
 
 
-def _keyed(spark: SparkSession, kind: str, path: str) -> KeyedTable:
-    table = _KEYED_TABLES[kind](spark, path)
-    if not table.exists():
-        raise FileNotFoundError(f"there is no {kind} table at {path}")
-    return table
-
-
 def _backfill(spark: SparkSession, args: Namespace) -> None:
     """Rebuild the statistics and late tables from stored messages."""
     stored = _stored(spark, args.input, "messages")
@@ -90,19 +83,27 @@ def _migrate(spark: SparkSession, args: Namespace) -> None:
 
 def _dashboard(spark: SparkSession, args: Namespace) -> None:
     """Write the points of the dashboard panels, from the output folder of another job."""
-    statistics = _keyed(spark, "statistics", f"{args.input}/statistics").read()
-    late = _keyed(spark, "late", f"{args.input}/late").read()
+    statistics = open_table(spark, "statistics", f"{args.input}/statistics").read()
+    late = open_table(spark, "late", f"{args.input}/late").read()
     panels(statistics, late, args.window).write.partitionBy("panel").parquet(args.output)
 
 
 def _export(spark: SparkSession, args: Namespace) -> None:
-    """Write the current rows of a statistics or late table as plain Parquet."""
-    _keyed(spark, args.kind, args.input).read().write.parquet(args.output)
+    """Write the current rows of a job's table as plain Parquet, and print where they are."""
+    write = export_snapshot if args.snapshot else export
+    print(write(open_table(spark, args.kind, args.input), args.output))
 
 
 def _compact(spark: SparkSession, args: Namespace) -> None:
-    """Fold the commits of a statistics or late table into one."""
-    _keyed(spark, args.kind, args.table).compact()
+    """Fold the commits of a job's table into one."""
+    open_table(spark, args.kind, args.table).compact()
+
+
+def _repair(spark: SparkSession, args: Namespace) -> None:
+    """Add the rejects that only had odd spacing or digits to the decoded readings."""
+    readings = open_table(spark, "readings", args.readings)
+    rejects = open_table(spark, "rejects", args.rejects)
+    repair_rejects(readings, rejects, Table(spark, args.still_rejected, REJECTS))
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:
@@ -149,7 +150,18 @@ COMMANDS = {
     ),
     "migrate": _command(_migrate, *_PATHS, SENSOR_ID),
     "dashboard": _command(_dashboard, *_PATHS, WINDOW),
-    "export": _command(_export, _KIND, *_PATHS),
+    "repair": _command(
+        _repair,
+        Option("readings", "the table of decoded readings"),
+        Option("rejects", "the table of quarantined messages"),
+        Option("still_rejected", "table for the messages beyond repair"),
+    ),
+    "export": _command(
+        _export,
+        _KIND,
+        *_PATHS,
+        Option("--snapshot", "write a numbered folder below the output", action="store_true"),
+    ),
     "compact": _command(_compact, _KIND, Option("table", "the table's folder")),
     "query": _command(
         _query,

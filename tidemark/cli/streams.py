@@ -17,7 +17,7 @@ from tidemark.cli.options import (
 )
 from tidemark.schemas import INPUT_TABLES
 from tidemark.sources.kafka import stream_kafka
-from tidemark.sources.streams import stream_folder
+from tidemark.sources.streams import replay_path, stream_folder
 from tidemark.streaming import anomalies, archive, messages, readings, upserts, windows
 from tidemark.streaming.job import StreamJob
 
@@ -28,6 +28,9 @@ _COMMON = [
     Option("--files-per-batch", "take at most so many files at a time", type=int),
 ]
 _KAFKA = Option("--kafka", "take the source for a topic on these servers", metavar="SERVERS")
+_REPLAY = Option(
+    "--replay", "put stored rows, such as an archive's, in arrival order", action="store_true"
+)
 _QUARANTINE = Option("--quarantine", "set malformed messages aside", action="store_true")
 
 
@@ -38,13 +41,17 @@ def _stream(
     *options: Option,
 ) -> Command:
     """A command that feeds rows of a layout to ``job(spark, output, *parameters(args))``."""
-    sources = [_KAFKA] if layout == "messages" else []
+    sources = {"messages": [_KAFKA, _REPLAY], "readings": [_REPLAY]}.get(layout, [])
+    schema = INPUT_TABLES[layout]
 
     def run(spark: SparkSession, args: Namespace) -> None:
-        if sources and args.kafka:
+        if _KAFKA in sources and args.kafka:
             stream = stream_kafka(spark, args.kafka, args.source)
+        elif _REPLAY in sources and args.replay:
+            queue = f"{args.output}/replay"
+            stream = replay_path(spark, args.source, schema, queue, args.files_per_batch)
         else:
-            stream = stream_folder(spark, args.source, INPUT_TABLES[layout], args.files_per_batch)
+            stream = stream_folder(spark, args.source, schema, args.files_per_batch)
         job(spark, args.output, *parameters(args)).start(stream, args.every).awaitTermination()
 
     return Command(f"Stream of {layout}. {summary(job)}", run, [*_COMMON, *sources, *options])

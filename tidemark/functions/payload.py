@@ -1,5 +1,7 @@
 """The wire format of a reading: ``<value> <epoch milliseconds>``, value first."""
 
+import unicodedata
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -10,12 +12,26 @@ from tidemark.functions.values import INT_MAX, INT_MIN
 # would accept surrounding white space, and is very slow to fail.
 _INTEGER = r"\A[+-]?(?=[0-9])0*+[0-9]{0,18}+\z"
 
+# What senders put in place of a space: tabs, line ends, NUL, no-break spaces, byte order marks.
+_SPACING = r"[ \t\r\n\x00\xA0\uFEFF]+"
+
 
 def encode(value: str = "value", ts_ms: str = "ts_ms") -> Column:
     """The payload that carries a reading."""
     return F.expr(f"binary(concat({value}, ' ', {ts_ms}))")
 
 
+def normalized(payload: str = "payload") -> Column:
+    """The payload with ASCII digits and single spaces between its tokens; null unless it is UTF-8.
+
+    The decimal digits of every script in the Basic Multilingual Plane are recognised.
+    """
+    digits = "".join(filter(str.isdecimal, map(chr, range(0x10000))))
+    plain = "".join(str(unicodedata.decimal(digit)) for digit in digits)
+    text = F.translate(F.try_validate_utf8(F.col(payload).cast("string")), digits, plain)
+    return F.trim(F.regexp_replace(text, _SPACING, " ")).cast("binary")
+
+
 def token(number: int, payload: str = "payload") -> Column:
     """The payload's token of this number, from 1, or its last one. Every space separates.
 

@@ -9,6 +9,7 @@ from tidemark.operators import messages
 from tidemark.operators.lateness import mark_late
 from tidemark.operators.latest import late_rows
 from tidemark.operators.statistics import DEFAULT_SENSOR_ID, tag_sensor, window_statistics
+from tidemark.scratch import pin_as_table
 from tidemark.sinks.tables import KeyedTable, Table, late_table, write_together
 
 
@@ -37,10 +38,10 @@ class Backfill:
     ) -> None:
         """Rebuild the tables from the ``stored`` messages.
 
-        Each output decodes the input anew, which costs about as much as storing a decoded copy
-        and needs no space. Only late readings and partial sums are shuffled.
+        They are parsed once, into a narrow table in the shared scratch folder. Only late readings
+        and partial sums are shuffled.
         """
-        parsed = messages.parse(stored, quarantine=True)
+        parsed = pin_as_table(messages.parse(stored.drop("arrival_ms"), quarantine=True))
         marked = mark_late(tag_sensor(messages.decoded(parsed), sensor_id), windows)
         statistics = window_statistics(
             marked, ["sensor_id"], include_open, closed=F.every("is_closed")

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 
 from tidemark.operators import deadband, distributions
-from tidemark.scratch import pin
 from tidemark.sinks.tables import Table
 
 
@@ -12,9 +11,10 @@ def store_thinned(
 ) -> DataFrame:
     """Write the points needed to hold each series within ``tolerance``.
 
-    Returns all points with the flag ``kept``, so that the thinning can be inspected.
+    Returns all points with the flag ``kept``, so that the thinning can be inspected. Only a
+    caller that does so pays for them, since the thinning is deterministic and is then repeated.
     """
-    points = pin(deadband.mark_kept(readings, tolerance))
+    points = deadband.mark_kept(readings, tolerance)
     Table(readings.sparkSession, output, deadband.POINTS).replace(points.where("kept"))
     return points
 

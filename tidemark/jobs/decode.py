@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from tidemark import schemas
 from tidemark.operators import messages
 from tidemark.operators.statistics import with_event_time
+from tidemark.scratch import pin_as_table
 from tidemark.sinks.tables import Table, write_together
 
 
@@ -15,11 +16,12 @@ def decode(stored: DataFrame, output: str, rejects_output: str | None = None) ->
     names a table to quarantine such messages in.
     """
     spark = stored.sparkSession
-    table = Table(spark, output, f"{schemas.READINGS}, event_time TIMESTAMP")
-    parsed = messages.parse(stored, quarantine=rejects_output is not None)
-    writes = [lambda: table.replace(with_event_time(messages.decoded(parsed)))]
+    table = Table(spark, output, schemas.DECODED)
+    parsed, writes = messages.parse(stored, quarantine=rejects_output is not None), []
     if rejects_output is not None:
-        writes.append(lambda: collect_rejects(stored, rejects_output))
+        parsed, rejects = pin_as_table(parsed), Table(spark, rejects_output, schemas.REJECTS)
+        writes.append(lambda: rejects.replace(messages.rejected(parsed)))
+    writes.append(lambda: table.replace(with_event_time(messages.decoded(parsed))))
     write_together(spark, writes)
     return table
 

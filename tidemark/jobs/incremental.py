@@ -61,14 +61,16 @@ class IncrementalMerge(OrderedJob):
     def report(self) -> DataFrame:
         """The current statistics, with the ``action`` by which each row got there.
 
-        It is ``kept`` for an imported row, ``replaced`` where a run overwrote one, and otherwise
-        ``inserted``. Compacting the table forgets the rows that were overwritten.
+        It is ``kept`` for a row that was imported or upserted, ``replaced`` where a run overwrote
+        one, and otherwise ``inserted``.
         """
         action = f"""CASE
-            WHEN max({VERSION}) = {IMPORTED} THEN 'kept'
-            WHEN min({VERSION}) = {IMPORTED} THEN 'replaced'
-            ELSE 'inserted'
+            WHEN {VERSION} IS NOT NULL THEN 'kept' WHEN was_stored THEN 'replaced' ELSE 'inserted'
         END AS action"""
-        current = [F.expr(f"max_by({name}, {VERSION}) AS {name}") for name in FIGURE_COLUMNS]
-        history = self.statistics.history()
-        return history.groupBy(*self.statistics.keys).agg(*current, F.expr(action))
+        keys = self.statistics.keys
+        stored = self.statistics.history().where(f"{VERSION} IS NOT NULL")
+        return (
+            self.statistics.read_versioned()
+            .join(stored.selectExpr(*keys, "true AS was_stored").distinct(), keys, "left")
+            .selectExpr(*keys, *FIGURE_COLUMNS, action)
+        )

@@ -19,7 +19,7 @@ def migrate_late(
     the greatest value of equal times wins. Migrating again adds nothing.
     """
     old = with_event_time(late_epoch.groupBy("ts_ms").agg(F.expr("max(value) AS value")))
-    taken = table.history().where(f"sensor_id = {sensor_id}")
+    taken = table.read().where(f"sensor_id = {sensor_id}")
     missing = tag_sensor(old.join(taken, "event_time", "left_anti"), sensor_id)
     table.append(missing.withColumn(VERSION, F.lit(_MIGRATED)))
 

@@ -16,11 +16,13 @@ def publish(
     output: str,
     delayed_one_in: int = replay.DELAYED_ONE_IN,
     delay_ms: int = replay.DELAY_MS,
+    min_files: int = 1,
 ) -> QueueFolder:
     """Add a message to the queue folder for each reading that it does not hold yet.
 
     Messages are ordered by their delivery time, after those of earlier runs. A rerun finds its
-    readings by ``source_seq`` and publishes nothing.
+    readings by ``source_seq`` and publishes nothing. A consumer takes whole files, so
+    ``min_files`` sets how finely it can cut even a small queue into batches.
     """
     queue = QueueFolder(readings.sparkSession, output, PUBLISHED)
     scheduled = replay.delay_delivery(readings, delayed_one_in, delay_ms)
@@ -31,5 +33,5 @@ def publish(
         if scheduled.isEmpty():
             return queue
         last_seq = published.selectExpr("coalesce(max(arrival_seq), 0)").first()[0]
-    queue.append(messages.encode(replay.number_deliveries(scheduled, last_seq)))
+    queue.append(messages.encode(replay.number_deliveries(scheduled, last_seq, min_files)))
     return queue

@@ -30,6 +30,9 @@ MAX_SLICE_ROWS = Limit("spark.tidemark.maxSliceRows", 2_000_000)
 # How many bytes of files a micro-batch takes for each core of the cluster.
 BATCH_BYTES_PER_CORE = Limit("spark.tidemark.batchBytesPerCore", 256 * 2**20)
 
+# How many messages a micro-batch takes from Kafka for each core.
+BATCH_MESSAGES_PER_CORE = Limit("spark.tidemark.batchMessagesPerCore", 2_000_000)
+
 # The most distinct values of one sensor that a task holds in memory.
 HISTOGRAM_VALUES = Limit("spark.tidemark.maxHistogramValues", 50_000)
 

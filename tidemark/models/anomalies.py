@@ -1,5 +1,7 @@
 """Scoring how unusual a window is for its sensor, without labels."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -17,54 +19,70 @@ _SIGNALS = {"level": "avg_value", "range": "log1p(bigint(max_value) - min_value)
 # The least deviation of each signal that is worth one point, however steady the sensor.
 _MIN_SCALE = {"level": 1.0, "range": 0.2, "count": 0.1}
 
-# The days that define what is usual, and the most and fewest windows that define the scale.
-_USUAL_DAYS = 7
-_RECENT = 28
-_MIN_HISTORY = 8
+# With fewer earlier misses than this, the least scale is wider, up to the factor below.
+_SETTLED_HISTORY = 8
+_UNSETTLED_FACTOR = 5
 
 # The median absolute deviation of a normal distribution, in standard deviations.
 _MEDIAN_DEVIATION = 0.6745
 
 
-def score_windows(statistics: DataFrame) -> DataFrame:
+@dataclass(frozen=True)
+class LookBack:
+    """The days that define what is usual, and the recent windows that define the scale."""
+
+    usual_days: int = 7
+    recent_windows: int = 28
+
+    @property
+    def depth(self) -> int:
+        """How many of a sensor's windows at each time of day a score can depend on."""
+        return self.usual_days + self.recent_windows
+
+    def needed_later(self, closed: DataFrame) -> DataFrame:
+        """The closed windows on which the scores of future windows can depend."""
+        age = F.row_number().over(_time_of_day().orderBy(F.desc("window_start")))
+        return closed.withColumn("age", age).where(f"age <= {self.depth}").drop("age")
+
+
+def score_windows(statistics: DataFrame, look_back: LookBack = LookBack()) -> DataFrame:
     """Each sensor's windows with their scores, in the layout ``SCORES``."""
-    return with_scores(statistics).select(StructType.fromDDL(SCORES).names)
+    return with_scores(statistics, look_back).select(StructType.fromDDL(SCORES).names)
 
 
-def with_scores(statistics: DataFrame) -> DataFrame:
+def with_scores(statistics: DataFrame, look_back: LookBack = LookBack()) -> DataFrame:
     """Add to each sensor's window a ``score`` in robust standard deviations, and its ``cause``.
 
     A window's average, range and count are compared with the sensor's median at that time of
-    day, and measured against how far its recent windows missed theirs. The worst of the three is
-    the score. Only earlier windows are used, so a score is final as soon as its window closes.
-    With too few to measure against, ``history_n``, the score is 0 and has no cause.
+    day, or at any time until there is one, and measured against how far its recent windows missed
+    theirs. The worst of the three is the score. While those windows, ``history_n``, are few, only
+    large deviations score high. Only earlier windows are used, so a score is final as soon as its
+    window closes, and that of a sensor's very first window is null.
     """
-    usual_days = _time_of_day().orderBy("window_start").rowsBetween(-_USUAL_DAYS, -1)
-    recent = Window.partitionBy("sensor_id").orderBy("window_start").rowsBetween(-_RECENT, -1)
-    earlier, usual, misses = {}, {}, {}
+    usual_days = _time_of_day().orderBy("window_start").rowsBetween(-look_back.usual_days, -1)
+    in_order = Window.partitionBy("sensor_id").orderBy("window_start")
+    just_before = in_order.rowsBetween(-look_back.usual_days, -1)
+    recent = in_order.rowsBetween(-look_back.recent_windows, -1)
+    same_time, any_time, usual, misses = {}, {}, {}, {}
     for name, signal in _SIGNALS.items():
-        earlier[f"earlier_{name}"] = F.collect_list(F.expr(signal)).over(usual_days)
-        usual[f"usual_{name}"] = _middle(f"earlier_{name}")
+        same_time[f"earlier_{name}"] = F.collect_list(F.expr(signal)).over(usual_days)
+        any_time[f"latest_{name}"] = F.collect_list(F.expr(signal)).over(just_before)
+        usual[f"usual_{name}"] = F.coalesce(_middle(f"earlier_{name}"), _middle(f"latest_{name}"))
         misses[f"misses_{name}"] = F.collect_list(_miss(name)).over(recent)
 
-    scorable = F.expr(f"history_n >= {_MIN_HISTORY} AND usual_avg IS NOT NULL")
+    scorable = F.col("usual_avg").isNotNull()
     return (
-        statistics.withColumns(earlier)
+        statistics.withColumns(same_time)
+        .withColumns(any_time)
         .withColumns(usual)
         .withColumns(misses)
         .withColumns({"usual_avg": F.col("usual_level"), "history_n": F.size("misses_level")})
         .withColumn("worst", F.when(scorable, F.greatest(*map(_score, _SIGNALS))))
-        .withColumns({"score": F.zeroifnull("worst.score"), "cause": F.col("worst.cause")})
-        .drop("worst", *earlier, *usual, *misses)
+        .withColumns({"score": F.col("worst.score"), "cause": F.col("worst.cause")})
+        .drop("worst", *same_time, *any_time, *usual, *misses)
     )
 
 
-def needed_later(windows: DataFrame) -> DataFrame:
-    """The windows on which the scores of a sensor's newest and future windows can depend."""
-    age = F.row_number().over(_time_of_day().orderBy(F.desc("window_start"))) - 1
-    return windows.withColumn("age", age).where(f"age <= {_RECENT + _USUAL_DAYS}").drop("age")
-
-
 def _time_of_day() -> WindowSpec:
     return Window.partitionBy("sensor_id", F.pmod(F.unix_millis("window_start"), DAY_MS))
 
@@ -79,5 +97,7 @@ def _miss(name: str) -> Column:
 
 
 def _score(name: str) -> Column:
-    scale = F.greatest(_middle(f"misses_{name}") / _MEDIAN_DEVIATION, F.lit(_MIN_SCALE[name]))
+    unsettled = F.greatest(1 - F.col("history_n") / _SETTLED_HISTORY, F.lit(0))
+    least = _MIN_SCALE[name] * (1 + (_UNSETTLED_FACTOR - 1) * unsettled)
+    scale = F.greatest(_middle(f"misses_{name}") / _MEDIAN_DEVIATION, least)
     return F.struct((_miss(name) / scale).alias("score"), F.lit(name).alias("cause"))

@@ -35,9 +35,16 @@ COUNTED = "is_closed AND NOT is_late"
 
 def mark_late(readings: DataFrame, windows: Windows = SIX_HOURS) -> DataFrame:
     """Classify readings that form one queue under one watermark, whatever their sensor."""
-    return flag_overdue(readings, {"is_late": windows}).withColumns(
-        {"window_ms": windows.start(), "is_closed": windows.closed_at(F.col("reached_ms"))}
-    )
+    return mark_late_and_count(readings, windows)[0]
+
+
+def mark_late_and_count(
+    readings: DataFrame, windows: Windows = SIX_HOURS
+) -> tuple[DataFrame, int | None]:
+    """:func:`mark_late`, and the number of readings if that came out on the way."""
+    flagged, count = _flag_and_count(readings, {"is_late": windows}, "ts_ms")
+    placed = {"window_ms": windows.start(), "is_closed": windows.closed_at(F.col("reached_ms"))}
+    return flagged.withColumns(placed), count
 
 
 def mark_late_per_sensor(readings: DataFrame, windows: Windows = SIX_HOURS) -> DataFrame:
@@ -107,27 +114,34 @@ def flag_overdue(
     input closes. The lookup has one row per tick of time, so it grows with the calendar and not
     with the readings. Either way the result is cheap to read more than once.
     """
+    return _flag_and_count(readings, rules, clock)[0]
+
+
+def _flag_and_count(
+    readings: DataFrame, rules: Mapping[str, Windows], clock: str
+) -> tuple[DataFrame, int | None]:
     spark = readings.sparkSession
     tick_ms = math.gcd(*(ms for rule in rules.values() for ms in (rule.length_ms, rule.grace_ms)))
     ticked = readings.withColumn("tick_ms", floor_to("ts_ms", tick_ms))
     limit = limits.BROADCAST_ROWS.of(spark)
     firsts = (
         ticked.groupBy("tick_ms", floor_to(clock, tick_ms).alias("clock_ms"))
-        .agg(F.expr("min(arrival_seq) AS arrival_seq"))
+        .agg(F.expr("min(arrival_seq) AS arrival_seq"), F.expr("count(*) AS n"))
         .limit(limit + 1)
         .toArrow()
     )
     if len(firsts) > limit:
         flags = {name: rule.closed_at(F.col("earlier_max_ms")) for name, rule in rules.items()}
-        return pin(trace_clock(readings, clock=clock).withColumns(flags))
+        return pin(trace_clock(readings, clock=clock).withColumns(flags)), None
 
     closings, reached_ms = _closing_arrivals(firsts, rules)
     flags = {name: F.expr(f"coalesce(arrival_seq > closer_{name}, false)") for name in rules}
-    return (
+    flagged = (
         ticked.join(F.broadcast(spark.createDataFrame(closings)), "tick_ms", "left")
         .withColumns({**flags, "reached_ms": F.lit(reached_ms).cast("long")})
         .drop(*closings.column_names)
     )
+    return flagged, int(firsts["n"].to_numpy().sum())
 
 
 def _closing_arrivals(

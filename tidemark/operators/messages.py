@@ -46,6 +46,17 @@ def rejected(parsed: DataFrame) -> DataFrame:
     return parsed.where("reason IS NOT NULL").drop("value", "ts_ms")
 
 
+def repair(rejects: DataFrame) -> DataFrame:
+    """Parse rejects again with their spacing and digits normalized. Nothing else is guessed.
+
+    Adds ``repaired``, and ``ts_ms`` and ``value`` where that is true. ``payload`` and ``reason``
+    stay as they were.
+    """
+    retried = rejects.select(F.struct("*").alias("reject"), payload.normalized().alias("payload"))
+    parsed = parse(retried, quarantine=True)
+    return parsed.selectExpr("reject.*", "reason IS NULL AS repaired", "ts_ms", "value")
+
+
 def stamp(measurements: DataFrame) -> DataFrame:
     """Make readings of fresh measurements by giving them the current time as ``ts_ms``."""
     return measurements.withColumn("ts_ms", F.unix_millis(F.current_timestamp()))

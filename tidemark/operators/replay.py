@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.time import HOUR_MS
-from tidemark.operators.slices import SLICE, Fold, Frame, running
+from tidemark.operators.slices import SLICE, Fold, Frame, Slices
 
 # One reading in thirty is delivered six hours after it was taken.
 DELAYED_ONE_IN = 30
@@ -31,12 +31,11 @@ def order_deliveries(scheduled: DataFrame) -> DataFrame:
     return scheduled.withColumn("arrival_seq", F.struct("arrival_ms", "source_seq"))
 
 
-def number_deliveries(scheduled: DataFrame, after_seq: int = 0) -> DataFrame:
+def number_deliveries(scheduled: DataFrame, after_seq: int = 0, min_ranges: int = 1) -> DataFrame:
     """Add consecutive ``arrival_seq`` numbers in schedule order, from ``after_seq + 1``.
 
-    The result's partitions are consecutive ranges of these numbers.
+    The result's partitions, ``min_ranges`` or more, are consecutive ranges of these numbers.
     """
-    numbered = running(
-        scheduled, [], ["arrival_ms", "source_seq"], arrival_seq=Fold("sum", "1L", Frame.THROUGH)
-    )
+    slices = Slices(scheduled, [], ["arrival_ms", "source_seq"], min_slices=min_ranges)
+    numbered = slices.running(scheduled, arrival_seq=Fold("sum", "1L", Frame.THROUGH))
     return numbered.withColumn("arrival_seq", F.expr(f"arrival_seq + {after_seq}")).drop(SLICE)

@@ -82,13 +82,25 @@ class Slices:
 
     Rows that agree in all these columns stay together, so the last should tell rows apart.
     Creating the slices counts and samples ``rows``, and using them reads the rows again, so
-    pass rows that are cheap to produce.
+    pass rows that are cheap to produce. A known upper bound, ``at_most_rows``, saves the count.
+    ``min_slices`` and ``max_slice_rows`` ask for smaller slices than the configured ones.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> None:
+    def __init__(
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        at_most_rows: int | None = None,
+        min_slices: int = 1,
+        max_slice_rows: float = math.inf,
+    ) -> None:
         self.keys = list(keys)
         self.order = list(order)
-        self._cuts = _choose_cuts(rows.selectExpr(*keys, *order))
+        total = rows.count() if at_most_rows is None else at_most_rows
+        asked = max(min_slices, math.ceil(total / max_slice_rows))
+        wanted = min(max(asked, _slice_count(rows.sparkSession, total)), total, _MAX_SLICES)
+        self._cuts = _choose_cuts(rows.selectExpr(*keys, *order), total, wanted)
 
     @property
     def splits_a_group(self) -> bool:
@@ -188,19 +200,19 @@ def _slice_count(spark: SparkSession, total: int) -> int:
     """One slice per core, fewer for few rows, and whole waves of tasks for many."""
     cores = spark.sparkContext.defaultParallelism
     waves = math.ceil(total / limits.MAX_SLICE_ROWS.of(spark) / cores)
-    return min(waves * cores, total // limits.MIN_SLICE_ROWS.of(spark), _MAX_SLICES)
+    return min(waves * cores, total // limits.MIN_SLICE_ROWS.of(spark))
 
 
-def _choose_cuts(positions: DataFrame) -> list[tuple]:
+def _choose_cuts(positions: DataFrame, total: int, wanted: int) -> list[tuple]:
     """Sorted positions at which slices begin; each is a prefix of a row of ``positions``."""
-    total = positions.count()
-    wanted = _slice_count(positions.sparkSession, total)
     if wanted < 2:
         return []
 
     share = min(wanted * _SAMPLE_ROWS_PER_SLICE, _MAX_SAMPLE_ROWS, total) / total
     ascending = [(column, "ascending") for column in positions.columns]
     sample = positions.sample(share, seed=0).toArrow().sort_by(ascending, null_placement="at_start")
+    if not len(sample):
+        return []
     places = [len(sample) * index // wanted for index in range(1, wanted)]
     slack = max(1, len(sample) // (4 * wanted))
     at_cut = sample.take(places).to_pylist()

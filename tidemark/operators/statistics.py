@@ -9,7 +9,7 @@ from tidemark.functions import figures
 from tidemark.functions.time import DAY_MS, WINDOW_MS, day_label, floor_to
 from tidemark.functions.values import INT_MAX, INT_MIN, is_normal, wrap_to_int
 from tidemark.operators.lateness import COUNTED
-from tidemark.operators.slices import Fold, Frame, running
+from tidemark.operators.slices import Fold, Frame, Slices
 
 # The id under which a queue's results are stored when its senders are not told apart.
 DEFAULT_SENSOR_ID = 1
@@ -62,14 +62,18 @@ def daily_records(statistics: DataFrame) -> DataFrame:
     return statistics.select("sensor_id", day, *figures.FIGURE_COLUMNS)
 
 
-def running_statistics(partials: DataFrame) -> DataFrame:
-    """For each partial, the figures of its window up to and including it, in arrival order."""
+def running_statistics(partials: DataFrame, at_most_rows: int | None = None) -> DataFrame:
+    """For each partial, the figures of its window up to and including it, in arrival order.
+
+    A known bound on the number of partials saves a pass to count them.
+    """
     folds = {
         f"running_{name}": Fold(function, name, Frame.THROUGH)
         for name, function in figures.MERGE_FUNCTIONS.items()
     }
     return (
-        running(partials, ["window_ms"], ["arrival_seq"], **folds)
+        Slices(partials, ["window_ms"], ["arrival_seq"], at_most_rows)
+        .running(partials, **folds)
         .withColumns({name: F.expr(f"running_{name}") for name in figures.PARTIAL_COLUMNS})
         .select("arrival_seq", window_start(), "n", *figures.finalize())
     )

@@ -7,11 +7,13 @@ from tidemark.functions.time import WINDOW_MS
 from tidemark.jobs import decode
 from tidemark.jobs.backfill import Backfill
 from tidemark.jobs.publish import publish
+from tidemark.jobs.repair import repair_rejects
 from tidemark.operators import messages, replay
 from tidemark.operators.lateness import mark_late
 from tidemark.operators.statistics import tag_sensor, window_statistics
 from tidemark.plans import sql
 from tidemark.scratch import scratch_folder
+from tidemark.sinks.tables import Table
 from tidemark.sources.events import events_as_readings
 from tidemark.sources.streams import stream_folder
 from tidemark.sources.tables import read_table
@@ -40,6 +42,33 @@ REJECT_MESSAGES_SQL = f"""
 """
 
 
+def repair_rejects_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each quarantined message, and the reading recovered from it if only its form was odd."""
+    output = scratch_folder(spark, "repair")
+    rejects, left = (Table(spark, f"{output}/{n}", schemas.REJECTS) for n in ("rejects", "left"))
+    stored = read_table(spark, data_dir, "messages")
+    readings = decode.decode(stored, f"{output}/readings", rejects.folder.path)
+    return repair_rejects(readings, rejects, left).drop("reason")
+
+
+# In the Basic Multilingual Plane, each script's zero lies at a multiple of 16, or 6 after one.
+REPAIR_REJECTS_JOB_SQL = rf"""
+    WITH retried AS (
+        SELECT arrival_seq, sensor_id, payload AS original, encode(trim(regexp_replace(
+            array_to_string([
+                CASE WHEN NOT regexp_matches(c, '\p{{Nd}}') THEN c
+                    WHEN unicode(c) BETWEEN 2406 AND 3567 OR unicode(c) BETWEEN 6470 AND 6479
+                    THEN (unicode(c) % 16 - 6)::VARCHAR ELSE (unicode(c) % 16)::VARCHAR END
+                FOR c IN string_split(try(decode(payload)), '')
+            ], ''), '[ \t\r\n\x00\xA0\x{{FEFF}}]+', ' ', 'g'), ' ')) AS payload
+        FROM ({REJECT_MESSAGES_SQL})
+    )
+    SELECT arrival_seq, sensor_id, original AS payload, reason IS NULL AS repaired,
+        if(reason IS NULL, ts_ms, NULL) AS ts_ms, if(reason IS NULL, value, NULL) AS value
+    FROM {sql.parsed("retried")}
+"""
+
+
 def validate_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sensor, how many messages are malformed and where strict decoding would stop."""
     return messages.validate(read_table(spark, data_dir, "messages"))
@@ -115,12 +144,12 @@ PUBLISH_JOB_SQL = f"""
 def replay_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Statistics of the recorded readings, published and then streamed through the main job.
 
-    Each micro-batch takes half of the queue's files.
+    The queue is published as eight or more files. A micro-batch takes its usual number of bytes,
+    or less than half of a small queue, so that state is carried between batches at any size.
     """
     output = scratch_folder(spark, "replay")
-    queue = publish(read_table(spark, data_dir, "readings"), f"{output}/queue")
-    files_per_batch = (len(queue.read().inputFiles()) + 1) // 2
-    stream = stream_folder(spark, queue.folder.path, schemas.MESSAGES, files_per_batch)
+    queue = publish(read_table(spark, data_dir, "readings"), f"{output}/queue", min_files=8).folder
+    stream = stream_folder(spark, queue.path, schemas.MESSAGES, bytes_per_batch=0.45 * queue.size())
     return QueueJob(spark, f"{output}/job").catch_up(stream).statistics.read()
 
 

@@ -52,6 +52,27 @@ def means(length_ms: int = WINDOW_MS) -> str:
     )"""
 
 
+def parsed(source: str) -> str:
+    """A subquery that adds ``value``, ``ts_ms`` and the ``reason`` for rejection to messages.
+
+    Casting a payload to text escapes all bytes but printable ASCII, and leaves the spaces.
+    """
+    return f"""(
+        SELECT *, CASE
+            WHEN payload IS NULL OR octet_length(payload) = 0 THEN 'empty'
+            WHEN len(tokens) < 2 THEN 'one_token'
+            WHEN value IS NULL THEN 'bad_value'
+            WHEN ts_ms IS NULL OR ts_ms NOT BETWEEN {EARLIEST_MS} AND {LATEST_MS} THEN 'bad_time'
+        END AS reason
+        FROM (
+            SELECT *,
+                try_cast(regexp_extract(tokens[1], '^[+-]?[0-9]+$') AS INTEGER) AS value,
+                try_cast(regexp_extract(tokens[2], '^[+-]?[0-9]+$') AS BIGINT) AS ts_ms
+            FROM (SELECT *, string_split(payload::VARCHAR, ' ') AS tokens FROM {source})
+        )
+    )"""
+
+
 EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
 WINDOW_START = f"{instant('window_ms')} AS window_start"
@@ -69,21 +90,7 @@ COUNTED_PER_SENSOR = f"(SELECT * FROM {marked(per_sensor=True)} WHERE closed AND
 
 LATE = f"(SELECT * FROM {marked()} WHERE late)"
 
-# Casting a payload to text escapes all bytes but printable ASCII, and leaves the spaces.
-PARSED = f"""(
-    SELECT *, CASE
-        WHEN payload IS NULL OR octet_length(payload) = 0 THEN 'empty'
-        WHEN len(tokens) < 2 THEN 'one_token'
-        WHEN value IS NULL THEN 'bad_value'
-        WHEN ts_ms IS NULL OR ts_ms NOT BETWEEN {EARLIEST_MS} AND {LATEST_MS} THEN 'bad_time'
-    END AS reason
-    FROM (
-        SELECT *,
-            try_cast(regexp_extract(tokens[1], '^[+-]?[0-9]+$') AS INTEGER) AS value,
-            try_cast(regexp_extract(tokens[2], '^[+-]?[0-9]+$') AS BIGINT) AS ts_ms
-        FROM (SELECT *, string_split(payload::VARCHAR, ' ') AS tokens FROM messages)
-    )
-)"""
+PARSED = parsed("messages")
 
 DECODED = f"(SELECT arrival_seq, sensor_id, ts_ms, value FROM {PARSED} WHERE reason IS NULL)"
 

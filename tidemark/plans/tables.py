@@ -1,10 +1,12 @@
 """Merging, migrating, exporting, auditing and serving the stored tables."""
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.functions import figures
 from tidemark.functions.time import DAY_MS, WINDOW_MS
-from tidemark.jobs import exports, migrate
+from tidemark.jobs import exports, migrate, snapshots
 from tidemark.jobs.incremental import IncrementalMerge
 from tidemark.jobs.retention import Retention
 from tidemark.operators import dashboard, partials, quality, series
@@ -12,8 +14,11 @@ from tidemark.operators.latest import stored_late, stored_statistics
 from tidemark.operators.statistics import daily_records, tag_sensor
 from tidemark.plans import sql
 from tidemark.scratch import scratch_folder
-from tidemark.sinks.tables import late_table
+from tidemark.sinks.tables import Table, late_table, write_together
 from tidemark.sources.tables import read_table
+from tidemark.streaming.upserts import DailyTotals, UpsertStream, late_upserts, statistics_upserts
+
+_WRITES_PER_TABLE = 3
 
 
 def _statistics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -171,6 +176,55 @@ RETENTION_ROLLUP_SQL = f"""
 """
 
 
+def export_tables_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a plain Parquet reader finds in the exported statistics, late and daily tables.
+
+    Each is first stored through several writes that share keys, and then compacted.
+    """
+    output = scratch_folder(spark, "export")
+
+    def exported(job: UpsertStream | DailyTotals, table: Table, source: str) -> DataFrame:
+        rows = read_table(spark, data_dir, source)
+        for part in range(_WRITES_PER_TABLE):
+            job.process(rows.where(f"pmod({rows.columns[0]}, {_WRITES_PER_TABLE}) = {part}"))
+        table.compact()
+        return spark.read.parquet(snapshots.export_snapshot(table, f"{table.folder.path}-plain"))
+
+    windows = statistics_upserts(spark, f"{output}/statistics")
+    stragglers, days = late_upserts(spark, f"{output}/late"), DailyTotals(spark, output)
+    statistics, late, daily = write_together(
+        spark,
+        [
+            lambda: exported(windows, windows.table, "statistics_writes"),
+            lambda: exported(stragglers, stragglers.table, "late_writes"),
+            lambda: exported(days, days.daily, "partials"),
+        ],
+    )
+    day_start = f"timestamp_millis(unix_date(date(day)) * {DAY_MS}L) AS ts"
+    shown = figures.FIGURE_COLUMNS
+    kinds = [
+        statistics.selectExpr("'statistics' AS kind", "sensor_id", "window_start AS ts", *shown),
+        late.selectExpr("'late' AS kind", "sensor_id", "event_time AS ts", "value"),
+        daily.selectExpr("'daily' AS kind", "sensor_id", day_start, *shown),
+    ]
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), kinds)
+
+
+EXPORT_TABLES_JOB_SQL = f"""
+    SELECT 'statistics' AS kind, sensor_id, {sql.instant("window_ms")} AS ts,
+        sum_value, min_value, max_value, avg_value
+    FROM {sql.STORED_STATISTICS}
+    UNION ALL BY NAME
+    SELECT 'late' AS kind, sensor_id, {sql.instant("ts_ms")} AS ts, value FROM {sql.STORED_LATE}
+    UNION ALL BY NAME
+    SELECT * EXCLUDE (n) FROM (
+        SELECT 'daily' AS kind, sensor_id, {sql.instant(sql.floor("window_ms", DAY_MS))} AS ts,
+            {sql.MERGED_FIGURES}
+        FROM {sql.UPLOADS} GROUP BY ALL
+    )
+"""
+
+
 def audit_statistics_writes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored windows whose insert history suggests that they need a rebuild."""
     return quality.audit_writes(read_table(spark, data_dir, "statistics_writes"))

@@ -11,7 +11,12 @@ from tidemark.functions import figures, values
 from tidemark.functions.time import WINDOW_MS
 from tidemark.jobs import exports
 from tidemark.operators import statistics
-from tidemark.operators.lateness import COUNTED, mark_late, mark_late_per_sensor
+from tidemark.operators.lateness import (
+    COUNTED,
+    mark_late,
+    mark_late_and_count,
+    mark_late_per_sensor,
+)
 from tidemark.operators.statistics import window_start, window_statistics, with_event_time
 from tidemark.plans import sql
 from tidemark.scratch import scratch_folder
@@ -82,8 +87,8 @@ WINDOW_STATS_FIRST_LABEL_SQL = f"""
 
 def running_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each closed window's figures as they stood after each of its on-time readings."""
-    counted = _marked(spark, data_dir).where(COUNTED)
-    return statistics.running_statistics(counted.select("*", *figures.seed()))
+    marked, count = mark_late_and_count(read_table(spark, data_dir, "readings"))
+    return statistics.running_statistics(marked.where(COUNTED).select("*", *figures.seed()), count)
 
 
 RUNNING_STATS_SQL = f"""

@@ -10,6 +10,7 @@ PARTIAL = "n BIGINT, sum_value BIGINT, min_value INT, max_value INT"
 MESSAGES = "arrival_seq BIGINT, sensor_id BIGINT, payload BINARY, arrival_ms BIGINT"
 READING = "arrival_seq BIGINT, sensor_id BIGINT, ts_ms BIGINT, value INT"
 READINGS = f"{READING}, arrival_ms BIGINT"
+DECODED = f"{READINGS}, event_time TIMESTAMP"
 REJECTS = "arrival_seq BIGINT, sensor_id BIGINT, payload BINARY, reason STRING"
 
 STATISTICS = f"sensor_id BIGINT, window_start TIMESTAMP, {FIGURES}"

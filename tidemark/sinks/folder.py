@@ -22,7 +22,8 @@ class Folder:
         self.path = str(path).rstrip("/")
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
-        self._published: set[str] = set()
+        self._jvm = spark._jvm
+        self._made: set[str] = set()
 
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
@@ -31,34 +32,43 @@ class Folder:
         """Whether the folder holds this entry."""
         return self._fs.exists(self._entry(name))
 
-    def size(self, name: str) -> int:
-        """The bytes in an entry and everything below it."""
+    def size(self, name: str = "") -> int:
+        """The bytes in an entry, or in the whole folder, and everything below it."""
         return self._fs.getContentSummary(self._entry(name)).getLength()
 
     def names(self, pattern: str) -> list[str]:
-        """The names of the entries that match a glob pattern, sorted."""
-        return [status.getPath().getName() for status in self._glob(pattern)]
+        """The names of the entries that match a glob pattern, sorted, fetched in one piece."""
+        found = self._glob(pattern)
+        if not len(found):
+            return []
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+        joined = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+        return [path.rpartition("/")[2] for path in joined.split("\0")]
 
     def last_name(self, pattern: str) -> str | None:
         """The last of :meth:`names`, without fetching the others."""
         found = self._glob(pattern)
         return found[len(found) - 1].getPath().getName() if len(found) else None
 
-    @staticmethod
-    def staging_name() -> str:
+    def staging_name(self) -> str:
         """A fresh name that Spark's readers skip."""
-        return f"_staging-{uuid.uuid4().hex}"
+        name = f"_staging-{uuid.uuid4().hex}"
+        self._made.add(name)
+        return name
 
     def publish(self, staged: str, name: str) -> None:
         """Give a staged entry its final name, which must be free."""
+        if "/" in name:
+            self._fs.mkdirs(self._entry(name).getParent())
         if self.exists(name) or not self._fs.rename(self._entry(staged), self._entry(name)):
             raise OSError(f"cannot publish {self / name}; is another job writing there?")
-        self._published.add(name)
+        self._made.discard(staged)
+        self._made.add(name)
 
     def withdraw(self, name: str) -> None:
-        """Remove an entry if this very object published it. Anything else is left alone."""
-        if name in self._published:
-            self._published.remove(name)
+        """Remove an entry if this very object made it. Anything else is left alone."""
+        if name in self._made:
+            self._made.remove(name)
             self._fs.delete(self._entry(name), True)
 
     def read_text(self, name: str) -> str:

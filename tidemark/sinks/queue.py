@@ -16,7 +16,11 @@ class QueueFolder(Table):
     """
 
     def replace(self, rows: DataFrame, token: str | None = None) -> None:
-        """Refused, like compaction: a consumer would take the rewritten files for new rows."""
+        """Refused: a consumer would take the rewritten files for new rows."""
+        raise ValueError("a queue can only be appended to")
+
+    def compact(self) -> None:
+        """Refused: a consumer needs the files as they were dated."""
         raise ValueError("a queue can only be appended to")
 
     def _write(self, rows: DataFrame, name: str) -> None:

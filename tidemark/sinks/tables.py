@@ -1,15 +1,19 @@
 """Output tables that can be appended to, upserted and rebuilt, on plain files.
 
-Every write adds one folder, ``commit=<number>-<add|all>-<token>``, and nothing is overwritten.
-An ``add`` commit holds further rows; an ``all`` commit holds the whole table and supersedes the
-commits before it. The token names the write, such as one batch of one stream, and a write
-whose token is already there is skipped. That makes retries harmless. A table has one writer
-at a time.
+Every write that changes a table adds one folder, ``commit=<number>-<kind>-<token>``, and nothing
+is overwritten. An ``add`` commit holds further rows, and a ``seq`` commit further rows that bring
+their own versions. An ``all`` commit holds the whole table and supersedes the commits before it.
+The token names the write, such as one batch of one stream, and a write whose token is already
+there is skipped. That makes retries harmless. A table has one writer at a time.
+
+Compaction copies consecutive commits into ``_folded/<first>-<last>``, which is then read in their
+place. Streams and plain readers skip that folder, so they never see a row twice because of it.
 """
 
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from typing import NamedTuple
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -20,11 +24,32 @@ from tidemark import schemas
 from tidemark.operators.latest import latest_per_key
 from tidemark.sinks.folder import Folder, literal
 
+GENERATION = "generation"
 VERSION = "version"
 
 # The version of rows taken over from elsewhere, which every regular write beats.
 IMPORTED = -(2**63) + 1
 
+# A stream folds each 16 commits, each 16 of those folds, and so on, until they reach this size.
+FOLD_COMMITS = 16
+_FOLD_BYTES = 2**30
+
+# Files without rows hold no more than their schema.
+_EMPTY_BYTES = 2**12
+
+# Holds the schema of a table whose first write had no rows.
+_CREATED = "_created"
+
+
+class _Piece(NamedTuple):
+    """A folder that holds the commits ``first`` to ``last``."""
+
+    first: int
+    last: int
+    kind: str
+    token: str
+    name: str
+
 
 class Table:
     """A table that grows by appends or is replaced whole."""
@@ -36,70 +61,147 @@ class Table:
         self.folder = Folder(spark, path)
         self._schema = StructType.fromDDL(schema)
         self._format = file_format
+        self._claimed: list[_Piece] | None = None
+
+    @staticmethod
+    def stored_schema(spark: SparkSession, path: str) -> StructType:
+        """The columns of the Parquet table at ``path``; none if there is no table."""
+        table = Table(spark, path, "struct<>")
+        if folders := table.live_folders():
+            return spark.read.parquet(literal(folders[-1])).schema
+        if table.exists():
+            return StructType.fromDDL(table.folder.read_text(_CREATED))
+        return StructType()
+
+    def claim(self) -> None:
+        """Become the table's only writer: list it this once, and fold commits as they pile up."""
+        self._claimed = self._list()
 
     def exists(self) -> bool:
-        """Whether anything has been committed."""
-        return self.folder.last_name("commit=*") is not None
+        """Whether anything has been written, be it no rows."""
+        return self.folder.exists(_CREATED) or self.last_commit() >= 0
+
+    def last_commit(self) -> int:
+        """The number of the last write that changed the table, or -1."""
+        return max((piece.last for piece in self._list()), default=-1)
 
     def live_folders(self) -> list[str]:
-        """The paths of the commits that make up the table now. Older ones may be expired."""
-        base = self._base()
-        return [self.folder / name for name in self.folder.names("commit=*") if name >= base]
+        """The paths of the commits and folds that make up the table now."""
+        return self._paths(_live(self._list()))
 
     def read(self) -> DataFrame:
         """The current rows."""
-        return self._scan(self.live_folders())
+        return self._shown(self._current(self.live_folders()))
 
     def append(self, rows: DataFrame, token: str | None = None) -> None:
-        """Add rows, unless the write named by ``token`` has been made before.
+        """Add rows, unless there are none or the write named by ``token`` has been made before.
 
         Here and below, columns that the table does not have are left out.
         """
         self._commit("add", rows, token)
 
     def replace(self, rows: DataFrame, token: str | None = None) -> None:
-        """Make these rows the whole table. Readers see the old rows until all are written."""
+        """Make these rows the whole table. Readers see the old rows until all are written.
+
+        If the table holds exactly these rows already, as after a rerun, it stays as it is.
+        """
         self._commit("all", rows, token)
 
     def compact(self) -> None:
-        """Fold the live commits into one, so that readers open fewer files."""
-        folders = self.live_folders()
-        if len(folders) > 1:
-            self.replace(self._arrange(self._current(folders)))
+        """Fold the live commits into one, so that readers open fewer files.
+
+        The table's writer need not be stopped for this.
+        """
+        self._fold(_live(self._list()))
 
     def withdraw_superseded(self) -> None:
         """Remove the superseded commits that this very object wrote. No one may be reading them."""
-        base = self._base()
+        pieces = self._known()
+        base = _base(pieces)
+        for piece in pieces:
+            if piece.first < base:
+                self.folder.withdraw(piece.name)
+        pieces[:] = [piece for piece in pieces if piece.first >= base]
+
+    def _list(self) -> list[_Piece]:
+        pieces = []
         for name in self.folder.names("commit=*"):
-            if name < base:
-                self.folder.withdraw(name)
+            number, kind, token = name.removeprefix("commit=").split("-", 2)
+            pieces.append(_Piece(int(number), int(number), kind, token, name))
+        for name in self.folder.names("_folded/*"):
+            first, last = map(int, name.split("-"))
+            pieces.append(_Piece(first, last, "fold", "", f"_folded/{name}"))
+        return pieces
 
-    def _base(self) -> str:
-        return self.folder.last_name("commit=*-all-*") or ""
+    def _known(self) -> list[_Piece]:
+        return self._list() if self._claimed is None else self._claimed
+
+    def _paths(self, pieces: Iterable[_Piece]) -> list[str]:
+        return [self.folder / piece.name for piece in pieces]
+
+    def _commit(self, kind: str, rows: DataFrame, token: str | None) -> None:
+        pieces = self._known()
+        if any(piece.token == token for piece in pieces):
+            return
+        number = max((piece.last for piece in pieces), default=-1) + 1
+        staged = self.folder.staging_name()
+        self._write(self._complete(rows, number, pieces).selectExpr(*self._schema.names), staged)
+        if self._changes_nothing(kind, staged, pieces):
+            self.folder.withdraw(staged)
+            if not pieces and not self.folder.exists(_CREATED):
+                self.folder.write_text(_CREATED, self._schema.toDDL())
+            return
+        token = token or uuid.uuid4().hex
+        commit = _Piece(number, number, kind, token, f"commit={number:010d}-{kind}-{token}")
+        self.folder.publish(staged, commit.name)
+        pieces.append(commit)
+        if self._claimed is not None and (number + 1) % FOLD_COMMITS == 0:
+            self._fold_newest(number + 1)
+
+    def _changes_nothing(self, kind: str, staged: str, pieces: list[_Piece]) -> bool:
+        written = [self.folder / staged]
+        if kind != "all":
+            return self.folder.size(staged) < _EMPTY_BYTES and self._scan(written).isEmpty()
+        sides = written, self._paths(_live(pieces))
+        return bool(pieces) and same_rows(*(self._shown(self._current(side)) for side in sides))
+
+    def _fold_newest(self, commits: int) -> None:
+        span = FOLD_COMMITS
+        while commits % (span * FOLD_COMMITS) == 0:
+            span *= FOLD_COMMITS
+        newest = [piece for piece in _live(self._claimed) if piece.first >= commits - span]
+        if sum(self.folder.size(piece.name) for piece in newest) <= _FOLD_BYTES:
+            self._fold(newest)
+
+    def _fold(self, pieces: list[_Piece]) -> None:
+        if len(pieces) < 2:
+            return
+        first, last = pieces[0].first, pieces[-1].last
+        fold = _Piece(first, last, "fold", "", f"_folded/{first:010d}-{last:010d}")
+        if not self.folder.exists(fold.name):
+            staged = self.folder.staging_name()
+            self._write(self._arrange(self._current(self._paths(pieces))), staged)
+            self.folder.publish(staged, fold.name)
+        if self._claimed is not None:
+            self._claimed.append(fold)
 
     def _current(self, folders: list[str]) -> DataFrame:
         return self._scan(folders)
 
+    def _shown(self, rows: DataFrame) -> DataFrame:
+        return rows
+
     def _arrange(self, rows: DataFrame) -> DataFrame:
         return rows.hint("rebalance")
 
-    def _scan(self, folders: list[str]) -> DataFrame:
-        reader = self.spark.read.schema(self._schema).format(self._format)
-        return reader.load([literal(folder) for folder in folders])
-
-    def _commit(self, kind: str, rows: DataFrame, token: str | None) -> None:
-        if token is not None and self.folder.last_name(f"commit=*-{kind}-{literal(token)}"):
-            return
-        last = self.folder.last_name("commit=*")
-        number = int(last.removeprefix("commit=").partition("-")[0]) + 1 if last else 0
-        staged = self.folder.staging_name()
-        self._write(self._complete(rows, number).selectExpr(*self._schema.names), staged)
-        self.folder.publish(staged, f"commit={number:010d}-{kind}-{token or uuid.uuid4().hex}")
-
-    def _complete(self, rows: DataFrame, number: int) -> DataFrame:
+    def _complete(self, rows: DataFrame, number: int, earlier: list[_Piece]) -> DataFrame:
         """The rows as the commit of this number stores them."""
         return rows
 
+    def _scan(self, folders: list[str]) -> DataFrame:
+        reader = self.spark.read.schema(self._schema).format(self._format)
+        return reader.option("recursiveFileLookup", True).load(list(map(literal, folders)))
+
     def _write(self, rows: DataFrame, name: str) -> None:
         rows.write.format(self._format).save(self.folder / name)
 
@@ -107,40 +209,80 @@ class Table:
 class KeyedTable(Table):
     """A table with one row per key, in which every append is an upsert.
 
-    The keys within one write must be distinct. Across writes the greatest ``version`` wins. Rows
-    may bring their own, and those of one key that share it must then be copies. Otherwise it is
-    the commit's number, so that the later write wins.
+    The keys within one write must be distinct, and the later write wins. Rows may instead bring
+    their own ``version``; those of one key that share it must be copies. Consecutive writes of
+    that kind form one ``generation``, within which the greatest version wins whenever it comes.
+    Every other write is a generation of its own, so both kinds of writer can take turns.
 
     An upsert costs only as much as its own rows. Versions are resolved on reading, and by
     :meth:`compact`.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]) -> None:
-        super().__init__(spark, path, f"{schema}, {VERSION} BIGINT")
+        super().__init__(spark, path, f"{schema}, {GENERATION} BIGINT, {VERSION} BIGINT")
         self.keys = list(keys)
 
-    def read(self) -> DataFrame:
-        """The current row of each key."""
-        return self.read_versioned().drop(VERSION)
+    def append(self, rows: DataFrame, token: str | None = None) -> None:
+        """Upsert rows, unless there are none or the write named by ``token`` has been made."""
+        self._commit("seq" if VERSION in rows.columns else "add", rows, token)
 
     def read_versioned(self) -> DataFrame:
-        """The current row of each key, with its ``version``."""
-        return self._current(self.live_folders())
+        """The current row of each key, with the ``version`` that it brought, if any."""
+        return self._current(self.live_folders()).drop(GENERATION)
 
     def history(self) -> DataFrame:
-        """All versions written since the table was last replaced or compacted."""
-        return self._scan(self.live_folders())
+        """Like :meth:`read_versioned`, with all rows written since the table was last replaced."""
+        pieces = self._list()
+        base = _base(pieces)
+        commits = [piece for piece in pieces if piece.kind != "fold" and piece.first >= base]
+        return self._scan(self._paths(commits)).drop(GENERATION)
 
     def _current(self, folders: list[str]) -> DataFrame:
         rows = self._scan(folders)
-        return latest_per_key(rows, self.keys, VERSION) if len(folders) > 1 else rows
+        if len(folders) < 2:
+            return rows
+        # One number rather than a struct, which would turn the hash aggregation into a sort.
+        rank = f"coalesce({GENERATION}, -1) * {2**64}BD + coalesce({VERSION}, 0)"
+        latest = latest_per_key(rows.withColumn("_rank", F.expr(rank)), self.keys, "_rank")
+        return latest.select(rows.columns)
+
+    def _shown(self, rows: DataFrame) -> DataFrame:
+        return rows.drop(GENERATION, VERSION)
 
     def _arrange(self, rows: DataFrame) -> DataFrame:
         """In key order, so that a reader of one sensor skips nearly all files."""
         return rows.orderBy(*self.keys)
 
-    def _complete(self, rows: DataFrame, number: int) -> DataFrame:
-        return rows if VERSION in rows.columns else rows.withColumn(VERSION, F.expr(f"{number}L"))
+    def _complete(self, rows: DataFrame, number: int, earlier: list[_Piece]) -> DataFrame:
+        if VERSION not in rows.columns:
+            return rows.selectExpr("*", f"{number}L AS {GENERATION}", f"bigint(NULL) AS {VERSION}")
+        began = max((each.last + 1 for each in earlier if each.kind in ("add", "all")), default=0)
+        return rows.withColumn(GENERATION, F.expr(f"IF({VERSION} <= {IMPORTED}, -1L, {began}L)"))
+
+
+def _base(pieces: Iterable[_Piece]) -> int:
+    """The number of the commit that supersedes all before it."""
+    return max((piece.first for piece in pieces if piece.kind == "all"), default=0)
+
+
+def _live(pieces: list[_Piece]) -> list[_Piece]:
+    """The fewest pieces that hold each commit from the base on exactly once."""
+    live, wanted = [], _base(pieces)
+    for piece in sorted(pieces, key=lambda piece: (piece.first, -piece.last)):
+        if piece.first >= wanted:
+            live.append(piece)
+            wanted = piece.last + 1
+    return live
+
+
+def same_rows(left: DataFrame, right: DataFrame) -> bool:
+    """Whether both hold the same rows equally often, going by a sum of 64-bit row hashes."""
+
+    def digest(rows: DataFrame) -> tuple:
+        hashed = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns))
+        return rows.agg(F.count("*"), F.sum(hashed.cast("decimal(28)"))).first()
+
+    return left.dtypes == right.dtypes and digest(left) == digest(right)
 
 
 def statistics_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -158,9 +300,8 @@ def text_log(spark: SparkSession, path: str) -> Table:
     return Table(spark, path, schemas.LINES, "text")
 
 
-def write_together(spark: SparkSession, writes: Iterable[Callable[[], None]]) -> None:
+def write_together(spark: SparkSession, writes: Iterable[Callable[[], object]]) -> list:
     """Run independent writes side by side. If any fails, raise once all have ended."""
     with ThreadPoolExecutor() as pool:
         started = [pool.submit(inheritable_thread_target(spark)(write)) for write in writes]
-    for write in started:
-        write.result()
+    return [write.result() for write in started]

@@ -4,20 +4,26 @@ import json
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidemark import limits
 from tidemark.operators.statistics import DEFAULT_SENSOR_ID
 
 
 def stream_kafka(spark: SparkSession, servers: str, topic: str, partition: int = 0) -> DataFrame:
     """The partition's messages from its start. Only within a partition is there an order."""
-    records = (
-        spark.readStream.format("kafka")
-        .option("kafka.bootstrap.servers", servers)
-        .option("assign", json.dumps({topic: [partition]}))
-        .option("startingOffsets", "earliest")
-        .option("minPartitions", spark.sparkContext.defaultParallelism)
-        .load()
-    )
-    return records_as_messages(records)
+    options = reader_options(spark, servers, topic, partition)
+    return records_as_messages(spark.readStream.format("kafka").options(**options).load())
+
+
+def reader_options(spark: SparkSession, servers: str, topic: str, partition: int) -> dict:
+    """The connector's options. A backlog is worked off in batches of bounded size."""
+    cores = spark.sparkContext.defaultParallelism
+    return {
+        "kafka.bootstrap.servers": servers,
+        "assign": json.dumps({topic: [partition]}),
+        "startingOffsets": "earliest",
+        "minPartitions": cores,
+        "maxOffsetsPerTrigger": limits.BATCH_MESSAGES_PER_CORE.of(spark) * cores,
+    }
 
 
 def records_as_messages(records: DataFrame) -> DataFrame:

@@ -1,6 +1,9 @@
 """Files as streams, always with a declared schema and in micro-batches of bounded size."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from tidemark import limits
 from tidemark.operators.slices import Slices
@@ -8,17 +11,32 @@ from tidemark.schemas import INPUT_TABLES
 from tidemark.scratch import scratch_folder
 from tidemark.sinks.folder import Folder, literal
 from tidemark.sinks.queue import QueueFolder
-from tidemark.sources.tables import read_table
+from tidemark.sources.tables import read_path
+
+# By default Spark ignores a new file that is dated a week before the newest one it has seen.
+_ANY_AGE = "3650000d"
 
 
 def stream_folder(
-    spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None
+    spark: SparkSession,
+    path: str,
+    schema: str,
+    files_per_batch: int | None = None,
+    bytes_per_batch: float = math.inf,
 ) -> DataFrame:
-    """The Parquet files that land in or below a folder, oldest file first."""
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
-    if files_per_batch is None:
-        return reader.option("maxBytesPerTrigger", _batch_bytes(spark)).parquet(path)
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    """The Parquet files that land in or below a folder, oldest file first, however old.
+
+    ``bytes_per_batch`` can lower the configured size of a batch. A table whose rows have been
+    replaced is refused, since its folder holds the old rows as well.
+    """
+    replaced = Folder(spark, path).last_name("commit=*-all-*")
+    if replaced and not replaced.startswith(f"commit={0:010d}"):
+        raise ValueError(f"{path} also holds superseded rows; replay it, or stream an export of it")
+    reader = _reader(spark, schema).option("recursiveFileLookup", True)
+    if files_per_batch is not None:
+        return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    batch_bytes = math.ceil(min(bytes_per_batch, _batch_bytes(spark)))
+    return reader.option("maxBytesPerTrigger", batch_bytes).parquet(path)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -26,24 +44,46 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return _stream_in_place(spark, data_dir, name, maxBytesPerTrigger=_batch_bytes(spark))
 
 
+def replay_path(
+    spark: SparkSession, path: str, schema: str, queue_path: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """The stored rows at any path in arrival order, whatever the order and dates of its files.
+
+    They are laid out as a queue at ``queue_path``, in files of about one core's share of a batch.
+    Replaying into the same queue again adds the arrivals that are new, so a job can resume.
+    """
+    rows, queue = read_path(spark, path, schema), QueueFolder(spark, queue_path, schema)
+    queued, last_seq = queue.read().selectExpr("count(*)", "max(arrival_seq)").first()
+    if queued:
+        earlier = rows.where(f"arrival_seq <= {last_seq}")
+        if not earlier.join(queue.read(), "arrival_seq", "left_anti").isEmpty():
+            raise ValueError(f"{path} has gained arrivals before {last_seq}, which were replayed")
+        rows = rows.where(f"arrival_seq > {last_seq}")
+    files = math.ceil(Folder(spark, path).size() / limits.BATCH_BYTES_PER_CORE.of(spark))
+    queue.append(Slices(rows, [], ["arrival_seq"], min_slices=files).partition(rows))
+    return stream_folder(spark, queue.folder.path, schema, files_per_batch)
+
+
 def replay_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A stored table in arrival order, whatever the order of its files.
+    """The stored table ``<data_dir>/<name>.parquet`` in arrival order, for a single run.
 
     A table that fits one micro-batch is read where it lies, since the order within a batch does
     not matter. A larger one is first laid out as a queue in the shared scratch folder.
     """
     if Folder(spark, data_dir).size(f"{name}.parquet") <= _batch_bytes(spark):
         return _stream_in_place(spark, data_dir, name)
-    rows = read_table(spark, data_dir, name)
-    queue = QueueFolder(spark, scratch_folder(spark, name), INPUT_TABLES[name])
-    queue.append(Slices(rows, [], ["arrival_seq"]).partition(rows))
-    return stream_folder(spark, queue.folder.path, INPUT_TABLES[name])
+    path = f"{data_dir}/{name}.parquet"
+    return replay_path(spark, path, INPUT_TABLES[name], scratch_folder(spark, name))
 
 
 def _stream_in_place(spark: SparkSession, data_dir: str, name: str, **options: int) -> DataFrame:
     # A file stream refuses a single file as its path, but accepts a pattern that matches it.
     pattern = f"{literal(data_dir)}/{{{name}.parquet}}"
-    return spark.readStream.schema(INPUT_TABLES[name]).options(**options).parquet(pattern)
+    return _reader(spark, INPUT_TABLES[name]).options(**options).parquet(pattern)
+
+
+def _reader(spark: SparkSession, schema: str) -> DataStreamReader:
+    return spark.readStream.schema(schema).option("maxFileAge", _ANY_AGE)
 
 
 def _batch_bytes(spark: SparkSession) -> int:

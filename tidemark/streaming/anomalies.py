@@ -1,34 +1,52 @@
 """A stream that scores each sensor's window for anomalies at the moment it closes."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions import figures
-from tidemark.functions.time import WINDOW_MS, Windows
+from tidemark import schemas
+from tidemark.functions.time import DAY_MS, WINDOW_MS, Windows
 from tidemark.models import anomalies
-from tidemark.operators.statistics import window_start
 from tidemark.sinks.tables import Table
-from tidemark.streaming.open_windows import OPEN_WINDOWS, settle_with_history, to_carry
+from tidemark.streaming.backlog import Backlog
+from tidemark.streaming.open_windows import OPEN_WINDOWS, settle_sensors
 from tidemark.streaming.ordered import Batch, OrderedJob
 
 
 class AnomalyScores(OrderedJob):
     """Appends to the table ``scores`` what the batch model would give for each closed window.
 
-    The closed windows that later scores depend on, a fixed number per sensor, are carried along
-    with the open one.
+    The closed windows that later scores depend on, a fixed number per sensor, wait in a backlog.
+    A batch looks only at those of the sensors that close a window in it.
     """
 
-    def __init__(self, spark: SparkSession, output: str, length_ms: int = WINDOW_MS) -> None:
-        self.windows = Windows(length_ms)
-        super().__init__(spark, output, OPEN_WINDOWS, self.windows)
+    def __init__(
+        self,
+        spark: SparkSession,
+        output: str,
+        length_ms: int = WINDOW_MS,
+        look_back: anomalies.LookBack = anomalies.LookBack(),
+    ) -> None:
+        self.windows, self.look_back = Windows(length_ms), look_back
+        super().__init__(spark, output, OPEN_WINDOWS, self.windows, look_back)
         self.scores = Table(spark, f"{self.output}/scores", anomalies.SCORES)
+        schema = f"{schemas.STATISTICS}, n BIGINT, arrival_seq BIGINT"
+        self.history = Backlog(spark, f"{self.output}/_history", schema)
 
     def advance(self, batch: Batch) -> DataFrame:
-        windows = settle_with_history(batch, self.windows).select("*", window_start())
-        closed = windows.where("is_closed").select(
-            "sensor_id", "window_start", "window_ms", "was_open_ms", "n", *figures.finalize()
-        )
-        just_closed = F.expr("was_open_ms IS NULL OR window_ms >= was_open_ms")
-        batch.emit(self.scores, anomalies.with_scores(closed).where(just_closed))
-        return to_carry(anomalies.needed_later(windows))
+        settled = settle_sensors(batch, batch.rows, self.windows)
+        this_batch = F.lit(batch.after.arrival_seq).cast("long")
+        closed = settled.closed.withColumn("arrival_seq", this_batch)
+
+        def score_and_remember() -> None:
+            earlier = self.history.before(batch).join(closed, "sensor_id", "left_semi")
+            scored = anomalies.with_scores(closed.unionByName(earlier), self.look_back)
+            self.scores.append(scored.where(F.col("arrival_seq") == this_batch), batch.token)
+            times_of_day = DAY_MS // math.gcd(DAY_MS, self.windows.length_ms)
+            at_most = settled.open.count() * times_of_day * self.look_back.depth
+            self.history.advance(batch, closed, self.look_back.needed_later, at_most)
+
+        if not closed.isEmpty():
+            batch.writes.append(score_and_remember)
+        return settled.open

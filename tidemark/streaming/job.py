@@ -8,6 +8,8 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tidemark.sinks.tables import Table
+
 # Holds on to rows that several outputs read, so that they are computed once.
 Keep = Callable[[DataFrame], DataFrame]
 
@@ -33,7 +35,8 @@ def caching(batch_session: SparkSession) -> Iterator[Keep]:
 class StreamJob(ABC):
     """A stream that keeps its tables and its checkpoint in one folder.
 
-    Starting a job on a folder that it has used before resumes it.
+    Starting a job on a folder that it has used before resumes it. While it runs, it is the only
+    writer of the tables that it holds as attributes.
     """
 
     def __init__(self, spark: SparkSession, output: str) -> None:
@@ -47,6 +50,9 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Process the stream at an interval such as ``"1 minute"``, or else until caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
+        for table in vars(self).values():
+            if isinstance(table, Table):
+                table.claim()
         return (
             self.writer(stream)
             .option("checkpointLocation", f"{self.output}/_checkpoint")

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tidemark.scratch import pin
-from tidemark.sinks.folder import Folder
 from tidemark.sinks.tables import Table, write_together
 from tidemark.streaming.job import Keep, StreamJob, caching
 from tidemark.streaming.state import Progress, State
@@ -92,8 +91,8 @@ class OrderedJob(StreamJob):
         token = f"batch{batch_id}-to{after.arrival_seq}"
         batch = Batch(rows, self.state.rows(spark, done), before, after, token, keep)
         carried = self.advance(batch)
-        staged = Folder.staging_name()
-        write_together(spark, [*batch.writes, lambda: self.state.stage(staged, carried, after)])
+        writes = [lambda: self.state.stage(carried, after), *batch.writes]
+        staged, *_ = write_together(spark, writes)
         self.state.commit(staged, batch_id)
 
     def _process_micro_batch(self, rows: DataFrame, batch_id: int) -> None:

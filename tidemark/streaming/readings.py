@@ -11,6 +11,7 @@ from tidemark.operators.lateness import mark_late
 from tidemark.operators.slices import Fold, Frame, running
 from tidemark.operators.statistics import running_statistics
 from tidemark.sinks.tables import KeyedTable, Table
+from tidemark.streaming.backlog import Backlog
 from tidemark.streaming.open_windows import OPEN_WINDOWS, as_partials, merge_windows, to_carry
 from tidemark.streaming.ordered import Batch, OrderedJob
 
@@ -43,7 +44,7 @@ class RunningFigures(OrderedJob):
         super().__init__(spark, output, OPEN_WINDOWS, self.windows)
         schema = f"arrival_seq BIGINT, window_start TIMESTAMP, {schemas.FIGURES}"
         self.figures = Table(spark, f"{self.output}/figures", schema)
-        self._waiting = Table(spark, f"{self.output}/_waiting", schema)
+        self._waiting = Backlog(spark, f"{self.output}/_waiting", schema)
 
     def advance(self, batch: Batch) -> DataFrame:
         on_time = mark_late(as_partials(batch, batch.rows), self.windows).where("NOT is_late")
@@ -55,15 +56,15 @@ class RunningFigures(OrderedJob):
         if open_ms == self._window_of(batch.before.ts_ms):
             batch.emit(self._waiting, rows)
         else:
-            batch.writes.append(lambda: self._release(rows, open_ms, batch.token))
+            batch.writes.append(lambda: self._release(rows, open_ms, batch))
         return to_carry(merge_windows(on_time.where("NOT is_closed"), by_sensor=False))
 
-    def _release(self, rows: DataFrame, open_ms: int, token: str) -> None:
+    def _release(self, rows: DataFrame, open_ms: int, batch: Batch) -> None:
         """Emit the waiting rows, and only then let the new open window's rows replace them."""
         is_open = F.expr(f"unix_millis(window_start) = {open_ms}")
-        closed = rows.where(~is_open).drop("n").unionByName(self._waiting.read())
-        self.figures.append(closed, token)
-        self._waiting.replace(rows.where(is_open), token)
+        closed = rows.where(~is_open).drop("n").unionByName(self._waiting.before(batch))
+        self.figures.append(closed, batch.token)
+        self._waiting.replace(rows.where(is_open), batch.token)
         self._waiting.withdraw_superseded()
 
     def _window_of(self, ms: int | None) -> int | None:

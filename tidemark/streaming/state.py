@@ -55,12 +55,14 @@ class State:
             return None
         return spark.read.schema(self._schema).parquet(literal(self._folder / _name(batch_id)))
 
-    def stage(self, staged: str, rows: DataFrame | None, progress: Progress) -> None:
-        """Write the next state under a staging name, where it has no effect yet."""
+    def stage(self, rows: DataFrame | None, progress: Progress) -> str:
+        """Write the next state where it has no effect yet, and return that staging name."""
+        staged = self._folder.staging_name()
         if rows is not None:
             rows.write.parquet(self._folder / staged)
         saved = {"settings": self._settings, **asdict(progress)}
         self._folder.write_text(f"{staged}/{_PROGRESS_FILE}", json.dumps(saved))
+        return staged
 
     def commit(self, staged: str, batch_id: int) -> None:
         """Mark a batch as complete, and drop the superseded state if this run wrote it."""

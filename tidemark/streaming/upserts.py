@@ -1,7 +1,8 @@
 """Streams that keep a keyed table current. Their rows may come in any order, and repeatedly."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tidemark import schemas
@@ -9,6 +10,8 @@ from tidemark.functions.time import DAY_MS, floor_to
 from tidemark.operators.latest import latest_per_key
 from tidemark.operators.lookup import look_up
 from tidemark.operators.partials import merge_days
+from tidemark.scratch import pin
+from tidemark.sinks.folder import Folder
 from tidemark.sinks.tables import (
     VERSION,
     KeyedTable,
@@ -17,7 +20,7 @@ from tidemark.sinks.tables import (
     statistics_table,
     write_together,
 )
-from tidemark.streaming.job import StreamJob, caching
+from tidemark.streaming.job import Keep, StreamJob, caching
 
 
 class UpsertStream(StreamJob):
@@ -50,6 +53,24 @@ def late_upserts(spark: SparkSession, path: str) -> UpsertStream:
     return UpsertStream(late_table(spark, path))
 
 
+class Ledger(Table):
+    """Uploads with their ``day_ms``, in a folder per day within each commit."""
+
+    def read_days(self, days_ms: Collection[int]) -> DataFrame:
+        """The uploads of these days, and any that were stored without a folder per day."""
+        wanted = {f"day={day_ms}" for day_ms in days_ms}
+        paths = [
+            f"{path}/{name}"
+            for path in self.live_folders()
+            for name in Folder(self.spark, path).names("*")
+            if name in wanted or name.startswith("part-")
+        ]
+        return self._scan(paths)
+
+    def _write(self, rows: DataFrame, name: str) -> None:
+        rows.selectExpr("*", "day_ms AS day").write.partitionBy("day").parquet(self.folder / name)
+
+
 class DailyTotals(StreamJob):
     """Keeps the table ``daily`` current from uploaded accumulators, however late they come.
 
@@ -63,26 +84,29 @@ class DailyTotals(StreamJob):
         schema = f"sensor_id BIGINT, day STRING, n BIGINT, {schemas.FIGURES}"
         self.daily = KeyedTable(spark, f"{self.output}/daily", schema, ["sensor_id", "day"])
         uploads = f"{schemas.INPUT_TABLES['partials']}, day_ms BIGINT"
-        self.ledger = Table(spark, f"{self.output}/ledger", uploads)
+        self.ledger = Ledger(spark, f"{self.output}/ledger", uploads)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return stream.writeStream.foreachBatch(lambda partials, batch_id: self._revise(partials))
+        return stream.writeStream.foreachBatch(self._process_micro_batch)
 
-    def _revise(self, partials: DataFrame) -> None:
+    def process(self, partials: DataFrame, keep: Keep = pin) -> None:
         """Revise the days that one batch of uploads touches."""
         day_ms = floor_to("unix_millis(window_start)", DAY_MS)
+        uploads = keep(partials.where("n >= 1").withColumn("day_ms", day_ms))
+        revised = merge_days(self._with_earlier(uploads))
+        writes = [lambda: self.daily.append(revised), lambda: self.ledger.append(uploads)]
+        write_together(self.spark, writes)
+
+    def _process_micro_batch(self, partials: DataFrame, batch_id: int) -> None:
         with caching(partials.sparkSession) as cache:
-            uploads = cache(partials.where("n >= 1").withColumn("day_ms", day_ms))
-            revised = merge_days(self._with_earlier(uploads))
-            writes = [lambda: self.daily.append(revised), lambda: self.ledger.append(uploads)]
-            write_together(self.spark, writes)
+            self.process(partials, cache)
 
     def _with_earlier(self, uploads: DataFrame) -> DataFrame:
-        """Add the ledger's uploads for the same sensors and days."""
+        """Add the ledger's uploads for the same sensors and days. The calendar bounds the days."""
         if not self.ledger.exists():
             return uploads
-        first_ms, last_ms = uploads.selectExpr("min(day_ms)", "max(day_ms)").first()
-        in_range = self.ledger.read().where(F.col("day_ms").between(first_ms, last_ms))
+        days_ms = [day_ms for (day_ms,) in uploads.select("day_ms").distinct().collect()]
+        same_days = self.ledger.read_days(days_ms)
         touched = uploads.selectExpr("sensor_id", "day_ms", "true AS touched").distinct()
-        earlier = look_up(in_range, touched, ["sensor_id", "day_ms"], spread_by="partial_seq")
+        earlier = look_up(same_days, touched, ["sensor_id", "day_ms"], spread_by="partial_seq")
         return uploads.unionByName(earlier.where("touched").drop("touched"))

@@ -1,5 +1,7 @@
 """Streams of readings that emit each window once, when it closes."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,12 +10,15 @@ from tidemark.functions import figures
 from tidemark.functions.time import SIX_HOURS, WINDOW_MS, Windows
 from tidemark.operators.delivery import CLOCK_TOLERANCE_MS, stamped_in_future
 from tidemark.operators.lateness import flag_overdue, mark_late_per_sensor
+from tidemark.operators.lookup import look_up
 from tidemark.operators.slices import Fold, Frame, running
 from tidemark.operators.statistics import window_start
 from tidemark.sinks.tables import Table
+from tidemark.streaming.backlog import Backlog
 from tidemark.streaming.open_windows import (
     OPEN_WINDOWS,
     as_partials,
+    merge_windows,
     settle_marked,
     settle_queue,
     settle_with_history,
@@ -127,48 +132,55 @@ class TimedOutWindows(OrderedJob):
 class DeduplicatedWindows(OrderedJob):
     """Statistics per sensor in which only the last on-time copy of a reading counts.
 
-    A copy can change a value, and extremes cannot be taken back, so an open window is carried
-    as its distinct points instead of a partial.
+    A copy can change a value, and extremes cannot be taken back. The readings of an open window
+    therefore wait in a backlog, and are deduplicated once, when it closes.
     """
 
     def __init__(self, spark: SparkSession, output: str, length_ms: int = WINDOW_MS) -> None:
         self.windows = Windows(length_ms)
-        super().__init__(spark, output, f"{schemas.READING}, copies BIGINT", self.windows)
+        super().__init__(spark, output, OPEN_WINDOWS, self.windows, "backlog")
         schema = "sensor_id BIGINT, window_start TIMESTAMP, n BIGINT, dropped_n BIGINT"
         self.statistics = Table(spark, f"{self.output}/statistics", f"{schema}, {schemas.FIGURES}")
+        waiting = f"{schemas.READING}, window_ms BIGINT"
+        self.waiting = Backlog(spark, f"{self.output}/_waiting", waiting)
 
     def advance(self, batch: Batch) -> DataFrame:
-        new = batch.rows.selectExpr("arrival_seq", "sensor_id", "ts_ms", "value", "1L AS copies")
-        points = (
-            mark_late_per_sensor(batch.with_carried(new), self.windows)
-            .where("NOT is_late")
-            .groupBy("sensor_id", "ts_ms", "is_closed")
-            .agg(
-                F.expr("max(arrival_seq) AS arrival_seq"),
-                F.expr("max_by(value, arrival_seq) AS value"),
-                F.expr("sum(copies) AS copies"),
-            )
-        )
-        # The points of a closed window fall together; those of an open one stay apart.
-        ts_ms = F.when(F.col("is_closed"), self.windows.start()).otherwise(F.col("ts_ms"))
-        merged = batch.keep(
-            points.groupBy("sensor_id", "is_closed", ts_ms.alias("ts_ms")).agg(
-                *figures.accumulate(),
-                F.expr("max(arrival_seq) AS arrival_seq"),
-                F.expr("sum(copies) AS copies"),
-            )
-        )
-        closed = merged.where("is_closed").select(
-            "sensor_id",
-            F.expr("timestamp_millis(ts_ms) AS window_start"),
-            "n",
-            F.expr("copies - n AS dropped_n"),
-            *figures.finalize(),
-        )
-        batch.emit(self.statistics, closed)
-        return merged.where("NOT is_closed").selectExpr(
-            "arrival_seq", "sensor_id", "ts_ms", "max_value AS value", "copies"
-        )
+        marked = mark_late_per_sensor(as_partials(batch, batch.rows), self.windows)
+        on_time = marked.where("NOT is_late")
+        windows = batch.keep(merge_windows(on_time, by_sensor=True))
+        earlier = F.coalesce(F.col("arrival_seq") <= F.lit(batch.before.arrival_seq), F.lit(False))
+        new = on_time.where(~earlier).withColumnRenamed("max_value", "value")
+        ended = windows.where(F.col("is_closed") & earlier)
+        still_open = windows.where("NOT is_closed")
+
+        def emit_and_remember() -> None:
+            released = _readings_of(ended, self.waiting.before(batch))
+            closed = new.where("is_closed").unionByName(released, allowMissingColumns=True)
+            self.statistics.append(_without_copies(closed), batch.token)
+            (open_n,) = still_open.selectExpr("coalesce(sum(n), 0)").first()
+            needed = partial(_readings_of, still_open)
+            self.waiting.advance(batch, new.where("NOT is_closed"), needed, open_n)
+
+        batch.writes.append(emit_and_remember)
+        return to_carry(still_open)
+
+
+def _readings_of(windows: DataFrame, readings: DataFrame) -> DataFrame:
+    """The readings in these sensors' windows. Files from before the first of them are skipped."""
+    (first_seq,) = windows.selectExpr("min(arrival_seq)").first()
+    since = readings.where(F.col("arrival_seq") >= F.lit(first_seq))
+    wanted = windows.selectExpr("sensor_id", "window_ms", "true AS wanted")
+    return look_up(since, wanted, ["sensor_id", "window_ms"]).where("wanted").drop("wanted")
+
+
+def _without_copies(readings: DataFrame) -> DataFrame:
+    return (
+        readings.groupBy("sensor_id", "window_ms", "ts_ms")
+        .agg(F.expr("max_by(value, arrival_seq) AS value"), F.expr("count(*) - 1 AS copies"))
+        .groupBy("sensor_id", "window_ms")
+        .agg(*figures.accumulate(), F.expr("sum(copies) AS dropped_n"))
+        .select("sensor_id", window_start(), "n", "dropped_n", *figures.finalize())
+    )
 
 
 class SlidingSpans(OrderedJob):

@@ -177,19 +177,26 @@ def test_few_distinct_profiles_each_get_a_cluster(spark, peaks):
     assert [row[3] for row in result] == pytest.approx([0] * len(peaks), abs=1e-9)
 
 
+def test_a_clustering_that_does_not_settle_raises(spark):
+    rng = random.Random(2)
+    rows = [(0, n // 24, n % 24 * HOUR_MS, rng.randrange(100), None) for n in range(300 * 24)]
+    with pytest.raises(profiles.NotConverged):
+        profiles.cluster_profiles(frame(spark, rows), attempts=2, max_iterations=1)
+
+
 def test_every_closed_window_gets_an_anomaly_score(spark, data_dir):
     expected = f"""
         SELECT sensor_id, window_ms, count(*), avg(value)
         FROM {sql.COUNTED_PER_SENSOR} GROUP BY ALL"""
     result = rows_of(models.window_anomaly_scores(spark, data_dir))
     assert_same_rows([row[:4] for row in result], run_sql(expected, data_dir))
-    assert all(0 <= row[6] < np.inf for row in result)
+    for before, row in zip([(None,), *result], result):
+        assert 0 <= row[6] < np.inf if before[0] == row[0] else row[6] is None
 
 
 def test_anomaly_scores_find_the_days_that_technicians_judged_faulty(spark, sample_dir):
     worst = (
         models.window_anomaly_scores(spark, sample_dir)
-        .where("cause IS NOT NULL")
         .groupBy("sensor_id", utc_date("unix_millis(window_start)").alias("checked_on"))
         .agg(F.max("score").alias("score"))
     )
@@ -221,6 +228,12 @@ def test_planted_anomalies_stand_out_with_their_cause(planted):
     ]
 
 
+def test_a_spike_on_the_second_day_stands_out(planted):
+    spiked = f"avg_value + IF(unix_millis(window_start) = {5 * WINDOW_MS}, 400, 0)"
+    scores = anomalies.score_windows(planted.withColumn("avg_value", F.expr(spiked)))
+    assert rows_of(scores.where("score > 6").select("window_start"))[0] == (5 * WINDOW_MS,)
+
+
 def test_an_anomaly_score_is_final_when_its_window_closes(planted):
     so_far = f"unix_millis(window_start) <= {55 * WINDOW_MS}"
     in_hindsight = anomalies.score_windows(planted).where(so_far)

@@ -10,19 +10,18 @@ from tidemark.operators.fleet import newest_arrival_day
 from tidemark.operators.statistics import normal_means, window_start
 from tidemark.scratch import pin
 
-# How many earlier days define a sensor's usual value at a time of day.
-_USUAL_DAYS = 14
 
-
-def backtest_last_day(readings: DataFrame) -> DataFrame:
+def backtest_last_day(readings: DataFrame, usual_days: int = 14) -> DataFrame:
     """Forecasts for the last full day, beside what happened and the sensor's plain average.
 
-    A forecast starts from the sensor's usual mean at that time of day, a median that faulty days
-    do not sway. A regression over the whole fleet's earlier days then learns how much of the
-    recent deviations from the usual persists. Every feature looks only at days before its own.
+    A forecast starts from the sensor's usual mean at that time of day: the median of the last
+    ``usual_days``, which faulty days do not sway. A regression over the whole fleet's earlier days
+    then learns how much of the recent deviations from the usual persists. Every feature looks
+    only at days before its own.
     """
     today_ms = newest_arrival_day(readings)
-    days = pin(_features(normal_means(readings.where(F.col("ts_ms") < F.lit(today_ms)))))
+    means = normal_means(readings.where(F.col("ts_ms") < F.lit(today_ms)))
+    days = pin(_features(means, usual_days))
     on_test_day = F.col("day_ms") + DAY_MS == F.lit(today_ms)
     correction = learn_correction(
         days.where(~on_test_day), ["off_last_time", "off_yesterday", "off_lately"], "off"
@@ -36,12 +35,12 @@ def backtest_last_day(readings: DataFrame) -> DataFrame:
     )
 
 
-def _features(means: DataFrame) -> DataFrame:
+def _features(means: DataFrame, usual_days: int) -> DataFrame:
     """Add the ``usual`` mean, how far ``off`` it the window is, and how far earlier ones were."""
     days = Window.partitionBy("sensor_id").orderBy("day_ms")
     time_of_day = Window.partitionBy("sensor_id", F.expr("window_ms - day_ms")).orderBy("day_ms")
     baseline = F.avg("mean").over(days.rangeBetween(Window.unboundedPreceding, -1))
-    usual = F.percentile("mean", 0.5).over(time_of_day.rowsBetween(-_USUAL_DAYS, -1))
+    usual = F.percentile("mean", 0.5).over(time_of_day.rowsBetween(-usual_days, -1))
 
     def off_in_last(count: int) -> Column:
         return F.zeroifnull(F.percentile("off", 0.5).over(days.rangeBetween(-count * DAY_MS, -1)))

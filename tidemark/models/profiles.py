@@ -1,5 +1,7 @@
 """Grouping sensors by the shape of their daily cycle."""
 
+from collections.abc import Iterator
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -9,7 +11,11 @@ from tidemark.functions.time import DAY_MS, HOUR_MS
 from tidemark.functions.values import is_normal
 from tidemark.scratch import pin
 
-_ATTEMPTS = 10
+_MIN_AT_HOME = 0.98
+
+
+class NotConverged(RuntimeError):
+    """The clustering did not settle."""
 
 
 def daily_profiles(readings: DataFrame) -> DataFrame:
@@ -26,30 +32,48 @@ def daily_profiles(readings: DataFrame) -> DataFrame:
     )
 
 
-def cluster_profiles(readings: DataFrame, clusters: int = 4) -> DataFrame:
-    """Each sensor's daily ``swing``, its k-means ``cluster`` and its ``distance`` to the centre."""
+def cluster_profiles(
+    readings: DataFrame, clusters: int = 4, attempts: int = 10, max_iterations: int = 1000
+) -> DataFrame:
+    """Each sensor's daily ``swing``, its k-means ``cluster`` and its ``distance`` to the centre.
+
+    A centre is the mean of its members. An attempt counts only if no cluster is empty and 98% of
+    the sensors have no nearer centre than their own; if none does, :class:`NotConverged` is raised.
+    """
     profiles = pin(daily_profiles(readings))
-    centres = f"from_json('{_centres(profiles, clusters)}', 'ARRAY<ARRAY<DOUBLE>>')"
+    for guess in _guesses(profiles, clusters, attempts, max_iterations):
+        nearest = "int(array_position(distances, array_min(distances)) - 1)"
+        members = _with_distances(profiles, guess).withColumn("cluster", F.expr(nearest))
+        mean = F.array(*(F.avg(F.col("profile")[hour]) for hour in range(24)))
+        centres = [centre for _, centre in sorted(members.groupBy("cluster").agg(mean).collect())]
+        if len(centres) < len(guess):
+            continue
+        measured = _with_distances(members, centres)
+        is_at_home = "distances[cluster] = array_min(distances)"
+        (at_home,) = measured.selectExpr(f"avg(int({is_at_home}))").first()
+        if at_home is None or at_home >= _MIN_AT_HOME:
+            swing = "array_max(profile) - array_min(profile) AS swing"
+            return measured.selectExpr("sensor_id", swing, "cluster", "distances[cluster] distance")
+    raise NotConverged(f"no stable clusters in {attempts} attempts of {max_iterations} iterations")
+
+
+def _with_distances(profiles: DataFrame, centres: list[list[float]]) -> DataFrame:
     squares = "zip_with(profile, centre, (own, shared) -> pow(own - shared, 2))"
     distance = f"sqrt(aggregate({squares}, 0D, (total, square) -> total + square))"
-    measured = profiles.selectExpr("*", f"transform({centres}, centre -> {distance}) AS distances")
-    return measured.selectExpr(
-        "sensor_id",
-        "array_max(profile) - array_min(profile) AS swing",
-        "int(array_position(distances, array_min(distances)) - 1) AS cluster",
-        "array_min(distances) AS distance",
-    )
+    listed = f"from_json('{centres}', 'ARRAY<ARRAY<DOUBLE>>')"
+    return profiles.withColumn("distances", F.expr(f"transform({listed}, centre -> {distance})"))
 
 
-def _centres(profiles: DataFrame, clusters: int) -> list[list[float]]:
-    """Iterate until the centres are their members' means; start anew if a cluster stays empty."""
+def _guesses(
+    profiles: DataFrame, clusters: int, attempts: int, max_iterations: int
+) -> Iterator[list[list[float]]]:
+    """The centres that k-means finds from one seed after another."""
     few = profiles.select("profile").distinct().take(clusters + 1)
     if len(few) <= clusters:
-        return sorted(row.profile for row in few)
+        yield sorted(row.profile for row in few)
+        return
     vectors = profiles.select(array_to_vector("profile").alias("features"))
-    for seed in range(_ATTEMPTS):
-        means = KMeans(k=clusters, initSteps=clusters, maxIter=1000, tol=1e-9, seed=seed)
-        model = means.fit(vectors)
-        if min(model.summary.clusterSizes) > 0:
-            break
-    return sorted(centre.tolist() for centre in model.clusterCenters())
+    for seed in range(attempts):
+        means = KMeans(k=clusters, initSteps=clusters, maxIter=max_iterations, tol=1e-9, seed=seed)
+        if len(centres := means.fit(vectors).clusterCenters()) == clusters:
+            yield sorted(centre.tolist() for centre in centres)

@@ -6,6 +6,7 @@ import re
 
 import pytest
 
+from tidemark.operators.deadband import mark_kept
 from tidemark.operators.lookup import look_up
 from tidemark.plans import catalogue
 from tidemark.sources.tables import read_table
@@ -55,6 +56,11 @@ def test_ordered_work_takes_one_sliced_shuffle_and_stays_in_the_jvm(spark, sampl
     assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop|SortMergeJoin", plan)
 
 
+def test_compression_stays_in_the_jvm_also_when_it_splits_a_sensor(spark, hostile_dir, low_limits):
+    plan = plan_of(mark_kept(read_table(spark, hostile_dir, "readings")))
+    assert "outcomes" in plan and not re.search("Python|Pandas|Arrow", plan)
+
+
 def test_the_rank_limit_is_applied_before_the_shuffle(spark, sample_dir):
     plan = plan_of(QUERIES["top_sensors_per_window"](spark, sample_dir))
     assert re.search(r"WindowGroupLimit .* 10, Partial", plan)

@@ -1,8 +1,9 @@
 """A sensor's normal level: discard values far from the mean until none is left."""
 
 import math
+from bisect import bisect_left, bisect_right
 from functools import reduce
-from itertools import count
+from itertools import accumulate, count
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -91,15 +92,18 @@ def _spreads(n: pd.Series, total: pd.Series, squares: pd.Series) -> pd.DataFrame
 
 
 def _clip(bars: list[tuple[int, int]]) -> tuple:
+    """What a pass keeps is a range of the sorted values, so prefix sums give its moments."""
+    bars = sorted(bars)
+    values = [value for value, _ in bars]
+    sums = [list(accumulate((v**power * n for v, n in bars), initial=0)) for power in range(3)]
+    start, stop = 0, len(bars)
     for passes in count():
-        n = sum(copies for _, copies in bars)
-        total = sum(value * copies for value, copies in bars)
-        squares = sum(value * value * copies for value, copies in bars)
+        n, total, squares = (prefix[stop] - prefix[start] for prefix in sums)
         low, high, mean, deviation = _spread(n, total, squares)
-        kept = [bar for bar in bars if low <= bar[0] <= high]
-        if len(kept) == len(bars):
-            return passes, n, min(bars)[0], max(bars)[0], mean, deviation
-        bars = kept
+        kept = bisect_left(values, low, start, stop), bisect_right(values, high, start, stop)
+        if kept == (start, stop):
+            return passes, n, values[start], values[stop - 1], mean, deviation
+        start, stop = kept
 
 
 def _clip_histograms(values: pd.Series, copies: pd.Series) -> pd.DataFrame:

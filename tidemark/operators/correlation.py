@@ -34,7 +34,7 @@ def correlate(
 
     It is taken over the windows they share, and is null if either is constant there.
     """
-    return _per_tile(readings, sensors, lambda tile: _compare(tile, min_windows), _PAIRS)
+    return _per_tile(readings, sensors, lambda tile: _pairs(tile, min_windows), _PAIRS)
 
 
 def redundant_groups(
@@ -50,7 +50,7 @@ def redundant_groups(
     links = _per_tile(
         readings,
         sensors,
-        lambda tile: _spanning_links(_compare(tile, min_windows), min_correlation),
+        lambda tile: _spanning_links(tile, min_windows, min_correlation),
         "high BIGINT, low BIGINT",
     )
     followers = smallest_connected(links).selectExpr("high AS sensor_id", "low AS group_id")
@@ -128,35 +128,38 @@ def _matrix_of_means(tile: pa.Table) -> np.ndarray:
     return matrix
 
 
-def _compare(tile: pa.Table, min_windows: int) -> pa.Table:
-    """Correlate the pairs of sensors that belong to this tile and share enough windows."""
-    tile = tile.sort_by("sensor_id")
+def _correlations(tile: pa.Table, min_windows: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Matrices over a tile's sensors: which pairs it judges, their shared windows, their result."""
     means = _matrix_of_means(tile)
     present = np.isfinite(means).astype(float)
     # Shifted by one of its own values, a constant series becomes exactly zero.
     centred = np.nan_to_num(means - np.fmax.reduce(means, axis=1, keepdims=True, initial=-np.inf))
     shared = present @ present.T
+    ids = tile["sensor_id"].to_numpy()
     belongs = tile["block"].to_numpy()[:, None] == tile["other"].to_numpy()
-    a, b = np.nonzero(np.triu(belongs & (shared >= min_windows), 1))
+    judged = belongs & (ids[:, None] < ids) & (shared >= min_windows)
 
-    n = shared[a, b]
     sums, squares = centred @ present.T, centred**2 @ present.T
-    scatter_a = squares[a, b] - sums[a, b] ** 2 / n
-    scatter_b = squares[b, a] - sums[b, a] ** 2 / n
     with np.errstate(divide="ignore", invalid="ignore"):
-        together = (centred @ centred.T)[a, b] - sums[a, b] * sums[b, a] / n
-        correlation = together / np.sqrt(scatter_a * scatter_b)
-        precision = np.minimum(scatter_a / squares[a, b], scatter_b / squares[b, a])
-    for pair in np.flatnonzero(precision < _CANCELLATION):
-        correlation[pair] = _careful_correlation(means[[a[pair], b[pair]]])
-
+        scatter = squares - sums**2 / shared
+        correlation = (centred @ centred.T - sums * sums.T / shared) / np.sqrt(scatter * scatter.T)
+        precision = np.minimum(scatter / squares, (scatter / squares).T)
+    for a, b in np.argwhere(judged & (precision < _CANCELLATION)):
+        correlation[a, b] = _careful_correlation(means[[a, b]])
+    return judged, shared, np.clip(correlation, -1, 1)
+
+
+def _pairs(tile: pa.Table, min_windows: int) -> pa.Table:
+    """A row for each pair of sensors that belongs to this tile and shares enough windows."""
+    judged, shared, correlation = _correlations(tile, min_windows)
+    a, b = np.nonzero(judged)
     return pa.table(
         {
             "sensor_a": tile["sensor_id"].take(a),
             "sensor_b": tile["sensor_id"].take(b),
             "gateway_id": tile["gateway_id"].take(a),
-            "windows_n": n.astype(np.int64),
-            "correlation": pa.array(np.clip(correlation, -1, 1), mask=np.isnan(correlation)),
+            "windows_n": shared[a, b].astype(np.int64),
+            "correlation": pa.array(correlation[a, b], from_pandas=True),
         }
     )
 
@@ -166,10 +169,11 @@ def _careful_correlation(pair: np.ndarray) -> float:
     return np.corrcoef(shared)[0, 1] if np.ptp(shared, axis=1).all() else np.nan
 
 
-def _spanning_links(pairs: pa.Table, min_correlation: float) -> pa.Table:
-    """Link each sensor to the smallest that the close pairs connect it with."""
-    close = pairs["correlation"].to_numpy() >= min_correlation
-    ends = np.concatenate([pairs[end].to_numpy()[close] for end in ("sensor_a", "sensor_b")])
+def _spanning_links(tile: pa.Table, min_windows: int, min_correlation: float) -> pa.Table:
+    """Link each sensor to the smallest that the tile's close pairs connect it with."""
+    judged, _, correlation = _correlations(tile, min_windows)
+    close = np.concatenate(np.nonzero(judged & (correlation >= min_correlation)))
+    ends = tile["sensor_id"].to_numpy()[close]
     sensors, ends = np.unique(ends, return_inverse=True)
     a, b = np.split(ends, 2)
     root = np.arange(len(sensors))

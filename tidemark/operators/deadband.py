@@ -1,12 +1,5 @@
 """Deadband compression: keep a point only if it strays too far from the last one kept."""
 
-import math
-from collections.abc import Iterator
-from functools import partial
-
-import numpy as np
-import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +8,12 @@ from tidemark.operators.slices import SLICE, Fold, Frame, Slices
 TOLERANCE = 5
 POINTS = "sensor_id BIGINT, ts_ms BIGINT, value INT"
 
+# A sensor's points within one slice form an array, so these slices are smaller than others.
+_SLICE_ROWS = 250_000
+
+# Flags are gathered in short strings first, since every append copies what is there.
+_FLAGS_PER_BLOCK = 256
+
 
 def mark_kept(readings: DataFrame, tolerance: int = TOLERANCE) -> DataFrame:
     """One point per sensor and time, the last arrival winning, with the flag ``kept``.
@@ -25,85 +24,69 @@ def mark_kept(readings: DataFrame, tolerance: int = TOLERANCE) -> DataFrame:
     through for each slice, and chaining the outcomes tells every slice its true start.
     """
     rows = readings.selectExpr("sensor_id", "ts_ms", "value", "~arrival_seq AS age")
-    slices = Slices(rows, ["sensor_id"], ["ts_ms", "age"])
-    points = _points(rows, slices)
+    slices = Slices(rows, ["sensor_id"], ["ts_ms", "age"], max_slice_rows=_SLICE_ROWS)
+    chunks = _chunks(rows, slices)
     if slices.splits_a_group:
-        starts = (
-            _points(rows.where(slices.in_split_group()), slices)
-            .sortWithinPartitions("sensor_id", SLICE, "ts_ms")
-            .mapInPandas(
-                partial(_play_through, tolerance=tolerance),
-                f"sensor_id BIGINT, {SLICE} INT, first_value BIGINT, outcomes ARRAY<BIGINT>",
-            )
-            .groupBy("sensor_id")
-            .applyInPandas(_chain, f"sensor_id BIGINT, {SLICE} INT, held BIGINT")
-        )
+        starts = _held_at_start(_chunks(rows.where(slices.in_split_group()), slices), tolerance)
         # There is at most one start per slice.
-        points = points.join(F.broadcast(starts), ["sensor_id", SLICE], "left")
+        chunks = chunks.join(F.broadcast(starts), ["sensor_id", SLICE], "left")
     else:
-        points = points.withColumn("held", F.expr("bigint(NULL)"))
-    return points.sortWithinPartitions("sensor_id", SLICE, "ts_ms").mapInArrow(
-        partial(_follow, tolerance=tolerance), f"{POINTS}, kept BOOLEAN"
+        chunks = chunks.withColumn("held", F.expr("bigint(NULL)"))
+    flags = f"""aggregate(
+        sequence(0, size(levels) - 1, {_FLAGS_PER_BLOCK}),
+        struct(held, '' AS flags),
+        (done, start) -> aggregate(
+            sequence(start, least(start + {_FLAGS_PER_BLOCK}, size(levels)) - 1),
+            struct(done.held AS held, '' AS flags),
+            (state, i) -> IF(
+                abs(levels[i] - state.held) <= {tolerance},
+                struct(state.held AS held, state.flags || '-' AS flags),
+                struct(levels[i] AS held, state.flags || 'k' AS flags)
+            ),
+            state -> struct(state.held AS held, done.flags || state.flags AS flags)
+        )
+    ).flags"""
+    return (
+        chunks.selectExpr("sensor_id", "points", f"split({flags}, '') AS flags")
+        .selectExpr("sensor_id", "inline(arrays_zip(points, flags)) AS (point, flag)")
+        .selectExpr("sensor_id", "point.*", "flag = 'k' AS kept")
     )
 
 
-def _points(rows: DataFrame, slices: Slices) -> DataFrame:
+def _chunks(rows: DataFrame, slices: Slices) -> DataFrame:
+    """Per sensor and slice, its ``points`` in time order and their values as 64-bit ``levels``."""
     return (
         slices.running(rows, previous_ms=Fold("max", "ts_ms", Frame.BEFORE))
         .where("previous_ms IS DISTINCT FROM ts_ms")
-        .select(SLICE, "sensor_id", "ts_ms", "value")
+        .groupBy("sensor_id", SLICE)
+        .agg(F.expr("sort_array(collect_list(struct(ts_ms, value))) AS points"))
+        .withColumn("levels", F.expr("CAST(points.value AS ARRAY<BIGINT>)"))
     )
 
 
-def _thin(values: list[int], held: float, tolerance: int) -> tuple[list[int], float]:
-    """The rule itself: the places of the values to keep, and the value held after them."""
-    places = []
-    for place, value in enumerate(values):
-        if abs(value - held) > tolerance:
-            places.append(place)
-            held = value
-    return places, held
-
+def _held_at_start(chunks: DataFrame, tolerance: int) -> DataFrame:
+    """The value ``held`` at the start of each of a sensor's slices; null for the first.
 
-def _follow(batches: Iterator[pa.RecordBatch], tolerance: int) -> Iterator[pa.RecordBatch]:
-    """Apply the rule to one sorted slice, a batch at a time."""
-    sensor = held = None
-    for batch in batches:
-        sensors, starts = np.unique(batch["sensor_id"].to_numpy(), return_index=True)
-        series = np.split(batch["value"].to_numpy(), starts[1:])
-        kept = np.zeros(len(batch), dtype=bool)
-        for owner, start, values in zip(sensors, starts, series):
-            if owner != sensor:
-                inherited = batch["held"][start]
-                sensor, held = owner, inherited.as_py() if inherited.is_valid else math.inf
-            places, held = _thin(values.tolist(), held, tolerance)
-            kept[start:][places] = True
-        yield batch.select(["sensor_id", "ts_ms", "value"]).append_column("kept", pa.array(kept))
-
-
-def _play_through(frames: Iterator[pd.DataFrame], tolerance: int) -> Iterator[pd.DataFrame]:
-    """Per sensor in a slice, the value held at the end for each that may be held at the start."""
-    first_values, outcomes = {}, {}
-    for frame in frames:
-        for part, points in frame.groupby(["sensor_id", SLICE]):
-            values = points["value"].tolist()
-            first = first_values.setdefault(part, values[0])
-            cases = outcomes.get(part, range(first - tolerance, first + tolerance + 1))
-            after = {held: _thin(values, held, tolerance)[1] for held in set(cases)}
-            outcomes[part] = [after[held] for held in cases]
-    if outcomes:
-        yield pd.DataFrame(
-            [(*part, first_values[part], held) for part, held in outcomes.items()],
-            columns=["sensor_id", SLICE, "first_value", "outcomes"],
+    A step of more than twice the tolerance is kept whatever was held. A slice with such a step
+    has one outcome only, and is played through once.
+    """
+    step = f"(held, level) -> IF(abs(level - held) <= {tolerance}, held, level)"
+    steps = "zip_with(levels, slice(levels, 2, size(levels)), (one, next) -> abs(next - one))"
+    outcomes = f"""IF(
+        array_max({steps}) > {2 * tolerance},
+        array_repeat(aggregate(levels, levels[0], {step}), {2 * tolerance + 1}),
+        transform(
+            sequence(levels[0] - {tolerance}, levels[0] + {tolerance}),
+            start -> aggregate(levels, start, {step})
         )
-
-
-def _chain(parts: pd.DataFrame) -> pd.DataFrame:
-    """The value held at the start of each of a sensor's slices but the first."""
-    parts = parts.sort_values(SLICE)
-    held_after = []
-    for first, outcomes in zip(parts["first_value"], parts["outcomes"]):
-        tolerance = len(outcomes) // 2
-        offset = held_after[-1] - first if held_after else 0
-        held_after.append(outcomes[tolerance + (offset if abs(offset) <= tolerance else 0)])
-    return parts.iloc[1:][["sensor_id", SLICE]].assign(held=held_after[:-1])
+    )"""
+    offset = "element_at(held, -1) - part.first"
+    chained = f"""aggregate(parts, array(bigint(NULL)), (held, part) -> array_append(
+        held, part.outcomes[int({tolerance} + IF(abs({offset}) <= {tolerance}, {offset}, 0))]
+    ))"""
+    return (
+        chunks.selectExpr("sensor_id", SLICE, "levels[0] AS first", f"{outcomes} AS outcomes")
+        .groupBy("sensor_id")
+        .agg(F.expr(f"sort_array(collect_list(struct({SLICE}, first, outcomes))) AS parts"))
+        .selectExpr("sensor_id", f"inline(arrays_zip(parts.{SLICE}, {chained})) AS ({SLICE}, held)")
+    )

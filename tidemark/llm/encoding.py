@@ -1,7 +1,9 @@
 """Token ids of whole texts, by a tokenizer file of the ``tokenizers`` library."""
 
+import itertools
 import json
 import os
+import re
 from functools import cached_property
 from pathlib import Path
 
@@ -12,14 +14,7 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from tidemark.llm.batches import (
-    binary_array,
-    bounded_ranges,
-    broadcast_by_value,
-    byte_lengths,
-    flat_bytes,
-    offsets_of,
-)
+from tidemark.llm.batches import binary_array, broadcast_by_value, flat_bytes
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
@@ -28,7 +23,18 @@ ID_TYPE = np.dtype("<u4")
 
 _ID_LISTS = pa.large_list(pa.uint32())
 _REMEMBERED_BYTES = 8 * 2**20
-_BYTES_PER_CALL = 2**14
+_WORDS_AT_ONCE = 2**12
+
+# Punctuation that cannot be part of a special token.
+_IS_PUNCTUATION = np.isin(range(256), list(b"!\"#$%&'()*+,-.:;=?@[]"))
+
+# Latin and Cyrillic letters, after at most one space.
+_PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏЀ-ҁ]+$"
+
+# The characters in which a byte-level vocabulary spells bytes: a visible Latin-1 character stands
+# for itself, and the other bytes are numbered from U+0100 on.
+_HIDDEN_BYTES = np.array([not chr(byte).isprintable() or byte == 0x20 for byte in range(256)])
+_BYTE_CHARACTERS = np.where(_HIDDEN_BYTES, 255 + np.cumsum(_HIDDEN_BYTES), range(256)).astype("<u2")
 
 
 def shared_encoder(spark: SparkSession, tokenizer_path: str | None = None) -> Broadcast:
@@ -47,9 +53,9 @@ def shared_encoder(spark: SparkSession, tokenizer_path: str | None = None) -> Br
 class Encoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, many texts at once.
 
-    A byte-level tokenizer never merges across the start of a space that follows a visible
-    character. Texts are cut there, and each different word is encoded once and remembered, up to
-    a fixed amount of memory. Other tokenizers are given the texts whole.
+    A byte-level tokenizer never merges across the end of a word. Texts are cut there, and each
+    different word is encoded once and remembered, up to a fixed amount of memory. Other
+    tokenizers are given the texts whole.
     """
 
     def __init__(self, definition: str) -> None:
@@ -84,23 +90,34 @@ class Encoder:
         return tokenizer
 
     def _look_up(self, words: pa.Array) -> pa.Array:
-        places = pc.index_in(words, value_set=self._words).fill_null(-1).to_numpy().copy()
-        unknown = places < 0
-        new = words.filter(unknown)
-        places[unknown] = len(self._words) + np.arange(len(new))
-        calls = bounded_ranges(byte_lengths(new), _BYTES_PER_CALL)
-        new_ids = [self._tokenize(new[rows]) for rows in calls]
+        """The ids of different words, from memory where possible."""
+        asked = pc.index_in(self._words, value_set=words).fill_null(len(words)).to_numpy()
+        places = np.full(len(words) + 1, -1)
+        places[asked] = np.arange(len(asked))
+        unknown = np.flatnonzero(places[:-1] < 0)
+        places[unknown] = len(asked) + np.arange(len(unknown))
+        new = words.take(unknown)
+        starts = range(0, len(new), _WORDS_AT_ONCE)
+        new_ids = [self._tokenize(new.slice(start, _WORDS_AT_ONCE)) for start in starts]
         word_ids = pa.concat_arrays([self._word_ids, *new_ids])
         if self._words.nbytes + new.nbytes <= _REMEMBERED_BYTES:
             self._words, self._word_ids = pa.concat_arrays([self._words, new]), word_ids
-        return word_ids.take(places)
+        return word_ids.take(places[:-1])
 
     def _tokenize(self, words: pa.Array) -> pa.Array:
-        encoding = self._tokenizer.encode(
-            words.cast(pa.string()).to_pylist(), is_pretokenized=True, add_special_tokens=False
-        )
-        sizes = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words))
-        return pa.LargeListArray.from_arrays(offsets_of(sizes), pa.array(encoding.ids, pa.uint32()))
+        """A plain word would not be split any further, so it goes straight to the merges."""
+        data, offsets = flat_bytes(words)
+        spelled = _BYTE_CHARACTERS[data].tobytes().decode("utf-16-le")
+        texts = words.view(pa.string())
+        plain = pc.match_substring_regex(texts, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        merge, encode = self._tokenizer.model.tokenize, self._tokenizer.encode
+        ids = [
+            [token.id for token in merge(spelled[start:end])]
+            if plain[row]
+            else encode(texts[row].as_py(), add_special_tokens=False).ids
+            for row, (start, end) in enumerate(itertools.pairwise(offsets.tolist()))
+        ]
+        return pa.array(ids, _ID_LISTS)
 
 
 def _encodes_words_alone(definition: dict) -> bool:
@@ -110,21 +127,26 @@ def _encodes_words_alone(definition: dict) -> bool:
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
-        and not any(
-            " " in token["content"] or token["lstrip"] or token["rstrip"]
+        and all(
+            re.fullmatch(r"<[\w|/]+>", token["content"])
+            and not (token["lstrip"] or token["rstrip"])
             for token in definition.get("added_tokens", [])
         )
     )
 
 
 def _word_borders(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """The borders of texts, and the spaces after a character that is certainly no white space.
+    """The borders of texts, and the places inside them that certainly lie between two tokens.
 
-    Those are the visible ASCII characters and the two-byte characters from U+00C0 on.
+    Those are before white space that follows a visible character, and before punctuation
+    that follows a letter. Only ASCII and the letters of Latin-1 and Cyrillic are recognised.
     """
-    ends_visible = (data > 0x20) & (data < 0x7F)
-    ends_visible[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
+    ends_letter = (data | 0x20) - ord("a") < 26
+    lead, last = data[:-1], data[1:]
+    ends_letter[1:] |= (lead == 0xC3) & (last | 0x20 != 0xB7) | (lead | 1 == 0xD1)
+    ends_visible = ends_letter | (data > 0x20) & (data < 0x7F)
     is_border = np.zeros(len(data) + 1, bool)
-    is_border[1:-1] = ends_visible[:-1] & (data[1:] == 0x20)
+    is_border[1:-1] = ends_visible[:-1] & ((last == ord(" ")) | (last == ord("\n")))
+    is_border[1:-1] |= ends_letter[:-1] & _IS_PUNCTUATION.take(last)
     is_border[offsets] = True
     return np.flatnonzero(is_border)

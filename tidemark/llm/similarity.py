@@ -7,9 +7,9 @@
 4. The shingles of the remaining pairs are compared exactly, and links are closed into classes.
 
 Pairs never become rows. Each set that has a candidate is put in one block of bounded size, with
-those that share its earliest neighbour. A task compares two blocks that have a band in common,
-and returns per set only its number of links and one edge. So each pair is judged exactly once,
-and a huge group of near copies is spread over many tasks.
+its neighbours. A task compares two blocks that have a band in common, and returns per set only
+its number of links and one edge. So each pair is judged exactly once, and a huge group of near
+copies is spread over many tasks.
 """
 
 import hashlib
@@ -41,6 +41,8 @@ _SKETCHES = "doc_id long, version long, size long, fingerprint binary, signature
 # However short they are, about this many documents fill a block.
 _BLOCK_DOCUMENTS = 512
 
+_ANCHOR_SALTS = 64
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -92,8 +94,9 @@ def similarity_classes(documents: DataFrame, similarity: Similarity = Similarity
     totals = ["min(doc_id) AS first", "count(*) AS copies"]
     worded = sketches.where("fingerprint IS NOT NULL")
     members = pin_as_table(with_group_totals(worded, "fingerprint", "doc_id", totals))
-    sets = members.where("doc_id = first")
-    links = pin_as_table(_compare_tiles(_tiles(sets, similarity), sets, texts, similarity))
+    sets = pin_as_table(_with_candidates(members.where("doc_id = first"), similarity))
+    tiles = _tiles(pin_as_table(_with_blocks(sets, similarity.block_bytes)))
+    links = pin_as_table(_compare_tiles(tiles, texts, similarity))
     classes = smallest_connected(
         links.where("doc_id > root").selectExpr("doc_id AS high", "root AS low")
     )
@@ -161,40 +164,60 @@ def _sketch(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return texts.mapInArrow(sketch, _SKETCHES)
 
 
-def _tiles(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """For each set with a candidate: its ``block``, and each ``(low, high)`` pair that needs it."""
+def _with_candidates(sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """The sets that share a band: those ``buckets``, and their earliest member, the ``anchor``."""
     width = similarity.band_values
     places = range(1, similarity.signature_length + 1, width)
     bands = [f"xxhash64({place}, substr(signature, {place}, {width}))" for place in places]
     banded = sets.selectExpr("doc_id", f"explode(array({', '.join(bands)})) AS bucket")
     totals = ["min(doc_id) AS earliest", "count(*) AS n"]
-    neighboured = pin_as_table(
+    return (
         with_group_totals(banded, "bucket", "doc_id", totals, having="n > 1")
         .groupBy("doc_id")
         .agg(F.min("earliest").alias("anchor"), F.collect_list("bucket").alias("buckets"))
-        .join(sets.select("doc_id", "size"), "doc_id")
+        .join(sets.select("doc_id", "size", "copies", "signature"), "doc_id")
+    )
+
+
+def _with_blocks(sets: DataFrame, block_bytes: int) -> DataFrame:
+    """Put each set in a ``block``, so that those of a bucket lie in few and full blocks.
+
+    An anchor belongs to the region of the earliest anchor that it meets in a bucket. A region's
+    anchors are laid end to end and cut into blocks.
+    """
+    regions = (
+        sets.selectExpr("explode(buckets) AS bucket", "anchor")
+        .distinct()
+        .selectExpr("anchor", "min(anchor) OVER (PARTITION BY bucket) AS region")
+        .groupBy("anchor")
+        .agg(F.min("region").alias("region"))
+    )
+    salted = sets.withColumn("salt", F.pmod(F.xxhash64("doc_id"), F.lit(_ANCHOR_SALTS)))
+    stretches = (
+        salted.groupBy("anchor", "salt")
+        .agg(F.expr(f"sum(greatest(size, {block_bytes // _BLOCK_DOCUMENTS})) AS bytes"))
+        .join(regions, "anchor")
+        .selectExpr("*", "sum(bytes) OVER (PARTITION BY region ORDER BY anchor, salt) AS reach")
     )
-    weight = f"sum(greatest(size, {similarity.block_bytes // _BLOCK_DOCUMENTS}))"
-    parts = [f"ceil({weight} / {similarity.block_bytes}) AS parts"]
-    blocked = pin_as_table(
-        with_group_totals(neighboured, "anchor", "doc_id", parts).selectExpr(
-            "doc_id", "buckets", "xxhash64(anchor, pmod(xxhash64(doc_id, anchor), parts)) AS block"
-        )
+    place = "reach - bytes + pmod(xxhash64(doc_id, anchor), bytes)"
+    return salted.join(stretches, ["anchor", "salt"]).selectExpr(
+        *sets.columns, f"xxhash64(region, ({place}) DIV {block_bytes}) AS block"
     )
-    present = blocked.selectExpr("explode(buckets) AS bucket", "block").distinct()
+
+
+def _tiles(sets: DataFrame) -> DataFrame:
+    """Each set once for each block that shares a bucket with its own, as ``(low, high)``."""
+    present = sets.selectExpr("explode(buckets) AS bucket", "block").distinct()
     partners = (
         present.join(present.withColumnRenamed("block", "partner"), "bucket")
         .select("block", "partner")
         .distinct()
     )
-    return blocked.join(partners, "block").selectExpr(
-        "doc_id", "block", "least(block, partner) AS low", "greatest(block, partner) AS high"
-    )
+    pair = "least(block, partner) AS low", "greatest(block, partner) AS high"
+    return sets.join(partners, "block").selectExpr("doc_id", "copies", "signature", "block", *pair)
 
 
-def _compare_tiles(
-    tiles: DataFrame, sets: DataFrame, texts: DataFrame, similarity: Similarity
-) -> DataFrame:
+def _compare_tiles(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Per tile and linked set: the documents linked to it, and the smallest id it reaches there."""
     steps = similarity.pruning_steps()
 
@@ -211,8 +234,7 @@ def _compare_tiles(
         return pa.table({"doc_id": ids[linked], "root": roots[linked], "n_links": n_links[linked]})
 
     return (
-        tiles.join(sets.select("doc_id", "copies", "signature"), "doc_id")
-        .join(one_per_id(texts, "doc_id", "version").drop("version"), "doc_id")
+        tiles.join(one_per_id(texts, "doc_id", "version").drop("version"), "doc_id")
         .groupBy("low", "high")
         .applyInArrow(compare, "doc_id long, root long, n_links long")
     )

@@ -79,4 +79,5 @@ def test_the_sample_corpus_equals_brute_force_and_is_shuffled_once(spark, sample
         (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
         for doc_id, size, spans, kept in brute_force(rows)
     ]
-    assert physical_plan(found).split("== Initial Plan ==")[0].count("FileScan") == 1
+    final_plan = physical_plan(found).split("== Initial Plan ==")[0]
+    assert len(re.findall("FileScan .*text:string", final_plan)) == 1

@@ -5,13 +5,14 @@ with a smaller id, or further up in its own. That is where the longest previous
 reaches ``length``. No single suffix array is built. Equal strings have the same *anchor*, the
 smallest hash among their short substrings, so the suffixes of each anchor can be sorted apart.
 
-1. Each document is reduced to runs of consecutive starts that have one anchor. Only these few
-   numbers are shuffled, and a run whose anchor occurs nowhere else cannot repeat.
+1. Whole copies of a document go at once. Every other one is reduced to runs of consecutive starts
+   that have one anchor. Only these few numbers are shuffled, and a run whose anchor occurs
+   nowhere else cannot repeat.
 2. The bytes of the other runs go to their anchor's bucket. The suffixes of a frequent anchor are
    dealt out by a hash of their whole string instead, and each task sends equal bytes only once.
 3. Each bucket's suffix array gives the longest previous factors, and thereby the spans to cut.
 
-Hashes only route suffixes. Whether two strings are equal is decided on their bytes.
+Anchors only route suffixes. Whether two strings are equal is decided on their bytes.
 """
 
 import itertools
@@ -34,9 +35,10 @@ from tidemark.llm.batches import (
     spread_ranges,
     text_slices,
 )
-from tidemark.llm.groups import one_per_id
+from tidemark.llm.groups import one_per_id, with_group_totals
 from tidemark.llm.suffixes import longest_previous_factors, suffix_array
 from tidemark.llm.words import BASE
+from tidemark.scratch import pin_as_table
 
 _ANCHOR_BITS = 48
 
@@ -79,15 +81,17 @@ def remove_repeats(
 
     Texts are taken as UTF-8, strings never cross documents, and all are judged on the input.
     Null and empty texts have no bytes. Rows without an id are left out, and rows that share an id
-    are one document, of the smallest text. Other columns are ignored. ``bucket_suffixes`` is the
-    size from which an anchor's bucket is split; it changes no result.
+    are one document, of the text with the smallest ``xxhash64``. Other columns are ignored.
+    ``bucket_suffixes`` is the size from which an anchor's bucket is split; it changes no result.
     """
     if length < 1:
         raise ValueError("length must be at least 1")
     as_bytes = documents.select(long_id(), F.expr("binary(coalesce(text, '')) AS text"))
-    texts = one_per_id(as_bytes, "doc_id", "text")
+    texts = one_per_id(as_bytes, "doc_id", F.xxhash64("text"))
+    copies = _whole_copies(as_bytes, length)
 
-    runs = texts.mapInArrow(lambda batches: _tallied_runs(batches, length), _RUNS)
+    originals = texts.join(copies, "doc_id", "left").where("end IS NULL").select(texts.columns)
+    runs = originals.mapInArrow(lambda batches: _tallied_runs(batches, length), _RUNS)
     wanted = (
         _with_anchor_sizes(runs)
         .withColumn("bucket", F.when(F.col("suffixes") <= bucket_suffixes, F.col("anchor")))
@@ -101,25 +105,38 @@ def remove_repeats(
         .repartition("bucket")
         .sortWithinPartitions("bucket")
         .mapInArrow(lambda batches: _repeats(batches, length), from_arrow_schema(_SPANS))
+        .unionByName(copies)
         .groupBy("doc_id")
         .agg(F.expr("collect_list(struct(start, end)) AS spans"))
     )
     return texts.join(repeated, "doc_id", "left").mapInArrow(_cut, from_arrow_schema(_RESULT))
 
 
+def _whole_copies(texts: DataFrame, length: int) -> DataFrame:
+    """A span over all of each document that has ``length`` bytes and equals an earlier one."""
+    digests = texts.selectExpr(
+        "doc_id", "xxhash64(text) version", "unhex(sha2(text, 256)) digest", "length(text) size"
+    )
+    eligible = pin_as_table(one_per_id(digests, "doc_id", "version").where(f"size >= {length}"))
+    totals = ["min(doc_id) AS first", "count(*) AS n"]
+    grouped = with_group_totals(eligible, "digest", "doc_id", totals, having="n > 1")
+    later = grouped.where("doc_id > first")
+    return pin_as_table(later.selectExpr("doc_id", "0L AS start", "bigint(size) AS end"))
+
+
 def _with_anchor_sizes(runs: DataFrame) -> DataFrame:
     """The runs that may repeat, each with the number of ``suffixes`` that have its anchor.
 
     The runs of a crowded anchor stay with their lot. Only their tally meets the other lots' rows,
     and then brings the total back, so no anchor gathers more than one row per lot.
     """
-    meeting = Window.partitionBy("anchor", F.expr("IF(doc_id IS NULL, NULL, lot)"))
-    back_home = Window.partitionBy("anchor", F.coalesce("lot", "doc_id"))
+    same_lot = Window.partitionBy("anchor", "lot")
     return (
-        runs.withColumn("suffixes", F.sum("count").over(meeting))
-        .where("lot IS NOT NULL OR suffixes > count")
-        .withColumn("suffixes", F.max("suffixes").over(back_home))
-        .where("doc_id IS NOT NULL")
+        runs.withColumn("suffixes", F.sum("count").over(same_lot))
+        .where("lot IS NOT NULL OR start < 0 OR suffixes > count")
+        .withColumn("lot", F.expr("IF(start < 0, doc_id, lot)"))
+        .withColumn("suffixes", F.max("suffixes").over(same_lot))
+        .where("start >= 0")
     )
 
 
@@ -144,17 +161,20 @@ def _tally(
     counts: np.ndarray,
     periodic: np.ndarray,
 ) -> pa.RecordBatch:
-    """Mark the runs of anchors that recur in a lot, and add a tally without a document for each."""
+    """Mark the runs of anchors that recur in a lot, and add a tally for each such anchor.
+
+    A tally is a run that starts at -1, with its lot in place of a document.
+    """
     distinct, numbers = np.unique(anchors, return_inverse=True)
     crowded = np.bincount(numbers, 1 + periodic) > 1
     tallies = np.bincount(numbers, counts)[crowded].astype(np.int64)
-    padding, is_tally = (0, len(tallies)), np.arange(len(anchors) + len(tallies)) >= len(anchors)
+    stays = np.pad(crowded[numbers], (0, len(tallies)))
     return pa.record_batch(
         {
             "anchor": np.concatenate([anchors, distinct[crowded]]),
-            "lot": pa.array(np.full(len(is_tally), lot), mask=np.pad(~crowded[numbers], padding)),
-            "doc_id": pa.array(np.pad(doc_ids, padding), mask=is_tally),
-            "start": np.pad(starts, padding),
+            "lot": pa.array(np.full(len(stays), lot), mask=~stays),
+            "doc_id": np.concatenate([doc_ids, np.full(len(tallies), lot)]),
+            "start": np.concatenate([starts, np.full(len(tallies), -1)]),
             "count": np.concatenate([counts, tallies]),
         }
     )

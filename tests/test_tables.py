@@ -109,6 +109,14 @@ def test_a_writer_folds_its_commits_unseen_by_plain_readers(spark, tmp_path, mon
     assert rows_of(spark.read.parquet(str(tmp_path)).drop("commit")) == expected
 
 
+def test_the_regular_writer_notices_that_another_took_a_turn(spark, tmp_path):
+    regular, other = (KeyedTable(spark, tmp_path, LAYOUT, ["key"]) for _ in range(2))
+    regular.claim()
+    for number, writer in enumerate([other, regular, other, other, regular]):
+        writer.append(frame(spark, [(1, str(number))], LAYOUT))
+        assert (other.last_commit(), rows_of(other.read())) == (number, [(1, str(number))])
+
+
 def test_paths_may_hold_pattern_characters(spark, tmp_path):
     table = Table(spark, tmp_path / "run [1] {a,b}", LAYOUT)
     for _ in range(2):

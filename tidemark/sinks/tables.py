@@ -40,6 +40,9 @@ _EMPTY_BYTES = 2**12
 # Holds the schema of a table whose first write had no rows.
 _CREATED = "_created"
 
+# Holds the number of each commit with which a writer took over from another.
+_TURNS = "_turns"
+
 
 class _Piece(NamedTuple):
     """A folder that holds the commits ``first`` to ``last``."""
@@ -62,6 +65,7 @@ class Table:
         self._schema = StructType.fromDDL(schema)
         self._format = file_format
         self._claimed: list[_Piece] | None = None
+        self._last_own = -1
 
     @staticmethod
     def stored_schema(spark: SparkSession, path: str) -> StructType:
@@ -74,7 +78,10 @@ class Table:
         return StructType()
 
     def claim(self) -> None:
-        """Become the table's only writer: list it this once, and fold commits as they pile up."""
+        """Become the table's regular writer, which folds commits as they pile up.
+
+        It lists the table this once, and again only after another writer has taken a turn.
+        """
         self._claimed = self._list()
 
     def exists(self) -> bool:
@@ -83,7 +90,7 @@ class Table:
 
     def last_commit(self) -> int:
         """The number of the last write that changed the table, or -1."""
-        return max((piece.last for piece in self._list()), default=-1)
+        return _last(self._list())
 
     def live_folders(self) -> list[str]:
         """The paths of the commits and folds that make up the table now."""
@@ -134,7 +141,11 @@ class Table:
         return pieces
 
     def _known(self) -> list[_Piece]:
-        return self._list() if self._claimed is None else self._claimed
+        if self._claimed is None:
+            return self._list()
+        if not self._claimed or self.folder.exists(f"{_TURNS}/{_last(self._claimed) + 1}"):
+            self.claim()
+        return self._claimed
 
     def _paths(self, pieces: Iterable[_Piece]) -> list[str]:
         return [self.folder / piece.name for piece in pieces]
@@ -143,7 +154,7 @@ class Table:
         pieces = self._known()
         if any(piece.token == token for piece in pieces):
             return
-        number = max((piece.last for piece in pieces), default=-1) + 1
+        number = _last(pieces) + 1
         staged = self.folder.staging_name()
         self._write(self._complete(rows, number, pieces).selectExpr(*self._schema.names), staged)
         if self._changes_nothing(kind, staged, pieces):
@@ -153,7 +164,10 @@ class Table:
             return
         token = token or uuid.uuid4().hex
         commit = _Piece(number, number, kind, token, f"commit={number:010d}-{kind}-{token}")
+        if number != self._last_own + 1 and not self.folder.exists(f"{_TURNS}/{number}"):
+            self.folder.write_text(f"{_TURNS}/{number}", "")
         self.folder.publish(staged, commit.name)
+        self._last_own = number
         pieces.append(commit)
         if self._claimed is not None and (number + 1) % FOLD_COMMITS == 0:
             self._fold_newest(number + 1)
@@ -260,6 +274,10 @@ class KeyedTable(Table):
         return rows.withColumn(GENERATION, F.expr(f"IF({VERSION} <= {IMPORTED}, -1L, {began}L)"))
 
 
+def _last(pieces: Iterable[_Piece]) -> int:
+    return max((piece.last for piece in pieces), default=-1)
+
+
 def _base(pieces: Iterable[_Piece]) -> int:
     """The number of the commit that supersedes all before it."""
     return max((piece.first for piece in pieces if piece.kind == "all"), default=0)
@@ -271,7 +289,8 @@ def _live(pieces: list[_Piece]) -> list[_Piece]:
     for piece in sorted(pieces, key=lambda piece: (piece.first, -piece.last)):
         if piece.first >= wanted:
             live.append(piece)
-            wanted = piece.last + 1
+            if piece.kind == "fold":
+                wanted = piece.last + 1
     return live
 
 

@@ -35,8 +35,8 @@ def caching(batch_session: SparkSession) -> Iterator[Keep]:
 class StreamJob(ABC):
     """A stream that keeps its tables and its checkpoint in one folder.
 
-    Starting a job on a folder that it has used before resumes it. While it runs, it is the only
-    writer of the tables that it holds as attributes.
+    Starting a job on a folder that it has used before resumes it. It claims the tables that it
+    holds as attributes, so that they stay compact while it runs.
     """
 
     def __init__(self, spark: SparkSession, output: str) -> None:

@@ -60,7 +60,7 @@ def test_references_and_distances_equal_plain_python(spark, references):
     classes = [n / 20 for n in (10, 5, 1, 2, 1, 1)]
     assert row.class_distance == pytest.approx(distance(classes, reference.class_shares))
     usual = [reference.word_shares[word] for word in ("the", "of", "and", "to")]
-    words = [0.5, 0.25, 0, 0, 0.25]
+    words = [n / 6 for n in (1, 1, 0, 0, 4)]
     assert row.word_distance == pytest.approx(distance(words, [*usual, 1 - sum(usual)]))
 
 

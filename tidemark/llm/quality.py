@@ -10,6 +10,7 @@ pass without one.
 """
 
 import json
+import string
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -22,13 +23,14 @@ from tidemark.llm.expressions import indices, let, total
 # References travel inside the query plan, so more labels than this are refused.
 MAX_LANGUAGES = 512
 
-_WORD = r"[^\x20\x09-\x0D]+"
-_LETTERS = r"[\p{L}\p{M}]+"
+# In Java's patterns, white space is U+0009 to U+000D and U+0020.
+_WORD = r"\S+"
+_ONLY_LETTERS = r"\A[\p{L}\p{M}]*\z"
 
-# The classes of characters: small and caseless letters; then white space, capitals, digits and
-# the punctuation of sentences; and last, all others.
-_SMALL_LETTERS = r"\p{Ll}\p{Lo}\p{Lm}\p{M}"
-_RARE_CLASSES = (
+# Small and caseless letters, white space, capitals, digits, and the punctuation of sentences.
+# All other characters form a last class.
+_CLASSES = (
+    r"\p{Ll}\p{Lo}\p{Lm}\p{M}",
     r"\s\p{Z}",
     r"\p{Lu}\p{Lt}",
     r"\p{N}",
@@ -71,11 +73,12 @@ def fit_references(
     """One reference for each ``lang`` that has ``min_language_words``, from all its documents.
 
     A class's share is its median over the documents, which a minority of junk does not move.
-    Documents without a language form one of their own, named by the empty string.
+    Common words consist of letters alone. Documents without a language form one of their own,
+    named by the empty string.
     """
     texts = documents.select(F.expr("coalesce(string(lang), '') AS lang"), text_or_empty())
     steps = F.transform(_class_shares(F.col("text")), lambda share: F.round(share * _SHARE_STEPS))
-    medians = [F.median(F.col("steps")[i]) for i in range(len(_RARE_CLASSES) + 2)]
+    medians = [F.median(F.col("steps")[i]) for i in range(len(_CLASSES) + 1)]
     classes = (
         texts.where("text != ''")
         .select("lang", steps.alias("steps"))
@@ -85,11 +88,12 @@ def fit_references(
     # Each document adds its number of words under the empty word, which thus ranks first.
     by_count = Window.partitionBy("lang").orderBy(F.desc("n"), "word")
     words = (
-        texts.select("lang", _plain_words(F.col("text")).alias("words"))
+        texts.select("lang", _words(F.col("text")).alias("words"))
         .selectExpr("lang", "size(words) AS size", "concat(array(''), words) AS words")
         .selectExpr("lang", "size", "explode_outer(words) AS word")
         .groupBy("lang", "word")
-        .agg(F.expr("sum(IF(word = '', size, 1)) AS n"))
+        .agg(F.expr(f"IF(word RLIKE r'{_ONLY_LETTERS}', sum(IF(word = '', size, 1)), 0) AS n"))
+        .where("n > 0")
         .withColumn("place", F.row_number().over(by_count))
         .where(F.col("place") <= common_words + 1)
         .groupBy("lang")
@@ -161,11 +165,11 @@ def verdict(references: Sequence[Reference], rules: Rules = Rules()) -> Column:
         return F.struct(
             *(count.cast("long").alias(name) for name, count in counts.items()),
             _class_distance(text, references).alias("class_distance"),
-            _word_distance(text, references).alias("word_distance"),
+            _word_distance(words, references).alias("word_distance"),
         )
 
     def measure_text(text: Column) -> Column:
-        return let(F.regexp_extract_all(text, F.lit(_WORD), 0), lambda words: measure(text, words))
+        return let(_words(text), lambda words: measure(text, words))
 
     return let(let(text_or_empty(), measure_text), decide)
 
@@ -188,7 +192,7 @@ def _class_distance(text: Column, references: Sequence[Reference]) -> Column:
     )
 
 
-def _word_distance(text: Column, references: Sequence[Reference]) -> Column:
+def _word_distance(words: Column, references: Sequence[Reference]) -> Column:
     """Each reference's histogram has a bin for each of its words and one for all the others."""
     vocabulary = sorted({word for each in references for word in each.word_shares})
     slots = {word: slot for slot, word in enumerate(vocabulary)}
@@ -200,10 +204,6 @@ def _word_distance(text: Column, references: Sequence[Reference]) -> Column:
         "array<struct<slots: array<int>, shares: array<double>>>",
     )
 
-    def histogram(words: Column) -> Column:
-        n_words = F.greatest(F.size(words), F.lit(1))
-        return F.transform(_counts(words, vocabulary), lambda n: n / n_words)
-
     def with_others(shares: Column) -> Column:
         return F.concat(shares, F.array(F.greatest(1 - total(shares, "double"), F.lit(0.0))))
 
@@ -212,7 +212,7 @@ def _word_distance(text: Column, references: Sequence[Reference]) -> Column:
         return jensen_shannon(let(picked, with_others), with_others(reference["shares"]))
 
     return let(
-        let(_plain_words(text), histogram),
+        F.transform(_counts(words, vocabulary), lambda n: n / F.greatest(F.size(words), F.lit(1))),
         lambda own: F.array_min(F.transform(usual, lambda reference: distance(own, reference))),
     )
 
@@ -236,49 +236,51 @@ def _counts(words: Column, vocabulary: list[str]) -> Column:
 
 
 def _class_shares(text: Column) -> Column:
-    """The share of each class among a text's characters.
+    """The share of each class among a text's characters, found by removing class after class.
 
-    Spaces and small letters are removed first, which leaves little for the other patterns.
+    Spaces and ASCII's small letters go first, in long runs, which leaves little for the others.
     """
 
-    def counts(length: Column, spaces: Column, rest: Column) -> Column:
-        rare = [F.regexp_count(rest, F.lit(f"[{characters}]")) for characters in _RARE_CLASSES]
-        others = F.regexp_count(rest, F.lit(f"[^{''.join(_RARE_CLASSES)}]"))
-        found = F.array(length - spaces - F.length(rest), spaces + rare[0], *rare[1:], others)
-        return F.transform(found, lambda n: n / F.greatest(length, F.lit(1)))
+    def lengths(rest: Column, classes: Sequence[str]) -> Column:
+        if not classes:
+            return F.array(F.length(rest))
+        shorter = F.regexp_replace(rest, f"[{classes[0]}]+", "")
+        later = let(shorter, lambda left: lengths(left, classes[1:]))
+        return F.array_prepend(later, F.length(rest))
 
-    parts = F.struct(
-        F.length(text).alias("length"),
-        (F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" ")))).alias("spaces"),
-        F.regexp_replace(text, f"[a-z {_SMALL_LETTERS}]+", "").alias("rest"),
-    )
-    return let(parts, lambda part: counts(part["length"], part["spaces"], part["rest"]))
+    def shares(sizes: Column) -> Column:
+        whole, spaces, *left = (sizes[i] for i in range(len(_CLASSES) + 3))
+        counts = [before - after for before, after in zip(left, [*left[1:], 0])]
+        counts[0] += whole - spaces - left[0]
+        counts[1] += spaces
+        return F.array(*(count / F.greatest(whole, F.lit(1)) for count in counts))
+
+    spaces = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" ")))
+    rest = F.regexp_replace(text, f"[ {string.ascii_lowercase}]+", "")
+    left = let(rest, lambda rare: lengths(rare, _CLASSES))
+    return let(F.concat(F.array(F.length(text), spaces), left), shares)
 
 
-def _plain_words(text: Column) -> Column:
-    return F.regexp_extract_all(F.lower(text), F.lit(_LETTERS), 0)
+def _words(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit(_WORD), 0)
 
 
 def _repeated_words(words: Column) -> Column:
     """How many words lie in a window that occurs more than once.
 
-    Sorting brings equal windows together. That is done on numbers first, each a window's hash
-    above its start, and then on the words of the few windows whose hash has a twin.
+    If any two windows have the same hash, sorting brings those together: first as numbers, each a
+    hash above its window's start, and then by the words of the few whose hash has a twin.
     """
-    count = F.greatest(F.size(words) - _REPEAT_WINDOW + 1, F.lit(0))
 
-    def keys(pairs: Column) -> Column:
-        def key(pair: Column, start: Column) -> Column:
-            mixed = F.shiftleft(pair, 1).bitwiseXOR(pairs[start + (_REPEAT_WINDOW - 2)])
-            return F.shiftleft(mixed, 32) + start
-
-        return F.sort_array(F.transform(F.slice(pairs, 1, count), key))
+    def window_hashes(pairs: Column) -> Column:
+        mixed = F.zip_with(pairs, _skip(pairs, _REPEAT_WINDOW - 2), lambda a, b: a.bitwiseXOR(b))
+        return F.slice(mixed, 1, F.greatest(F.size(words) - _REPEAT_WINDOW + 1, F.lit(0)))
 
     def suspects(ordered: Column) -> Column:
         def twins(key: Column, following: Column) -> Column:
             return F.when(F.shiftright(key.bitwiseXOR(following), 32) == 0, F.array(key, following))
 
-        found = F.flatten(F.array_compact(F.zip_with(ordered, _without_first(ordered), twins)))
+        found = F.flatten(F.array_compact(F.zip_with(ordered, _skip(ordered, 1), twins)))
         return F.transform(F.array_distinct(found), lambda key: key.bitwiseAND(2**31 - 1))
 
     def placed(start: Column) -> Column:
@@ -297,13 +299,18 @@ def _repeated_words(words: Column) -> Column:
 
         return total(F.transform(starts, added))
 
-    pairs = F.zip_with(words, _without_first(words), lambda one, two: F.xxhash64(one, two))
-    windows = F.sort_array(F.transform(let(let(pairs, keys), suspects), placed))
-    return let(let(windows, repeated), covered)
+    def count(hashes: Column) -> Column:
+        keys = F.sort_array(F.transform(hashes, lambda hashed, i: F.shiftleft(hashed, 32) + i))
+        windows = F.sort_array(F.transform(let(keys, suspects), placed))
+        all_differ = F.size(F.array_distinct(hashes)) == F.size(hashes)
+        return F.when(all_differ, 0).otherwise(let(let(windows, repeated), covered))
+
+    pairs = F.zip_with(words, _skip(words, 1), lambda one, two: F.xxhash64(one, two))
+    return let(let(pairs, window_hashes), count)
 
 
-def _without_first(values: Column) -> Column:
-    return F.slice(values, 2, F.size(values))
+def _skip(values: Column, count: int) -> Column:
+    return F.slice(values, count + 1, F.size(values))
 
 
 def _constant(value: list, kind: str) -> Column:

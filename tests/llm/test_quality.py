@@ -74,6 +74,13 @@ def test_divergent_texts_go_unless_they_are_too_short_to_tell(spark, references)
     assert keep_good(docs, references).collect() == docs.collect()[:3]
 
 
+def test_copies_of_junk_and_huge_texts_do_not_turn_the_references_against_prose(spark):
+    huge = " ".join(f"w{number}" for number in range(100_000))
+    clean = [prose(seed, 400) for seed in range(40)]
+    docs = documents(spark, enumerate([*clean, *["buy now " * 300] * 20, "spam " * 100_000, huge]))
+    assert [row.text for row in keep_good(docs, fit_references(docs)).collect()] == clean
+
+
 def test_verdicts_agree_with_the_labels(spark, sample_dir):
     verdicts = document_quality(spark, sample_dir)
     assert not re.search("Python|Arrow|Pandas|Exchange", physical_plan(verdicts))

@@ -37,6 +37,8 @@ _CLASSES = (
     r""".,;:!?'"()\p{Pd}\p{Pi}\p{Pf}¿¡。，、！？""",
 )
 _SHARE_STEPS = 1000
+_WORD_WEIGHT = 2**16
+_FULL_WEIGHT_WORDS = 1024
 _REPEAT_WINDOW = 5
 
 
@@ -72,34 +74,14 @@ def fit_references(
 ) -> list[Reference]:
     """One reference for each ``lang`` that has ``min_language_words``, from all its documents.
 
-    A class's share is its median over the documents, which a minority of junk does not move.
-    Common words consist of letters alone. Documents without a language form one of their own,
-    named by the empty string.
+    Junk hardly moves a reference. A class's share is its median over the documents. In the shares
+    of words, no document weighs more than 1,024 words, and one with fewer different words than
+    twice the root of its length weighs nothing. Common words consist of letters alone. Documents
+    without a language form one of their own, named by the empty string.
     """
     texts = documents.select(F.expr("coalesce(string(lang), '') AS lang"), text_or_empty())
-    steps = F.transform(_class_shares(F.col("text")), lambda share: F.round(share * _SHARE_STEPS))
-    medians = [F.median(F.col("steps")[i]) for i in range(len(_CLASSES) + 1)]
-    classes = (
-        texts.where("text != ''")
-        .select("lang", steps.alias("steps"))
-        .groupBy("lang")
-        .agg(F.array(*medians).alias("medians"))
-    )
-    # Each document adds its number of words under the empty word, which thus ranks first.
-    by_count = Window.partitionBy("lang").orderBy(F.desc("n"), "word")
-    words = (
-        texts.select("lang", _words(F.col("text")).alias("words"))
-        .selectExpr("lang", "size(words) AS size", "concat(array(''), words) AS words")
-        .selectExpr("lang", "size", "explode_outer(words) AS word")
-        .groupBy("lang", "word")
-        .agg(F.expr(f"IF(word RLIKE r'{_ONLY_LETTERS}', sum(IF(word = '', size, 1)), 0) AS n"))
-        .where("n > 0")
-        .withColumn("place", F.row_number().over(by_count))
-        .where(F.col("place") <= common_words + 1)
-        .groupBy("lang")
-        .agg(F.expr("map_from_entries(collect_list(struct(word, n))) AS counts"))
-        .where(F.col("counts")[""] >= max(1, min_language_words))
-    )
+    enough = F.col("counts")[""] >= max(1, min_language_words) * _WORD_WEIGHT
+    classes, words = _class_medians(texts), _common_words(texts, common_words).where(enough)
     found = classes.join(words, "lang").orderBy("lang").take(MAX_LANGUAGES + 1)
     if len(found) > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} values with enough words")
@@ -184,6 +166,41 @@ def jensen_shannon(left: Column, right: Column) -> Column:
     return F.sqrt(F.greatest(total(terms, "double") / 2, F.lit(0.0)))
 
 
+def _class_medians(texts: DataFrame) -> DataFrame:
+    """Shares are rounded to steps, which bounds what an exact median has to remember."""
+    steps = F.transform(_class_shares(F.col("text")), lambda share: F.round(share * _SHARE_STEPS))
+    medians = [F.median(F.col("steps")[i]) for i in range(len(_CLASSES) + 1)]
+    return (
+        texts.where("text != ''")
+        .select("lang", steps.alias("steps"))
+        .groupBy("lang")
+        .agg(F.array(*medians).alias("medians"))
+    )
+
+
+def _common_words(texts: DataFrame, wanted: int) -> DataFrame:
+    """Per language, the weighted ``counts`` of its top words, and of all under the empty word."""
+    weight = f"""IF(
+        size(array_distinct(words)) < 2 * sqrt(size(words)),
+        0,
+        ceil({_WORD_WEIGHT * _FULL_WEIGHT_WORDS} / greatest(size(words), {_FULL_WEIGHT_WORDS}))
+    ) AS weight"""
+    weighted_count = "sum(weight * IF(word = '', size, 1))"
+    by_count = Window.partitionBy("lang").orderBy(F.desc("n"), "word")
+    return (
+        texts.select("lang", _words(F.col("text")).alias("words"))
+        .selectExpr("lang", weight, "size(words) AS size", "concat(array(''), words) AS words")
+        .selectExpr("lang", "weight", "size", "explode_outer(words) AS word")
+        .groupBy("lang", "word")
+        .agg(F.expr(f"IF(word RLIKE r'{_ONLY_LETTERS}', {weighted_count}, 0) AS n"))
+        .where("n > 0")
+        .withColumn("place", F.row_number().over(by_count))
+        .where(F.col("place") <= wanted + 1)
+        .groupBy("lang")
+        .agg(F.expr("map_from_entries(collect_list(struct(word, n))) AS counts"))
+    )
+
+
 def _class_distance(text: Column, references: Sequence[Reference]) -> Column:
     usual = _constant([list(each.class_shares) for each in references], "array<array<double>>")
     return let(

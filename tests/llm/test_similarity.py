@@ -8,10 +8,11 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose
-from tidemark.llm import minhash
+from tidemark.llm import minhash, similarity
 from tidemark.llm.queries import near_duplicate_classes
 from tidemark.llm.similarity import (
     Similarity,
+    connected_classes,
     drop_near_duplicates,
     similarity_classes,
     surviving_pairs,
@@ -54,8 +55,39 @@ def test_classes_and_links_equal_brute_force(spark, block_bytes):
     copies = [prose(2, 150)] * 30 + [prose(2, 150).upper().replace(" ", "\n ")]
     texts = [*chain, *crowd, *boilerplate, *at_the_threshold, *copies, *ODD_TEXTS * 2]
     rows = list(zip(random.Random(0).sample(range(-500, 500), len(texts)), texts))
-    found = similarity_classes(documents(spark, rows), Similarity(block_bytes=block_bytes))
-    assert sorted(found.collect()) == brute_force(rows)
+    arguments = documents(spark, rows), Similarity(block_bytes=block_bytes)
+    expected = brute_force(rows)
+    assert sorted(similarity_classes(*arguments).collect()) == expected
+    assert sorted(connected_classes(*arguments).collect()) == [row[:2] for row in expected]
+
+
+def test_a_single_link_joins_two_crowds_or_an_outsider_to_a_crowd(spark):
+    words = prose(1, 400).split()
+
+    def stretch(start, ending=""):
+        return " ".join([*words[start : start + 200], ending])
+
+    crowds = [stretch(start, f"end{n}") for start in (30, 70, 100) for n in range(60)]
+    bridges_and_outsider = [stretch(start) for start in (40, 60, 20, 0)]
+    rows = list(enumerate(crowds + bridges_and_outsider))
+    expected = [row[:2] for row in brute_force(rows)]
+    assert {class_id for _, class_id in expected} == {0, 120}
+    found = connected_classes(documents(spark, rows), Similarity(block_bytes=15_000))
+    assert sorted(found.collect()) == expected
+
+
+def test_the_members_of_a_crowd_enter_at_most_two_tiles_each(spark, monkeypatch):
+    compare, tiled_rows = similarity._compare_tiles, []
+
+    def counting(tiles, *arguments):
+        tiled_rows.append(tiles.count())
+        return compare(tiles, *arguments)
+
+    monkeypatch.setattr(similarity, "_compare_tiles", counting)
+    crowd = documents(spark, [(n, f"{prose(1, 100)} end{n}") for n in range(2000)])
+    found = connected_classes(crowd, Similarity(block_bytes=30_000))
+    assert found.groupBy("class_id").count().collect() == [(0, 2000)]
+    assert sum(tiled_rows) <= 2 * 2000
 
 
 def test_the_sample_corpus_equals_brute_force(spark, sample_dir):

@@ -10,10 +10,13 @@ Pairs never become rows. Each set that has a candidate is put in one block of bo
 its neighbours. A task compares two blocks that have a band in common, and returns per set only
 its number of links and one edge. So each pair is judged exactly once, and a huge group of near
 copies is spread over many tasks.
+
+Counting links needs every pair. Classes do not: :func:`connected_classes` first links neighbours,
+and then compares only what that left apart, so it never pairs up all members of a large class.
 """
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -37,12 +40,17 @@ from tidemark.operators.components import smallest_connected
 from tidemark.scratch import pin_as_table
 
 _SKETCHES = "doc_id long, version long, size long, fingerprint binary, signature binary"
+_SET_COLUMNS = "doc_id", "size", "copies", "signature"
+_TILE_COLUMNS = "doc_id", "copies", "signature", "block"
 
 # However short they are, about this many documents fill a block.
 _BLOCK_DOCUMENTS = 512
 
 _ANCHOR_SALTS = 64
 
+# A crowd is a class that is known to fill more than a block. All other sets carry this name.
+_NO_CROWD = ""
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -89,37 +97,22 @@ def similarity_classes(documents: DataFrame, similarity: Similarity = Similarity
     to nothing. Rows without an id are left out, and rows that share an id are one document, of
     the text with the smallest ``xxhash64``. Other columns are ignored.
     """
-    texts = documents.select(long_id(), text_or_empty()).withColumn("version", F.xxhash64("text"))
-    sketches = pin_as_table(one_per_id(_sketch(texts, similarity), "doc_id", "version"))
-    totals = ["min(doc_id) AS first", "count(*) AS copies"]
-    worded = sketches.where("fingerprint IS NOT NULL")
-    members = pin_as_table(with_group_totals(worded, "fingerprint", "doc_id", totals))
-    sets = pin_as_table(_with_candidates(members.where("doc_id = first"), similarity))
-    tiles = _tiles(pin_as_table(_with_blocks(sets, similarity.block_bytes)))
-    links = pin_as_table(_compare_tiles(tiles, texts, similarity))
-    classes = smallest_connected(
-        links.where("doc_id > root").selectExpr("doc_id AS high", "root AS low")
-    )
-    linked = (
-        links.groupBy("doc_id")
-        .agg(F.sum("n_links").alias("n_links"))
-        .join(classes.selectExpr("high AS doc_id", "low"), "doc_id", "left")
-    )
-    informed = members.select("doc_id", "first", "copies").join(linked, "doc_id", "left")
-    shared = ["max(low) AS class_id", "max(n_links) AS other_links"]
-    with_words = with_group_totals(informed, "first", "doc_id", shared).selectExpr(
-        "doc_id",
-        "coalesce(class_id, first) AS class_id",
-        "copies - 1 + coalesce(other_links, 0) AS n_links",
-    )
-    blank = sketches.where("fingerprint IS NULL")
-    return with_words.unionByName(blank.selectExpr("doc_id", "doc_id AS class_id", "0L AS n_links"))
+    return _classes(documents, similarity, _all_links)
+
+
+def connected_classes(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """The ``doc_id`` and ``class_id`` of :func:`similarity_classes`, odd rows included.
+
+    Links are not counted, so a group of near copies costs time in proportion to its size. Only
+    a candidate that stays outside the group is compared with all of its members.
+    """
+    return _classes(documents, similarity, _spanning_links).drop("n_links")
 
 
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """One row for each class of :func:`similarity_classes`: its smallest id, with all columns."""
+    """One row for each class of :func:`connected_classes`: its smallest id, with all columns."""
     first = unused_name(documents, "first")
-    classes = similarity_classes(documents, similarity)
+    classes = connected_classes(documents, similarity)
     firsts = classes.where("doc_id = class_id").select(F.col("doc_id").alias(first))
     kept = documents.join(firsts, F.col("doc_id") == F.col(first), "left_semi")
     return one_per_id(kept, "doc_id", F.xxhash64(text_or_empty()))
@@ -164,26 +157,115 @@ def _sketch(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return texts.mapInArrow(sketch, _SKETCHES)
 
 
+def _classes(
+    documents: DataFrame,
+    similarity: Similarity,
+    find_links: Callable[[DataFrame, DataFrame, Similarity], DataFrame],
+) -> DataFrame:
+    """Reduce copies to one set, link the sets, and give every copy the outcome of its set."""
+    texts = documents.select(long_id(), text_or_empty()).withColumn("version", F.xxhash64("text"))
+    sketches = pin_as_table(one_per_id(_sketch(texts, similarity), "doc_id", "version"))
+    totals = ["min(doc_id) AS first", "count(*) AS copies"]
+    worded = sketches.where("fingerprint IS NOT NULL")
+    members = pin_as_table(with_group_totals(worded, "fingerprint", "doc_id", totals))
+    sets = pin_as_table(_with_candidates(members.where("doc_id = first"), similarity))
+    blocked = pin_as_table(_with_blocks(sets, similarity.block_bytes))
+    chosen = one_per_id(texts, "doc_id", "version").drop("version")
+    links = pin_as_table(find_links(blocked, chosen, similarity))
+    linked = (
+        links.groupBy("doc_id")
+        .agg(F.sum("n_links").alias("n_links"))
+        .join(_roots(links), "doc_id", "full")
+    )
+    informed = members.select("doc_id", "first", "copies").join(linked, "doc_id", "left")
+    shared = ["max(root) AS class_id", "max(n_links) AS other_links"]
+    with_words = with_group_totals(informed, "first", "doc_id", shared).selectExpr(
+        "doc_id",
+        "coalesce(class_id, first) AS class_id",
+        "copies - 1 + coalesce(other_links, 0) AS n_links",
+    )
+    blank = sketches.where("fingerprint IS NULL")
+    return with_words.unionByName(blank.selectExpr("doc_id", "doc_id AS class_id", "0L AS n_links"))
+
+
+def _all_links(sets: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Judge every candidate pair, exactly once."""
+    present = sets.selectExpr("explode(buckets) AS bucket", "block").distinct()
+    partners = present.join(present.withColumnRenamed("block", "partner"), "bucket")
+    return _compare_tiles(_tiles(sets, partners), texts, similarity)
+
+
+def _spanning_links(sets: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Enough links to connect each class. Their ``n_links`` mean nothing.
+
+    The first pass stays within blocks, which overlap by half and so chain a large group together.
+    The second judges all other candidate pairs, except those within one crowd.
+    """
+    texts = pin_as_table(texts.join(sets, "doc_id", "left_semi"))
+    overlapping = sets.withColumn("block", F.explode(F.array_distinct(F.array("block", "behind"))))
+    tiles = overlapping.selectExpr(*_TILE_COLUMNS, "block AS low", "block AS high")
+    roots = _roots(pin_as_table(_compare_tiles(tiles, texts, similarity)))
+    unsettled = pin_as_table(_unsettled(sets, roots, similarity.block_bytes))
+    rest = pin_as_table(_with_blocks(unsettled, similarity.block_bytes))
+    present = rest.selectExpr("explode(buckets) AS bucket", "block", "crowd").distinct()
+    others = present.toDF("bucket", "partner", "other_crowd")
+    partners = (
+        present.join(others.drop("partner").distinct(), "bucket")
+        .where((F.col("crowd") == _NO_CROWD) | (F.col("crowd") != F.col("other_crowd")))
+        .join(others, ["bucket", "other_crowd"])
+    )
+    further = _compare_tiles(_tiles(rest, partners), texts, similarity)
+    return further.unionByName(roots, allowMissingColumns=True)
+
+
+def _roots(links: DataFrame) -> DataFrame:
+    """For each set that links connect to a smaller id, the smallest of them as ``root``."""
+    edges = links.where("doc_id > root").selectExpr("doc_id AS high", "root AS low")
+    return smallest_connected(edges).selectExpr("high AS doc_id", "low AS root")
+
+
 def _with_candidates(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """The sets that share a band: those ``buckets``, and their earliest member, the ``anchor``."""
+    """The sets that share a band, with those ``buckets`` and their ``anchor``."""
     width = similarity.band_values
     places = range(1, similarity.signature_length + 1, width)
     bands = [f"xxhash64({place}, substr(signature, {place}, {width}))" for place in places]
     banded = sets.selectExpr("doc_id", f"explode(array({', '.join(bands)})) AS bucket")
-    totals = ["min(doc_id) AS earliest", "count(*) AS n"]
+    plain = sets.select(*_SET_COLUMNS, F.lit(_NO_CROWD).alias("crowd"))
+    return _buckets_where(banded, "count(*) > 1").join(plain, "doc_id")
+
+
+def _unsettled(sets: DataFrame, roots: DataFrame, block_bytes: int) -> DataFrame:
+    """The sets in buckets that span several blocks and several classes, each with its ``crowd``."""
+    known = sets.join(roots, "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id"))
+    is_large = f"sum({_weight(block_bytes)}) > {block_bytes}"
+    crowd = f"IF({is_large}, string(root), '{_NO_CROWD}') AS crowd"
+    known = pin_as_table(with_group_totals(known.drop("crowd"), "root", "doc_id", [crowd]))
+    banded = known.selectExpr("doc_id", "root", "block", "explode(buckets) AS bucket")
+    spanning = _buckets_where(banded, "min(root) < max(root) AND min(block) < max(block)")
+    return spanning.join(known.select(*_SET_COLUMNS, "crowd"), "doc_id")
+
+
+def _buckets_where(banded: DataFrame, condition: str) -> DataFrame:
+    """Per set, its ``buckets`` that meet a condition, and their earliest member, the ``anchor``."""
+    totals = ["min(doc_id) AS earliest", f"{condition} AS wanted"]
     return (
-        with_group_totals(banded, "bucket", "doc_id", totals, having="n > 1")
+        with_group_totals(banded, "bucket", "doc_id", totals, having="wanted")
         .groupBy("doc_id")
         .agg(F.min("earliest").alias("anchor"), F.collect_list("bucket").alias("buckets"))
-        .join(sets.select("doc_id", "size", "copies", "signature"), "doc_id")
     )
 
 
+def _weight(block_bytes: int) -> str:
+    """How much of a block a set takes up."""
+    return f"greatest(size, {block_bytes // _BLOCK_DOCUMENTS})"
+
+
 def _with_blocks(sets: DataFrame, block_bytes: int) -> DataFrame:
     """Put each set in a ``block``, so that those of a bucket lie in few and full blocks.
 
     An anchor belongs to the region of the earliest anchor that it meets in a bucket. A region's
-    anchors are laid end to end and cut into blocks.
+    anchors are laid end to end and cut into blocks, each crowd apart from the rest. ``behind`` is
+    the block that lies half a block before the set, or else the region's first.
     """
     regions = (
         sets.selectExpr("explode(buckets) AS bucket", "anchor")
@@ -193,28 +275,28 @@ def _with_blocks(sets: DataFrame, block_bytes: int) -> DataFrame:
         .agg(F.min("region").alias("region"))
     )
     salted = sets.withColumn("salt", F.pmod(F.xxhash64("doc_id"), F.lit(_ANCHOR_SALTS)))
+    reach = "sum(bytes) OVER (PARTITION BY region, crowd ORDER BY anchor, salt) AS reach"
     stretches = (
-        salted.groupBy("anchor", "salt")
-        .agg(F.expr(f"sum(greatest(size, {block_bytes // _BLOCK_DOCUMENTS})) AS bytes"))
+        salted.groupBy("anchor", "salt", "crowd")
+        .agg(F.expr(f"sum({_weight(block_bytes)}) AS bytes"))
         .join(regions, "anchor")
-        .selectExpr("*", "sum(bytes) OVER (PARTITION BY region ORDER BY anchor, salt) AS reach")
-    )
-    place = "reach - bytes + pmod(xxhash64(doc_id, anchor), bytes)"
-    return salted.join(stretches, ["anchor", "salt"]).selectExpr(
-        *sets.columns, f"xxhash64(region, ({place}) DIV {block_bytes}) AS block"
+        .selectExpr("*", reach)
     )
 
+    def block(bytes_back: int) -> str:
+        place = f"reach - bytes + pmod(xxhash64(doc_id, anchor), bytes) - {bytes_back}"
+        return f"xxhash64(region, crowd, greatest({place}, 0) DIV {block_bytes})"
 
-def _tiles(sets: DataFrame) -> DataFrame:
-    """Each set once for each block that shares a bucket with its own, as ``(low, high)``."""
-    present = sets.selectExpr("explode(buckets) AS bucket", "block").distinct()
-    partners = (
-        present.join(present.withColumnRenamed("block", "partner"), "bucket")
-        .select("block", "partner")
-        .distinct()
+    return salted.join(stretches, ["anchor", "salt", "crowd"]).selectExpr(
+        *sets.columns, f"{block(0)} AS block", f"{block(block_bytes // 2)} AS behind"
     )
+
+
+def _tiles(sets: DataFrame, partners: DataFrame) -> DataFrame:
+    """Each set once for each ``partner`` of its block, with the two as ``(low, high)``."""
     pair = "least(block, partner) AS low", "greatest(block, partner) AS high"
-    return sets.join(partners, "block").selectExpr("doc_id", "copies", "signature", "block", *pair)
+    paired = sets.join(partners.select("block", "partner").distinct(), "block")
+    return paired.selectExpr(*_TILE_COLUMNS, *pair)
 
 
 def _compare_tiles(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -234,7 +316,7 @@ def _compare_tiles(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -
         return pa.table({"doc_id": ids[linked], "root": roots[linked], "n_links": n_links[linked]})
 
     return (
-        tiles.join(one_per_id(texts, "doc_id", "version").drop("version"), "doc_id")
+        tiles.join(texts, "doc_id")
         .groupBy("low", "high")
         .applyInArrow(compare, "doc_id long, root long, n_links long")
     )

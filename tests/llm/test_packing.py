@@ -71,6 +71,13 @@ def test_every_odd_row_is_packed(spark, rows):
     assert packed == sum(len(token_ids(text)) + 1 for _, text in rows)
 
 
+def test_more_pools_are_packed_by_more_tasks(spark):
+    cores = spark.sparkContext.defaultParallelism
+    examples = spark.range(32 * cores).selectExpr("id AS doc_id", "repeat('word ', 400) AS text")
+    tasks = pack(examples, 0, pool_bytes=2000).selectExpr("spark_partition_id()").distinct()
+    assert tasks.count() > 3 * cores
+
+
 def test_the_sample_corpus_is_packed_whole_with_little_padding(spark, sample_dir):
     texts = spark.read.parquet(f"{sample_dir}/documents.parquet").collect()
     ids = {row.doc_id: np.array([*token_ids(row.text), 0], "<u4") for row in texts}

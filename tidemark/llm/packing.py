@@ -4,8 +4,9 @@ Each piece of an example needs tokens, one segment, and the tokens that bear los
 heuristic of Panigrahy et al., "Heuristics for Vector Bin Packing" (2011), fills one sequence at a
 time, always with the fitting piece whose needs point most in the direction of the room left.
 
-Examples are dealt by hash into pools of about equal size, which are packed independently. The
-result depends on the data alone, not on its files, the cluster or retried tasks.
+Examples are dealt by hash into pools of about equal size, which are packed independently, a few
+per task however large the corpus is. The result depends on the data alone, not on its files, the
+cluster or retried tasks.
 """
 
 import math
@@ -34,6 +35,8 @@ _SEQUENCES = (
     "length: long, loss_tokens: long, doc_tokens: long, offset: long>>"
 )
 
+_POOLS_PER_TASK = 8
+
 
 @dataclass(frozen=True)
 class Limits:
@@ -98,6 +101,7 @@ def pack(
         F.expr(f"sum(bigint(octet_length(text)) + octet_length(prompt) + {ROW_BYTES})")
     ).first()[0]
     pools = math.ceil((total_bytes or 1) / pool_bytes)
+    tasks = max(examples.sparkSession.sparkContext.defaultParallelism, pools // _POOLS_PER_TASK)
 
     def pack_pool(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         next_id = key[0].as_py() << 32
@@ -111,7 +115,7 @@ def pack(
 
     return (
         rows.withColumn("pool", F.pmod(F.xxhash64("doc_id", "prompt", "text"), F.lit(pools)))
-        .repartition("pool")
+        .repartition(tasks, "pool")
         .sortWithinPartitions("pool", "doc_id", "prompt", "text")
         .groupBy("pool")
         .applyInArrow(pack_pool, _SEQUENCES)

@@ -64,6 +64,19 @@ def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+WARC_ROUND_TRIP_SQL = """
+    WITH payloads AS (
+        SELECT page_id, strlen(coalesce(html, '')) AS payload_bytes,
+            sha256(coalesce(html, '')) AS payload_digest,
+            nullif(min(page_id) OVER (PARTITION BY html), page_id) AS earlier
+        FROM pages
+    ), referring AS (SELECT *, if(payload_bytes >= 100, earlier, NULL) AS refers_to FROM payloads)
+    SELECT page_id, payload_bytes, payload_digest,
+        if(refers_to IS NULL, 'response', 'revisit') AS record_type, refers_to
+    FROM referring
+"""
+
+
 def token_shard_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the documents as token shards and read back each one's place, size and checksum."""
     documents = read_corpus_table(spark, data_dir, "documents")
@@ -160,6 +173,29 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+REPEATED_PASSAGES_SQL = """
+    WITH texts AS (SELECT doc_id, encode(coalesce(text, '')) AS bytes FROM documents),
+    strings AS (
+        SELECT doc_id, unnest(range(1, octet_length(bytes) + 1)) AS place,
+            unnest([bytes[i:i + 99] FOR i IN range(1, octet_length(bytes) + 1)]) AS string
+        FROM texts
+    ), starts AS (
+        SELECT doc_id, place, hex(string[1:1]) AS byte, octet_length(string) = 100
+            AND row_number() OVER (PARTITION BY string ORDER BY doc_id, place) > 1 AS repeated
+        FROM strings
+    ), covered AS (
+        SELECT *, bool_or(repeated) OVER (in_text ROWS 99 PRECEDING) AS removed,
+            bool_or(repeated) OVER (in_text ROWS BETWEEN 100 PRECEDING AND 1 PRECEDING) AS continues
+        FROM starts WINDOW in_text AS (PARTITION BY doc_id ORDER BY place)
+    )
+    SELECT doc_id, count(place) AS n_bytes, count(*) FILTER (removed) AS n_removed,
+        count(*) FILTER (removed AND continues IS NOT TRUE) AS n_spans,
+        sha256(unhex(coalesce(string_agg(byte, '' ORDER BY place) FILTER (NOT removed), '')))
+            AS kept_sha256
+    FROM documents LEFT JOIN covered USING (doc_id) GROUP BY doc_id
+"""
+
+
 def token_length_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every encoded length of the documents, with what a context limit there would keep."""
     documents = read_corpus_table(spark, data_dir, "documents")

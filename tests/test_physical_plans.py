@@ -61,6 +61,20 @@ def test_compression_stays_in_the_jvm_also_when_it_splits_a_sensor(spark, hostil
     assert "outcomes" in plan and not re.search("Python|Pandas|Arrow", plan)
 
 
+@pytest.mark.parametrize("name", ["downsample_for_charts", "events_replay_job"])
+def test_first_and_extreme_readings_are_found_without_sorting(spark, sample_dir, monkeypatch, name):
+    frame_type, plans = type(spark.range(0)), []
+    fetch = frame_type.toArrow
+
+    def recording(rows):
+        plans.append(plan_of(rows))
+        return fetch(rows)
+
+    monkeypatch.setattr(frame_type, "toArrow", recording)
+    QUERIES[name](spark, sample_dir).toArrow()
+    assert "partial_min_by" in plans[0] and "SortAggregate" not in "".join(plans)
+
+
 def test_the_rank_limit_is_applied_before_the_shuffle(spark, sample_dir):
     plan = plan_of(QUERIES["top_sensors_per_window"](spark, sample_dir))
     assert re.search(r"WindowGroupLimit .* 10, Partial", plan)

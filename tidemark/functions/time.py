@@ -21,6 +21,14 @@ def floor_to(ms: str, step_ms: int) -> Column:
     return F.expr(f"({ms}) - pmod({ms}, {step_ms}L)")
 
 
+def time_rank(ms: str, tie_breaker: str) -> Column:
+    """One number that sorts like a time and then a 64-bit integer.
+
+    Spark aggregates by a number in a hash table, but has to sort every row to do so by a struct.
+    """
+    return F.expr(f"CAST({ms} AS DECIMAL(17, 0)) * {2**64}BD + ({tie_breaker})")
+
+
 def utc_date(ms: str) -> Column:
     """The UTC date on which ``ms`` falls."""
     return F.expr(f"date_from_unix_date(int((({ms}) - pmod({ms}, {DAY_MS})) div {DAY_MS}))")

@@ -21,11 +21,11 @@ from collections.abc import Mapping
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark import limits
-from tidemark.functions.time import SIX_HOURS, Windows, floor_to
+from tidemark.functions.time import SIX_HOURS, Windows, floor_to, time_rank
 from tidemark.operators.slices import Fold, Frame, running
 from tidemark.scratch import pin
 
@@ -92,9 +92,9 @@ def trace_clock(readings: DataFrame, keys: tuple[str, ...] = (), clock: str = "t
     """Add the greatest ``clock`` among earlier arrivals and among all arrivals of the group.
 
     The columns are ``earlier_max_ms``, null for the first arrival, and ``reached_ms``.
-    ``arrival_seq`` may also be a struct of integers, which is compared field by field.
+    ``arrival_seq`` may also be a struct of a time and a tie-breaker, compared in that order.
     """
-    fields = getattr(readings.schema["arrival_seq"].dataType, "names", [])
+    fields = _arrival_fields(readings)
     parts = {f"arrival_seq_{field}": F.col(f"arrival_seq.{field}") for field in fields}
     return running(
         readings.withColumns(parts),
@@ -126,7 +126,7 @@ def _flag_and_count(
     limit = limits.BROADCAST_ROWS.of(spark)
     firsts = (
         ticked.groupBy("tick_ms", floor_to(clock, tick_ms).alias("clock_ms"))
-        .agg(F.expr("min(arrival_seq) AS arrival_seq"), F.expr("count(*) AS n"))
+        .agg(_first_arrival(readings).alias("arrival_seq"), F.expr("count(*) AS n"))
         .limit(limit + 1)
         .toArrow()
     )
@@ -144,6 +144,20 @@ def _flag_and_count(
     return flagged, int(firsts["n"].to_numpy().sum())
 
 
+def _arrival_fields(readings: DataFrame) -> list[str]:
+    """The fields of ``arrival_seq``; none if it is a plain number."""
+    return getattr(readings.schema["arrival_seq"].dataType, "names", [])
+
+
+def _first_arrival(readings: DataFrame) -> Column:
+    """The smallest ``arrival_seq`` of a group, found without sorting even if it is a struct."""
+    parts = {field: f"arrival_seq.{field}" for field in _arrival_fields(readings)}
+    if not parts:
+        return F.min("arrival_seq")
+    rank = time_rank(*parts.values())
+    return F.struct(*(F.min_by(part, rank).alias(field) for field, part in parts.items()))
+
+
 def _closing_arrivals(
     firsts: pa.Table, rules: Mapping[str, Windows]
 ) -> tuple[pa.Table, int | None]:

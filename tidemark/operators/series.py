@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions import figures
-from tidemark.functions.time import MINUTE_MS, WINDOW_MS, floor_to
+from tidemark.functions.time import MINUTE_MS, WINDOW_MS, floor_to, time_rank
 from tidemark.operators.slices import Fold, Frame, Slices, running
 from tidemark.operators.statistics import window_start
 
@@ -80,22 +80,32 @@ def outline(readings: DataFrame, length_ms: int = WINDOW_MS) -> DataFrame:
     """The first, last, lowest and highest point of each sensor's window.
 
     These four draw the same line as all points when a window is one pixel wide (Jugel et al.,
-    "M4: A Visualization-Oriented Time Series Data Aggregation", 2014).
+    "M4: A Visualization-Oriented Time Series Data Aggregation", 2014). A value and its place in
+    the window are ranked as one 64-bit number, which allows windows of up to 49 days.
     """
+    if not 1 <= length_ms <= 2**32:
+        raise ValueError("length_ms must lie between 1 and 2**32")
+    offset_ms = f"pmod(ts_ms, {length_ms}L)"
     picks = {
-        "first": "min(struct(ts_ms, arrival_seq, value))",
-        "last": "max(struct(ts_ms, arrival_seq, value))",
-        "low": "min(struct(value, ts_ms))",
-        "high": "min(struct(~value AS descending, ts_ms, value))",
+        "first": (F.min_by, "in_time"),
+        "last": (F.max_by, "in_time"),
+        "low": (F.min_by, "rising"),
+        "high": (F.min_by, "falling"),
     }
-    fields = [
-        F.expr(f"{name}_point.{field} AS {name}_{suffix}")
-        for name in picks
+    ranks = {
+        "in_time": time_rank(offset_ms, "arrival_seq"),
+        "rising": F.expr(f"value * {length_ms}L + {offset_ms}"),
+        "falling": F.expr(f"~value * {length_ms}L + {offset_ms}"),
+    }
+    fields = {
+        f"{name}_{suffix}": pick(field, rank)
+        for name, (pick, rank) in picks.items()
         for field, suffix in (("ts_ms", "ms"), ("value", "value"))
-    ]
+    }
     return (
-        readings.groupBy("sensor_id", floor_to("ts_ms", length_ms).alias("window_ms"))
-        .agg(*(F.expr(f"{pick} AS {name}_point") for name, pick in picks.items()))
+        readings.withColumns(ranks)
+        .groupBy("sensor_id", floor_to("ts_ms", length_ms).alias("window_ms"))
+        .agg(*(field.alias(name) for name, field in fields.items()))
         .select("sensor_id", window_start(), *fields)
     )
 

@@ -6,9 +6,11 @@ import random
 import numpy as np
 import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose
-from tidemark.llm import minhash, similarity
+from tidemark.llm import cliques, minhash, similarity
 from tidemark.llm.queries import near_duplicate_classes
 from tidemark.llm.similarity import (
     Similarity,
@@ -76,20 +78,46 @@ def test_a_single_link_joins_two_crowds_or_an_outsider_to_a_crowd(spark):
     assert sorted(found.collect()) == expected
 
 
-def test_the_members_of_a_crowd_enter_at_most_two_tiles_each(spark, monkeypatch):
-    compare, tiled_rows = similarity._compare_tiles, []
+@pytest.fixture
+def tiled_rows(monkeypatch):
+    """How many rows each pass has sent into tiles."""
+    compare, counts = similarity._compare_tiles, []
 
     def counting(tiles, *arguments):
-        tiled_rows.append(tiles.count())
+        counts.append(tiles.count())
         return compare(tiles, *arguments)
 
     monkeypatch.setattr(similarity, "_compare_tiles", counting)
+    return counts
+
+
+def test_the_members_of_a_crowd_enter_at_most_two_tiles_each(spark, tiled_rows):
     crowd = documents(spark, [(n, f"{prose(1, 100)} end{n}") for n in range(2000)])
     found = connected_classes(crowd, Similarity(block_bytes=30_000))
     assert found.groupBy("class_id").count().collect() == [(0, 2000)]
     assert sum(tiled_rows) <= 2 * 2000
 
 
+def test_the_links_of_a_clique_are_counted_without_tiles(spark, tiled_rows):
+    texts = [edited(prose(1, 100), seed, 1) for seed in range(2000)]
+    crowd = documents(spark, enumerate(texts + texts[:500]))
+    found = similarity_classes(crowd, Similarity(block_bytes=30_000))
+    assert found.groupBy("class_id", "n_links").count().collect() == [(0, 2499, 2500)]
+    assert sum(tiled_rows) == 0
+
+
+@settings(max_examples=500, deadline=None)
+@given(
+    st.integers(0, 60),
+    st.lists(st.sets(st.integers(0, 90), max_size=10), min_size=2, max_size=8),
+    st.sampled_from([0.3, 0.5, 0.8, 0.9, 1.0]),
+)
+def test_sets_close_to_any_centre_reach_the_threshold_with_each_other(size, changes, threshold):
+    sets = [set(range(size)) ^ change for change in changes]
+    close = [own for own in sets if cliques.is_close(np.array([*own]), np.arange(size), threshold)]
+    assert all(jaccard(*pair) >= threshold for pair in itertools.combinations(close, 2))
+
+
 def test_the_sample_corpus_equals_brute_force(spark, sample_dir):
     rows = spark.read.parquet(f"{sample_dir}/documents.parquet").select("doc_id", "text").collect()
     assert sorted(near_duplicate_classes(spark, sample_dir).collect()) == brute_force(rows)

@@ -8,11 +8,13 @@
 
 Pairs never become rows. Each set that has a candidate is put in one block of bounded size, with
 its neighbours. A task compares two blocks that have a band in common, and returns per set only
-its number of links and one edge. So each pair is judged exactly once, and a huge group of near
-copies is spread over many tasks.
+its number of links and one edge. So no pair is counted twice, and a huge group of near copies is
+spread over many tasks.
 
-Counting links needs every pair. Classes do not: :func:`connected_classes` first links neighbours,
-and then compares only what that left apart, so it never pairs up all members of a large class.
+Such a group is not paired up in full either. Its members that are provably all linked to each
+other (see :mod:`~tidemark.llm.cliques`) are counted like copies, and meet only the remaining
+candidates. Classes alone need even less: :func:`connected_classes` first links neighbours, and
+then compares only what that left apart.
 """
 
 import hashlib
@@ -24,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm import minhash
+from tidemark.llm import cliques, minhash
 from tidemark.llm.batches import (
     binary_array,
     byte_lengths,
@@ -48,7 +50,7 @@ _BLOCK_DOCUMENTS = 512
 
 _ANCHOR_SALTS = 64
 
-# A crowd is a class that is known to fill more than a block. All other sets carry this name.
+# A crowd is a large group whose members need not meet each other. All other sets carry this name.
 _NO_CROWD = ""
 
 
@@ -96,6 +98,9 @@ def similarity_classes(documents: DataFrame, similarity: Similarity = Similarity
     hashes. A text shorter than a shingle is one shingle. Null, empty and blank texts are linked
     to nothing. Rows without an id are left out, and rows that share an id are one document, of
     the text with the smallest ``xxhash64``. Other columns are ignored.
+
+    Light edits of one text cost time in proportion to their number. Those so heavy that some of
+    their pairs may miss the threshold are compared with every candidate.
     """
     return _classes(documents, similarity, _all_links)
 
@@ -189,10 +194,20 @@ def _classes(
 
 
 def _all_links(sets: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Judge every candidate pair, exactly once."""
-    present = sets.selectExpr("explode(buckets) AS bucket", "block").distinct()
-    partners = present.join(present.withColumnRenamed("block", "partner"), "bucket")
-    return _compare_tiles(_tiles(sets, partners), texts, similarity)
+    """Count the links within each clique at once, and judge every other candidate pair."""
+    texts = pin_as_table(texts.join(sets, "doc_id", "left_semi"))
+    crowded = sets.select("doc_id", "block").join(cliques.crowded_blocks(sets), "block")
+    close = cliques.clique_members(
+        pin_as_table(crowded), texts, similarity.threshold, similarity.shingle_words
+    )
+    known = pin_as_table(sets.join(close, "doc_id", "left"))
+    totals = ["min(doc_id) AS root", "sum(copies) AS members"]
+    inner = with_group_totals(known.where("clique IS NOT NULL"), "clique", "doc_id", totals)
+    crowd = f"coalesce(string(clique), '{_NO_CROWD}') AS crowd"
+    named = known.selectExpr(*_SET_COLUMNS, "anchor", "buckets", crowd)
+    return _links_outside_crowds(named, texts, similarity).unionByName(
+        inner.selectExpr("doc_id", "root", "members - copies AS n_links")
+    )
 
 
 def _spanning_links(sets: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -206,16 +221,21 @@ def _spanning_links(sets: DataFrame, texts: DataFrame, similarity: Similarity) -
     tiles = overlapping.selectExpr(*_TILE_COLUMNS, "block AS low", "block AS high")
     roots = _roots(pin_as_table(_compare_tiles(tiles, texts, similarity)))
     unsettled = pin_as_table(_unsettled(sets, roots, similarity.block_bytes))
-    rest = pin_as_table(_with_blocks(unsettled, similarity.block_bytes))
-    present = rest.selectExpr("explode(buckets) AS bucket", "block", "crowd").distinct()
+    further = _links_outside_crowds(unsettled, texts, similarity)
+    return further.unionByName(roots, allowMissingColumns=True)
+
+
+def _links_outside_crowds(sets: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Judge every candidate pair exactly once, unless both of its sets have the same ``crowd``."""
+    blocked = pin_as_table(_with_blocks(sets, similarity.block_bytes))
+    present = blocked.selectExpr("explode(buckets) AS bucket", "block", "crowd").distinct()
     others = present.toDF("bucket", "partner", "other_crowd")
     partners = (
         present.join(others.drop("partner").distinct(), "bucket")
         .where((F.col("crowd") == _NO_CROWD) | (F.col("crowd") != F.col("other_crowd")))
         .join(others, ["bucket", "other_crowd"])
     )
-    further = _compare_tiles(_tiles(rest, partners), texts, similarity)
-    return further.unionByName(roots, allowMissingColumns=True)
+    return _compare_tiles(_tiles(blocked, partners), texts, similarity)
 
 
 def _roots(links: DataFrame) -> DataFrame:
@@ -263,7 +283,7 @@ def _weight(block_bytes: int) -> str:
 def _with_blocks(sets: DataFrame, block_bytes: int) -> DataFrame:
     """Put each set in a ``block``, so that those of a bucket lie in few and full blocks.
 
-    An anchor belongs to the region of the earliest anchor that it meets in a bucket. A region's
+    An anchor belongs to the ``region`` of the earliest anchor that it meets in a bucket. A region's
     anchors are laid end to end and cut into blocks, each crowd apart from the rest. ``behind`` is
     the block that lies half a block before the set, or else the region's first.
     """
@@ -288,7 +308,7 @@ def _with_blocks(sets: DataFrame, block_bytes: int) -> DataFrame:
         return f"xxhash64(region, crowd, greatest({place}, 0) DIV {block_bytes})"
 
     return salted.join(stretches, ["anchor", "salt", "crowd"]).selectExpr(
-        *sets.columns, f"{block(0)} AS block", f"{block(block_bytes // 2)} AS behind"
+        *sets.columns, "region", f"{block(0)} AS block", f"{block(block_bytes // 2)} AS behind"
     )
 
 

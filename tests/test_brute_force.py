@@ -230,3 +230,19 @@ def test_a_series_that_is_constant_on_the_shared_windows_correlates_with_nothing
     ]
     registry = frame(spark, [(1, 5), (2, 5)], "sensor_id BIGINT, gateway_id BIGINT")
     assert rows_of(correlation.correlate(frame(spark, rows), registry)) == [(1, 2, 5, 8, None)]
+
+
+def test_tiny_movements_far_from_the_usual_level_are_correlated_precisely(spark):
+    values = np.random.default_rng(0).integers(2, size=(5, 12, 40))
+    rows = [
+        (0, sensor, window * WINDOW_MS, int(value), None)
+        for (sensor, window, _), value in np.ndenumerate(values)
+        if window >= sensor
+    ]
+    rows += [(0, sensor, (20 + sensor) * WINDOW_MS, 99, None) for sensor in range(5)]
+    registry = frame(spark, [(n, 7) for n in range(5)], "sensor_id BIGINT, gateway_id BIGINT")
+    means = values.mean(axis=2)
+    assert sorted(correlation.correlate(frame(spark, rows), registry).collect()) == [
+        (a, b, 7, 12 - b, pytest.approx(np.corrcoef(means[[a, b], b:])[0, 1], abs=1e-12))
+        for a, b in combinations(range(5), 2)
+    ]

@@ -144,8 +144,9 @@ def _correlations(tile: pa.Table, min_windows: int) -> tuple[np.ndarray, np.ndar
         scatter = squares - sums**2 / shared
         correlation = (centred @ centred.T - sums * sums.T / shared) / np.sqrt(scatter * scatter.T)
         precision = np.minimum(scatter / squares, (scatter / squares).T)
-    for a, b in np.argwhere(judged & (precision < _CANCELLATION)):
-        correlation[a, b] = _careful_correlation(means[[a, b]])
+    imprecise = judged & (precision < _CANCELLATION)
+    for row in np.flatnonzero(imprecise.any(axis=1)):
+        correlation[row, imprecise[row]] = _careful_correlations(means[row], means[imprecise[row]])
     return judged, shared, np.clip(correlation, -1, 1)
 
 
@@ -164,9 +165,18 @@ def _pairs(tile: pa.Table, min_windows: int) -> pa.Table:
     )
 
 
-def _careful_correlation(pair: np.ndarray) -> float:
-    shared = pair[:, np.isfinite(pair).all(axis=0)]
-    return np.corrcoef(shared)[0, 1] if np.ptp(shared, axis=1).all() else np.nan
+def _careful_correlations(own: np.ndarray, partners: np.ndarray) -> np.ndarray:
+    """One series against many, each pair centred on its shared windows; NaN if one is constant."""
+    shared = np.isfinite(own) & np.isfinite(partners)
+
+    def centred(series: np.ndarray) -> np.ndarray:
+        values = np.where(shared, series, np.nan)
+        values -= np.nanmax(values, axis=1, keepdims=True)
+        return np.nan_to_num(values - np.nanmean(values, axis=1, keepdims=True))
+
+    x, y = centred(own), centred(partners)
+    with np.errstate(invalid="ignore"):
+        return (x * y).sum(axis=1) / np.sqrt((x * x).sum(axis=1) * (y * y).sum(axis=1))
 
 
 def _spanning_links(tile: pa.Table, min_windows: int, min_correlation: float) -> pa.Table:
